@@ -16,7 +16,9 @@ native forms.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import SparkSession
+from pyspark.sql.functions import pandas_udf
 
 from rivulet.functions.text import SPACE, string_hash_sql
 
@@ -78,11 +80,8 @@ def register_weighted_avg(spark: SparkSession, final_name: str = "weighted_avg_f
         "RETURN CASE WHEN weight_sum = 0 THEN NULL ELSE value_sum DIV weight_sum END"
     )
 
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
     @pandas_udf("bigint")
-    def weighted_avg(v: pd.Series, w: pd.Series) -> int | None:
+    def weighted_avg(v: pd.Series, w: pd.Series) -> float:
         ok = v.notna() & w.notna()
         num = int((v[ok].astype("int64") * w[ok].astype("int64")).sum())
         den = int(w[ok].astype("int64").sum())
