@@ -1,0 +1,48 @@
+"""Streaming aggregates kept up to date per micro-batch, resumable from a checkpoint."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rivulet.operators import words as W
+from rivulet.session import work_dir
+from rivulet.sources.feeds import decode_posts
+from rivulet.streaming.replay import read_staged, run_available, stage_slices
+
+
+def word_totals(posts_stream: DataFrame) -> DataFrame:
+    """Running totals of lower-cased English post terms (works on a stream or a table).
+
+    A redelivered message repeats its offset and receive time, so duplicates
+    are dropped on both within a one-hour watermark, which bounds the state.
+    """
+    d = posts_stream.withWatermark("received_at", "1 hour").dropDuplicates(["msg_offset", "received_at"])
+    rows = decode_posts(d.select("msg_offset", "value")).rows
+    en = rows.where(F.col("text").isNotNull() & (F.col("user_lang") == "en"))
+    terms = W.tokenize(en, [], "text", "post", token_col="word")
+    return terms.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+
+
+def streaming_word_totals(spark: SparkSession, posts: DataFrame, batches: int = 4) -> DataFrame:
+    """Replay ``posts`` as a stream, keep totals in update mode with a checkpoint, stop halfway and
+    resume; the sink upserts each batch's updated totals, and the final table is returned."""
+    from rivulet.streaming.upsert import current_version, merge_batch
+
+    stage, table, ckpt = work_dir(spark, "posts-in"), work_dir(spark, "word-totals"), work_dir(spark, "word-ckpt")
+
+    def merge(current, batch):
+        if current is None:
+            return batch
+        return current.join(batch.withColumnRenamed("total", "_new"), "word", "full_outer").select(
+            "word", F.coalesce("_new", "total").alias("total"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(spark, table, batch, batch_id, merge)
+
+    half = batches // 2
+    for first, last in ((0, half), (half, batches)):
+        stage_slices(posts, stage, "msg_offset", batches, first, last)
+        stream = word_totals(read_staged(spark, stage, posts.schema))
+        run_available(stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", ckpt))
+    return current_version(spark, table)
