@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 
 from rivulet.functions.text import SPACE, string_hash_sql
+from rivulet.session import ship_package
 
 
 def register_string_hash(spark: SparkSession, name: str = "hash_code", factor: int = 10) -> str:
@@ -51,6 +52,8 @@ def register_split_pieces(spark: SparkSession, name: str = "split_pieces") -> st
 def register_split_table(spark: SparkSession, name: str = "split_table") -> str:
     from pyspark.sql.functions import udtf
 
+    ship_package(spark)
+
     @udtf(returnType="piece_pos int, word string, length int")
     class SplitTable:
         def eval(self, text):
@@ -90,5 +93,6 @@ def register_weighted_avg(spark: SparkSession, final_name: str = "weighted_avg_f
         q = abs(num) // abs(den)
         return q if (num >= 0) == (den > 0) else -q
 
+    ship_package(spark)
     spark.udf.register(agg_name, weighted_avg)
     return final_name, agg_name

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from rivulet.session import ship_package
+
 
 class _KeyScan:
     """Carried state of one key: anchor measure, buffered readings and the newest time seen."""
@@ -90,6 +92,7 @@ class _KeyScan:
 def delta_windows(df: DataFrame, key: str, order: Sequence[str], measure: str, time: str, value: str,
                   threshold: float, retention: int, columns: Sequence[str]) -> DataFrame:
     """Firings of the delta trigger: the reported reading's ``columns`` plus ``fire_<time>``."""
+    ship_package(df.sparkSession)
     keep = list(dict.fromkeys([key, *order, measure, time, value, *columns]))
     staged = df.select(*keep).repartition(key).sortWithinPartitions(key, *order)
     fire_col = f"fire_{time}"

@@ -32,6 +32,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.session import ship_package
+
 # Device protocol: states, event types and legal transitions (state, event) -> next state.
 STATES = ["Initial", "W", "X", "Y", "Z"]
 EVENT_TYPES = ["a", "b", "c", "d", "e", "f", "g"]
@@ -194,6 +196,7 @@ def run_summary(events: DataFrame, key: str, order: str, event: str, machine: Ma
 
     ``event`` holds the event's index in the machine's event list.
     """
+    ship_package(events.sparkSession)
     m = machine or Machine()
     b = _blocks(events, key, order, event, block_size, buckets)
     summaries = b.groupBy("bucket", "block").applyInPandas(_summarise(m), summary_schema(len(m.states)))

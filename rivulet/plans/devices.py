@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import statemachine as SM
 from rivulet.plans._sql import DEVICE_EVENTS_CTE
-from rivulet.session import work_dir
+from rivulet.session import ship_package, work_dir
 from rivulet.sources.feeds import decode_device_events, dotted_quad, encode_device_events
 from rivulet.sources.files import write_text
 from rivulet.sources.tables import read_table
@@ -101,6 +101,7 @@ def merge_device_state(current: DataFrame | None, batch: DataFrame, machine: SM.
     them); the stored state picks the row that applies.
     """
     m = machine or SM.Machine()
+    ship_package(batch.sparkSession)
     b = SM._blocks(batch, "address", "msg_offset", "ordinal", 1 << 62, 1)
     n_s = len(m.states)
     summ = b.groupBy("bucket", "block").applyInPandas(SM._summarise(m), SM.summary_schema(n_s))
