@@ -34,6 +34,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", line_sep: str = "\
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("quoteAll", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
@@ -47,6 +49,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
               .option("nanValue", "NaN")
               .option("positiveInf", "Infinity")
               .option("negativeInf", "-Infinity")
+              .option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false")
               .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE"))
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
@@ -58,6 +62,7 @@ def create_csv_table(spark: SparkSession, name: str, columns: str, path: str, se
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING csv "
-        f"OPTIONS (path '{path}', sep '{sep}', header 'false')"
+        f"OPTIONS (path '{path}', sep '{sep}', header 'false', "
+        "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
     )
     return name

@@ -12,9 +12,8 @@ def data_root(scale: str = "sf0.001") -> str:
 
 
 def odd_root() -> str:
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) \
-        else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    """Small copies of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def root():
     return data_root("sf0.001")
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def any_root(request):
+    return data_root(request.param)

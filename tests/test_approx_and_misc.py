@@ -16,7 +16,8 @@ def java_hash(s, factor=10):
     return v - 2**32 if v >= 2**31 else v
 
 
-def test_string_hash(spark, root):
+def test_string_hash(spark, any_root):
+    root = any_root
     lines = duck(root, "SELECT path, line_no, value FROM text_lines")
     expect = {(p, n): (None if v is None else java_hash(v)) for p, n, v in zip(lines.path, lines.line_no, lines.value)}
     got = {(r["path"], r["line_no"]): r["hash"] for r in words.string_hash_udf(spark, root).collect()}
@@ -33,7 +34,8 @@ def test_string_hash_known_values(spark):
     assert got == [java_hash(s) for s in ["", "a", "hello", "é😀", "x" * 50]]
 
 
-def test_unique_row_ids(spark, root):
+def test_unique_row_ids(spark, any_root):
+    root = any_root
     got = words.unique_row_ids(spark, root)
     rows = got.collect()
     lines = duck(root, "SELECT path, line_no, value FROM text_lines")
@@ -44,7 +46,8 @@ def test_unique_row_ids(spark, root):
         sorted(zip(lines.path, lines.line_no, lines.value))
 
 
-def test_approx_top_words(spark, root):
+def test_approx_top_words(spark, any_root):
+    root = any_root
     lines = duck(root, "SELECT value FROM text_lines").value
     counts = collections.Counter()
     for v in lines:
@@ -62,7 +65,8 @@ def test_approx_top_words(spark, root):
             assert w in got
 
 
-def test_order_price_quantiles(spark, root):
+def test_order_price_quantiles(spark, any_root):
+    root = any_root
     from tests.oracle import duck as d
     from rivulet.plans._sql import ORDERS_CTE
     o = d(root, "WITH " + ORDERS_CTE + " SELECT category, price FROM orders_valid")
@@ -81,7 +85,8 @@ def test_order_price_quantiles(spark, root):
             assert sum(p < v for p in prices) <= (q + 0.01) * n
 
 
-def test_approx_distinct_devices_hourly(spark, root):
+def test_approx_distinct_devices_hourly(spark, any_root):
+    root = any_root
     from rivulet.plans._sql import DEVICE_EVENTS_CTE
     exact = duck(root, "WITH " + DEVICE_EVENTS_CTE + """,
         t AS (SELECT v.address, r.broker_ts FROM dev_valid v JOIN (SELECT DISTINCT msg_offset, broker_ts FROM device_events) r

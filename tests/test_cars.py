@@ -41,7 +41,8 @@ def brute_force(rows, threshold=50.0, retention=10_000):
     return sorted(out)
 
 
-def test_top_speed_matches_simulation(spark, root):
+def test_top_speed_matches_simulation(spark, any_root):
+    root = any_root
     rows = [r.asDict() for r in cars.readings(spark, root).collect()]
     got = sorted(tuple(r) for r in cars.top_speed_windows(spark, root).collect())
     assert got == brute_force(rows)

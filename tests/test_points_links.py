@@ -37,7 +37,8 @@ def _numpy_kmeans(root, rounds=10):
     return p, ok, ids, cen, counts
 
 
-def test_kmeans_matches_numpy(spark, root):
+def test_kmeans_matches_numpy(spark, any_root):
+    root = any_root
     p, ok, ids, cen, counts = _numpy_kmeans(root)
     got = points.kmeans_centroids(spark, root).toPandas().sort_values("centroid_id")
     assert got.centroid_id.tolist() == ids.tolist()
@@ -54,7 +55,8 @@ def test_kmeans_matches_numpy(spark, root):
     assert math.isclose(cost["cost"], float((d.min(axis=1) ** 2).sum()), rel_tol=1e-9)
 
 
-def test_kmeans_plusplus_laws(spark, root):
+def test_kmeans_plusplus_laws(spark, any_root):
+    root = any_root
     got = points.kmeans_plusplus(spark, root).toPandas()
     assert len(got) <= 10
     p = duck(root, "SELECT x, y FROM geo_points WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)")
@@ -69,7 +71,8 @@ def test_kmeans_plusplus_laws(spark, root):
     assert float((d.min(axis=1) ** 2).sum()) <= 1.25 * seeded
 
 
-def test_pagerank_matches_power_iteration(spark, root):
+def test_pagerank_matches_power_iteration(spark, any_root):
+    root = any_root
     e = duck(root, "SELECT DISTINCT src, dst FROM page_links")
     pages = sorted(set(e.src) | set(e.dst))
     idx = {p: i for i, p in enumerate(pages)}

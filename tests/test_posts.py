@@ -30,13 +30,15 @@ def _terms(text):
     return [t for t in re.split(r"[ \t\n\r\f]+", text.lower()) if t != ""]
 
 
-def test_parse_posts(spark, root):
+def test_parse_posts(spark, any_root):
+    root = any_root
     expect = sorted((p["msg_offset"], p["post_id"], p["text"], p["user_lang"], p["lang"]) for p in _python_posts(root))
     got = sorted(tuple(r) for r in posts.parse_posts(spark, root).collect())
     assert got == expect
 
 
-def test_language_mix(spark, root):
+def test_language_mix(spark, any_root):
+    root = any_root
     counts = {}
     for p in _python_posts(root):
         if p["has_text"]:
@@ -54,12 +56,14 @@ def _english_terms(root):
     return rows
 
 
-def test_post_terms(spark, root):
+def test_post_terms(spark, any_root):
+    root = any_root
     got = sorted(tuple(r) for r in posts.post_terms(spark, root).collect())
     assert got == sorted(_english_terms(root))
 
 
-def test_running_counts_and_totals(spark, root):
+def test_running_counts_and_totals(spark, any_root):
+    root = any_root
     seen, expect, totals = {}, [], {}
     for off, pos, w in _english_terms(root):
         seen[w] = seen.get(w, 0) + 1
