@@ -190,21 +190,36 @@ def _blocks(events: DataFrame, key: str, order: str, event: str, block_size: int
         F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(buckets)).alias("bucket"))
 
 
+def _default_buckets(df: DataFrame, buckets: int | None) -> int:
+    """Hash buckets per block: by default one per shuffle partition of the session."""
+    if buckets:
+        return buckets
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _summary_from_blocks(blocks: DataFrame, m: Machine, compose_buckets: int) -> DataFrame:
+    summaries = blocks.groupBy("bucket", "block").applyInPandas(_summarise(m), summary_schema(len(m.states)))
+    return summaries.withColumn("_cb", F.pmod(F.xxhash64("key"), F.lit(compose_buckets))) \
+        .groupBy("_cb").applyInPandas(
+            _compose(m), "key long, block long, start int, end int, events long, alerts long, done long, "
+                         "last_order long")
+
+
 def run_summary(events: DataFrame, key: str, order: str, event: str, machine: Machine | None = None,
-                block_size: int = 1 << 20, buckets: int = 16, compose_buckets: int = 256) -> DataFrame:
+                block_size: int = 1 << 20, buckets: int | None = None,
+                compose_buckets: int | None = None) -> DataFrame:
     """Per key and block: the block's true start and end state, events, alerts, completions, last order.
 
-    ``event`` holds the event's index in the machine's event list.
+    ``event`` holds the event's index in the machine's event list.  Blocks
+    are ``block_size`` consecutive values of ``order`` times ``buckets`` hash
+    buckets of the key; block summaries are composed in ``compose_buckets``
+    groups of keys.  Both bucket counts default to the session's shuffle
+    partitions, so they grow with the cluster.
     """
     ship_package(events.sparkSession)
     m = machine or Machine()
-    b = _blocks(events, key, order, event, block_size, buckets)
-    summaries = b.groupBy("bucket", "block").applyInPandas(_summarise(m), summary_schema(len(m.states)))
-    composed = summaries.withColumn("_cb", F.pmod(F.xxhash64("key"), F.lit(compose_buckets))) \
-        .groupBy("_cb").applyInPandas(
-            _compose(m), "key long, block long, start int, end int, events long, alerts long, done long, "
-                         "last_order long")
-    return composed
+    b = _blocks(events, key, order, event, block_size, _default_buckets(events, buckets))
+    return _summary_from_blocks(b, m, _default_buckets(events, compose_buckets))
 
 
 def key_totals(summary: DataFrame, machine: Machine | None = None) -> DataFrame:
@@ -219,13 +234,19 @@ def key_totals(summary: DataFrame, machine: Machine | None = None) -> DataFrame:
 
 
 def alerts(events: DataFrame, key: str, order: str, event: str, machine: Machine | None = None,
-           block_size: int = 1 << 20, buckets: int = 16, compose_buckets: int = 256) -> DataFrame:
-    """One row per illegal event: key, order value, state name and event name."""
+           block_size: int = 1 << 20, buckets: int | None = None, compose_buckets: int | None = None) -> DataFrame:
+    """One row per illegal event: key, order value, state name and event name.
+
+    The events are shuffled into blocks once; the block summaries and the
+    replay both read that one shuffle.
+    """
+    ship_package(events.sparkSession)
     m = machine or Machine()
-    b = _blocks(events, key, order, event, block_size, buckets)
-    summary = run_summary(events, key, order, event, m, block_size, buckets, compose_buckets)
+    n_buckets = _default_buckets(events, buckets)
+    b = _blocks(events, key, order, event, block_size, n_buckets)
+    summary = _summary_from_blocks(b, m, _default_buckets(events, compose_buckets))
     starts = summary.select("key", "block", "start",
-                            F.pmod(F.xxhash64(F.col("key")), F.lit(buckets)).alias("bucket"))
+                            F.pmod(F.xxhash64(F.col("key")), F.lit(n_buckets)).alias("bucket"))
     raw = b.groupBy("bucket", "block").cogroup(starts.groupBy("bucket", "block")).applyInPandas(
         _emit(m), "key long, ord long, state int, ev int")
     states = F.array(*[F.lit(s) for s in m.states])
