@@ -24,7 +24,7 @@ def word_totals(posts_stream: DataFrame) -> DataFrame:
     return terms.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
 
 
-def streaming_word_totals(spark: SparkSession, posts: DataFrame, batches: int = 4) -> DataFrame:
+def streaming_word_totals(spark: SparkSession, posts: DataFrame, batches: int = 2) -> DataFrame:
     """Replay ``posts`` as a stream, keep totals in update mode with a checkpoint, stop halfway and
     resume; the sink upserts each batch's updated totals, and the final table is returned."""
     from rivulet.streaming.upsert import current_version, merge_batch
