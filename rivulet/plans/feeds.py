@@ -321,3 +321,11 @@ LATE_ORDER_ROWS_SQL = "WITH " + ORDERS_CTE + "," + RATES_CTE + _TIMELY_CTE + """
 SELECT 'order' AS feed, msg_offset, ts_ms, ws AS window_start_ms, seen AS max_seen_ts_ms FROM o_seen WHERE seen >= ws + 10000
 UNION ALL
 SELECT 'rate' AS feed, msg_offset, ts_ms, ws AS window_start_ms, seen AS max_seen_ts_ms FROM r_seen WHERE seen >= ws + 10999"""
+
+
+def stream_order_rate_window_join(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """The order-rate window join run as a stream over both feeds, stopped and resumed once;
+    returns the pairs appended to its output folder."""
+    from rivulet.streaming.window_join import run_window_join
+    return run_window_join(spark, read_table(spark, root, "order_msgs"), read_table(spark, root, "rate_msgs"),
+                           batches=batches)

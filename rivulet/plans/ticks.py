@@ -130,3 +130,17 @@ def session_stats_by_key(spark: SparkSession, root: str, gap_ms: int = SESSION_G
 SESSION_STATS_BY_KEY_SQL = _SESSIONS_SQL + """
 SELECT key, count(*) AS sessions, sum(ticks) / count(*) AS mean_ticks,
        max(session_end_ms - session_start_ms) AS longest_ms FROM sess GROUP BY key"""
+
+
+def stream_tumbling_event_time_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Tumbling 10 s sums run as an event-time stream; each window is written once it closes."""
+    from rivulet.streaming.event_time import run_to_text, tumbling_sums_stream
+    return run_to_text(spark, _ticks(spark, root), tumbling_sums_stream,
+                       ["key", "window_start_ms", "n_sum", "ticks"], "tumbling", batches=2)
+
+
+def stream_session_window_sums(spark: SparkSession, root: str) -> DataFrame:
+    """3 ms-gap sessions run as an event-time stream, closed at end of input, written as text lines."""
+    from rivulet.streaming.event_time import run_to_text, sessions_stream
+    return run_to_text(spark, _ticks(spark, root), sessions_stream,
+                       ["key", "session_start_ms", "session_end_ms", "n_sum", "ticks"], "sessions", batches=2)

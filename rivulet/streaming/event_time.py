@@ -1,0 +1,63 @@
+"""Event-time window jobs on streams: tumbling sums and sessions, closed at end of input.
+
+Both use Spark's own streaming aggregation with a watermark: a window or
+session is emitted once, in append mode, when the watermark passes its end,
+and its state is then dropped.  A finite replay has no later data to move the
+watermark past the last windows, so :func:`flush_row` provides a sentinel
+message far in the future; it is appended after the real input and removed
+from the written output by the reader, after the sink.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rivulet.session import work_dir
+from rivulet.streaming.replay import read_staged, run_available, stage_slices
+
+FLUSH_KEY = "\u0000end-of-input"
+FLUSH_TS_MS = 253402300799000  # 9999-12-31T23:59:59Z
+
+
+def flush_row(spark: SparkSession, schema, key_col: str, ts_col: str) -> DataFrame:
+    """One sentinel row, far in the future, that closes every open window."""
+    values = {f.name: None for f in schema.fields}
+    values[key_col], values[ts_col] = FLUSH_KEY, FLUSH_TS_MS
+    row = [values[f.name] for f in schema.fields]
+    return spark.createDataFrame([row], schema)
+
+
+def tumbling_sums_stream(ticks: DataFrame, size: str = "10 seconds", delay: str = "1 minute") -> DataFrame:
+    """Per key and tumbling event-time window: start (epoch ms), sum of n and tick count."""
+    t = ticks.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+    agg = t.groupBy("key", F.window("event_time", size).alias("w")).agg(
+        F.sum(F.col("n").cast("bigint")).alias("n_sum"), F.count(F.lit(1)).alias("ticks"))
+    return agg.select("key", F.unix_millis(F.col("w.start")).alias("window_start_ms"), "n_sum", "ticks")
+
+
+def sessions_stream(ticks: DataFrame, gap: str = "3 milliseconds", delay: str = "1 minute") -> DataFrame:
+    """Per key event-time sessions: start, end (last tick plus the gap), sum of n and tick count."""
+    t = ticks.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+    agg = t.groupBy("key", F.session_window("event_time", gap).alias("s")).agg(
+        F.sum(F.col("n").cast("bigint")).alias("n_sum"), F.count(F.lit(1)).alias("ticks"))
+    return agg.select("key", F.unix_millis(F.col("s.start")).alias("session_start_ms"),
+                      F.unix_millis(F.col("s.end")).alias("session_end_ms"), "n_sum", "ticks")
+
+
+def run_to_text(spark: SparkSession, ticks: DataFrame, build, columns: list[str], label: str,
+                batches: int = 4) -> DataFrame:
+    """Replay ``ticks`` in tick order plus a flush row, run ``build`` in append mode into text
+    lines, and read the lines back as typed rows (sentinel output removed)."""
+    stage, out, ckpt = work_dir(spark, f"{label}-in"), work_dir(spark, f"{label}-out"), work_dir(spark, f"{label}-ckpt")
+    stage_slices(ticks, stage, "tick_id", batches)
+    flush_row(spark, ticks.schema, "key", "ts_ms").write.mode("append").parquet(stage)
+    result = build(read_staged(spark, stage, ticks.schema))
+    lines = result.select(F.to_csv(F.struct(*columns)).alias("value"))
+    run_available(lines.writeStream.outputMode("append").format("text").option("path", out)
+                  .option("checkpointLocation", ckpt))
+    schema = result.schema
+    back = spark.read.schema("value string").text(out)
+    parsed = back.select(F.from_csv("value", schema.simpleString()[len("struct<"):-1].replace(":", " "))
+                         .alias("r")).select("r.*")
+    return parsed.where(F.col("key") != F.lit(FLUSH_KEY))

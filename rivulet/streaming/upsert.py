@@ -76,3 +76,14 @@ def upsert_stream_to_table(spark: SparkSession, source: DataFrame,
     if result is None:
         return merge(None, source.limit(0))
     return result
+
+
+def version_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The newest complete version written by a batch before ``batch_id``, or None."""
+    older = [v for v in _versions(spark, table) if v < batch_id]
+    return spark.read.parquet(f"{table}/v={older[-1]:010d}") if older else None
+
+
+def write_version(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write (or rewrite, on a replayed batch) the version of ``table`` for ``batch_id``."""
+    df.write.mode("overwrite").parquet(f"{table}/v={batch_id:010d}")

@@ -1,0 +1,21 @@
+"""Streaming event-time windows and sessions equal their batch forms once input is flushed."""
+
+from rivulet.plans import ticks as T
+from rivulet.sources.tables import read_table
+from rivulet.streaming.event_time import run_to_text, sessions_stream, tumbling_sums_stream
+
+
+def _rows(df, cols):
+    return sorted(tuple(r) for r in df.select(*cols).collect())
+
+
+def test_tumbling_stream_equals_batch(spark, root):
+    cols = ["key", "window_start_ms", "n_sum", "ticks"]
+    got = run_to_text(spark, read_table(spark, root, "keyed_ticks"), tumbling_sums_stream, cols, "tumble")
+    assert _rows(got, cols) == _rows(T.tumbling_event_time_sums(spark, root), cols)
+
+
+def test_session_stream_equals_batch(spark, root):
+    cols = ["key", "session_start_ms", "session_end_ms", "n_sum", "ticks"]
+    got = run_to_text(spark, read_table(spark, root, "keyed_ticks"), sessions_stream, cols, "sessions")
+    assert _rows(got, cols) == _rows(T.session_window_sums(spark, root), cols)

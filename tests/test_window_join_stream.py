@@ -1,0 +1,16 @@
+"""The streaming window join equals the batch join, over several batches and a restart."""
+
+from rivulet.plans import feeds
+from rivulet.sources.tables import read_table
+from rivulet.streaming.window_join import PAIR_COLS, run_window_join
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.select(*PAIR_COLS).collect())
+
+
+def test_stream_equals_batch(spark, any_root):
+    root = any_root
+    o, r = read_table(spark, root, "order_msgs"), read_table(spark, root, "rate_msgs")
+    got = run_window_join(spark, o, r, batches=5, stop_after=2)
+    assert _rows(got) == _rows(feeds.order_rate_window_join(spark, root))
