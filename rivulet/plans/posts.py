@@ -58,3 +58,27 @@ def running_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """Final totals of the streaming word aggregate over English posts."""
     from rivulet.streaming.aggregates import streaming_word_totals
     return streaming_word_totals(spark, read_table(spark, root, "posts"))
+
+
+def stream_post_word_running_counts(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """Running word counts of English posts, run as a stream of raw posts in offset order.
+
+    The stream parses JSON with the declared partial schema, drops redelivered
+    copies under a one-hour watermark on the receive time, and keeps one
+    counter per word as streaming state; rows are appended to an output folder.
+    """
+    from rivulet.sources.feeds import decode_posts
+    from rivulet.streaming.keyed_state import running_counts_stream
+    from rivulet.streaming.replay import read_staged, run_available, stage_slices
+
+    raw = read_table(spark, root, "posts")
+    stage, out, ckpt = work_dir(spark, "posts-rc-in"), work_dir(spark, "posts-rc-out"), work_dir(spark, "posts-rc-ckpt")
+    stage_slices(raw, stage, "msg_offset", batches)
+    stream = read_staged(spark, stage, raw.schema).withWatermark("received_at", "1 hour") \
+        .dropDuplicates(["msg_offset", "received_at"])
+    en = english_posts(decode_posts(stream.select("msg_offset", "value"), dedupe=False).rows)
+    terms = W.tokenize(en, ["msg_offset"], "text", "post", pos_col="token_pos", token_col="word")
+    counted = running_counts_stream(terms, "word", ["msg_offset", "token_pos"], ["msg_offset", "token_pos", "word"])
+    run_available(counted.writeStream.outputMode("append").format("parquet").option("path", out)
+                  .option("checkpointLocation", ckpt))
+    return spark.read.schema(counted.schema).parquet(out)

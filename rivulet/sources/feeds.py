@@ -1,5 +1,8 @@
 """Decoders for raw message feeds and log lines.
 
+``dedupe=False`` leaves de-duplication to the caller, for streams that drop
+copies under a watermark instead of keeping every offset in state.
+
 Each decoder turns a raw topic dump (``msg_offset``, ``topic_partition``,
 ``broker_ts``, ``value``) into a typed table plus a quarantine table of the
 messages that do not decode, with the raw value and a reason.  A redelivered
@@ -28,7 +31,7 @@ class Decoded(NamedTuple):
 
 
 def _finish(df: DataFrame, valid: Column, columns: list, reject_cols: list, on_error: str, what: str,
-            key: list[str]) -> Decoded:
+            key: list[str], dedupe: bool = True) -> Decoded:
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     flagged = df.withColumn("_valid", F.coalesce(valid, F.lit(False)))
@@ -39,8 +42,10 @@ def _finish(df: DataFrame, valid: Column, columns: list, reject_cols: list, on_e
                 F.raise_error(F.concat(F.lit(f"undecodable {what} message: "), F.col(key[0]).cast("string")))
             ),
         )
-    rows = flagged.where(F.col("_valid")).select(*columns).dropDuplicates(key)
-    rejects = flagged.where(~F.col("_valid")).select(*reject_cols).dropDuplicates(key)
+    rows = flagged.where(F.col("_valid")).select(*columns)
+    rejects = flagged.where(~F.col("_valid")).select(*reject_cols)
+    if dedupe:
+        rows, rejects = rows.dropDuplicates(key), rejects.dropDuplicates(key)
     return Decoded(rows, rejects)
 
 
@@ -208,7 +213,7 @@ def _variant_field(v: Column, path: str, kind: str) -> Column:
     raise ValueError(kind)
 
 
-def decode_posts(posts: DataFrame) -> Decoded:
+def decode_posts(posts: DataFrame, dedupe: bool = True) -> Decoded:
     """Raw JSON posts to the fields the word jobs need.
 
     Only values that parse as a JSON object give a row; fields come back null
@@ -228,4 +233,4 @@ def decode_posts(posts: DataFrame) -> Decoded:
         text_node.isNotNull().alias("has_text"),
     ]
     rejects = ["msg_offset", "value", F.lit("not a JSON object").alias("reason")]
-    return _finish(parsed, is_object, columns, rejects, "quarantine", "post", ["msg_offset"])
+    return _finish(parsed, is_object, columns, rejects, "quarantine", "post", ["msg_offset"], dedupe)

@@ -18,7 +18,7 @@ def word_totals(posts_stream: DataFrame) -> DataFrame:
     are dropped on both within a one-hour watermark, which bounds the state.
     """
     d = posts_stream.withWatermark("received_at", "1 hour").dropDuplicates(["msg_offset", "received_at"])
-    rows = decode_posts(d.select("msg_offset", "value")).rows
+    rows = decode_posts(d.select("msg_offset", "value"), dedupe=False).rows
     en = rows.where(F.col("text").isNotNull() & (F.col("user_lang") == "en"))
     terms = W.tokenize(en, [], "text", "post", token_col="word")
     return terms.groupBy("word").agg(F.count(F.lit(1)).alias("total"))

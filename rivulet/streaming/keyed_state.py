@@ -1,0 +1,93 @@
+"""Per-key state on streams with ``applyInPandasWithState``.
+
+Rows of one key in one micro-batch arrive together; they are put in order by
+the caller's ordering columns, and the state carried between micro-batches is
+a few numbers per key, so memory stays bounded however long the stream runs.
+Across micro-batches the order is the arrival order of the batches, which a
+replay in order preserves.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from rivulet.operators.statemachine import Machine
+from rivulet.session import ship_package
+
+
+def running_counts_stream(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str],
+                          name: str = "running_count") -> DataFrame:
+    """Each row with the number of rows of its key so far, itself included."""
+    ship_package(rows.sparkSession)
+    order, columns = list(order), list(columns)
+    schema = T.StructType([rows.schema[c] for c in columns] + [T.StructField(name, T.LongType())])
+
+    def step(_key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        seen = state.get[0] if state.exists else 0
+        pdf[name] = seen + np.arange(1, len(pdf) + 1, dtype=np.int64)
+        state.update((int(seen + len(pdf)),))
+        yield pdf[columns + [name]]
+
+    return rows.groupBy(key).applyInPandasWithState(step, schema, "seen long", "append",
+                                                    GroupStateTimeout.NoTimeout)
+
+
+def count_window_stream(rows: DataFrame, key: str, size: int, slide: int) -> DataFrame:
+    """Firings of a per-key count window over unit-weight rows: every ``slide``-th row sums
+    the last ``min(seen, size)`` rows."""
+    ship_package(rows.sparkSession)
+    schema = T.StructType([rows.schema[key], T.StructField("window_no", T.LongType()),
+                           T.StructField("total", T.LongType())])
+
+    def step(key_value, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        n = sum(len(b) for b in batches)
+        seen = state.get[0] if state.exists else 0
+        first, last = seen // slide + 1, (seen + n) // slide
+        state.update((int(seen + n),))
+        if last >= first:
+            w = np.arange(first, last + 1, dtype=np.int64)
+            yield pd.DataFrame({key: key_value[0], "window_no": w, "total": np.minimum(w * slide, size)})
+
+    return rows.groupBy(key).applyInPandasWithState(step, schema, "seen long", "append",
+                                                    GroupStateTimeout.NoTimeout)
+
+
+def state_machine_stream(events: DataFrame, key: str, order: str, event: str,
+                         machine: Machine | None = None) -> DataFrame:
+    """Alerts of the per-key state machine on a stream: (key, order, state name, event name).
+
+    The state of a key is its current machine state and its counters; a key
+    that reaches the terminal state starts over from the first state.
+    """
+    ship_package(events.sparkSession)
+    m = machine or Machine()
+    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("ord", T.LongType()),
+                           T.StructField("state", T.StringType()), T.StructField("event", T.StringType())])
+
+    def step(key_value, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        cur, n_ev, n_alert, n_done = state.get if state.exists else (0, 0, 0, 0)
+        ev = pdf[event].to_numpy().astype(np.int64)
+        before = np.empty(len(ev), dtype=np.int64)
+        for i, e in enumerate(ev):
+            before[i] = cur
+            cur = int(m.next[cur, e])
+        hit = m.alert[before, ev] == 1
+        done = int(m.done[before, ev].sum())
+        state.update((cur, n_ev + len(ev), n_alert + int(hit.sum()), n_done + done))
+        yield pd.DataFrame({"key": np.full(int(hit.sum()), int(key_value[0]), dtype=np.int64),
+                            "ord": pdf[order].to_numpy()[hit].astype(np.int64),
+                            "state": np.array(m.states, dtype=object)[before[hit]],
+                            "event": np.array(m.events, dtype=object)[ev[hit]]})
+
+    keyed = events.select(events[key].cast("long").alias("_k"), order, event)
+    return keyed.groupBy("_k").applyInPandasWithState(
+        step, schema, "state int, events long, alerts long, completions long", "append",
+        GroupStateTimeout.NoTimeout)

@@ -1,0 +1,59 @@
+"""Keyed-state stream jobs equal their batch forms over several micro-batches."""
+
+from pyspark.sql import functions as F
+
+from rivulet.operators import words as W
+from rivulet.plans import devices, posts, words
+from rivulet.session import work_dir
+from rivulet.sources.tables import read_table
+from rivulet.streaming.keyed_state import count_window_stream, running_counts_stream, state_machine_stream
+from rivulet.streaming.replay import read_staged, run_available, stage_slices
+
+
+def _run(spark, source, order_col, build, label, batches=3):
+    stage, out, ckpt = work_dir(spark, f"{label}-in"), work_dir(spark, f"{label}-out"), work_dir(spark, f"{label}-ckpt")
+    stage_slices(source, stage, order_col, batches)
+    result = build(read_staged(spark, stage, source.schema))
+    run_available(result.writeStream.outputMode("append").format("parquet").option("path", out)
+                  .option("checkpointLocation", ckpt))
+    return spark.read.schema(result.schema).parquet(out)
+
+
+def _rows(df, cols):
+    return sorted(tuple(r) for r in df.select(*cols).collect())
+
+
+def test_post_running_counts_stream(spark, root):
+    from rivulet.sources.feeds import decode_posts
+
+    def build(stream):
+        rows = decode_posts(stream.select("msg_offset", "value")).rows
+        en = posts.english_posts(rows)
+        t = W.tokenize(en, ["msg_offset"], "text", "post", pos_col="token_pos", token_col="word")
+        return running_counts_stream(t, "word", ["msg_offset", "token_pos"], ["msg_offset", "token_pos", "word"])
+
+    got = _run(spark, read_table(spark, root, "posts").dropDuplicates(["msg_offset"]), "msg_offset", build, "pst")
+    cols = ["msg_offset", "token_pos", "word", "running_count"]
+    assert _rows(got, cols) == _rows(posts.post_word_running_counts(spark, root), cols)
+
+
+def test_count_window_stream(spark, root):
+    lines = read_table(spark, root, "text_lines")
+
+    def build(stream):
+        t = W.tokenize(stream, ["path", "line_no"], "value", "lower", token_col="word")
+        return count_window_stream(t, "word", 10, 5)
+
+    got = _run(spark, lines, "line_no", build, "cw")
+    cols = ["word", "window_no", "total"]
+    assert _rows(got, cols) == _rows(words.word_count_windows(spark, root), cols)
+
+
+def test_state_machine_stream(spark, root):
+    ev = devices._ordinal_events(spark, root)
+    got = _run(spark, ev, "msg_offset", lambda s: state_machine_stream(s, "address", "msg_offset", "ordinal"), "sm")
+    expect = devices.state_machine_alerts(spark, root).select(
+        F.col("address").cast("long").alias("key"), F.col("msg_offset").alias("ord"), "state",
+        F.col("event_type").alias("event"))
+    cols = ["key", "ord", "state", "event"]
+    assert _rows(got, cols) == _rows(expect, cols)

@@ -72,3 +72,10 @@ def test_running_counts_and_totals(spark, any_root):
     assert got == sorted(expect)
     got_totals = {r["word"]: r["total"] for r in posts.running_word_totals(spark, root).collect()}
     assert got_totals == seen
+
+
+def test_stream_running_counts(spark, any_root):
+    root = any_root
+    got = sorted(tuple(r) for r in posts.stream_post_word_running_counts(spark, root).select(
+        "msg_offset", "token_pos", "word", "running_count").collect())
+    assert got == sorted(tuple(r) for r in posts.post_word_running_counts(spark, root).collect())
