@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.delta import delta_windows
+from rivulet.plans._shared import materialized
 from rivulet.session import work_dir
 from rivulet.sources.feeds import decode_telemetry
 from rivulet.sources.files import write_text
@@ -29,7 +30,8 @@ readings AS (
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    return decode_telemetry(read_table(spark, root, "car_lines")).rows
+    """Valid, de-duplicated readings, parsed once per application."""
+    return materialized(spark, root, "readings", lambda: decode_telemetry(read_table(spark, root, "car_lines")).rows)
 
 
 def ingest_telemetry(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import statemachine as SM
+from rivulet.plans._shared import materialized
 from rivulet.plans._sql import DEVICE_EVENTS_CTE
 from rivulet.session import ship_package, work_dir
 from rivulet.sources.feeds import decode_device_events, dotted_quad, encode_device_events
@@ -14,7 +15,9 @@ from rivulet.sources.tables import read_table
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
-    return decode_device_events(read_table(spark, root, "device_events")).rows
+    """Valid, de-duplicated device events, decoded once per application."""
+    return materialized(spark, root, "device-events",
+                        lambda: decode_device_events(read_table(spark, root, "device_events")).rows)
 
 
 def decode_device_events_query(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import joins as J
 from rivulet.operators.relational import between_symmetric
+from rivulet.plans._shared import materialized
 from rivulet.plans._sql import ORDERS_CTE, RATES_CTE
 from rivulet.session import work_dir
 from rivulet.sources.feeds import decode_orders, decode_rates
@@ -21,11 +22,13 @@ ASOF_BUCKET_MS = 3_600_000
 
 
 def orders(spark: SparkSession, root: str) -> DataFrame:
-    return decode_orders(read_table(spark, root, "order_msgs")).rows
+    """Valid, de-duplicated orders, decoded once per application."""
+    return materialized(spark, root, "orders", lambda: decode_orders(read_table(spark, root, "order_msgs")).rows)
 
 
 def rates(spark: SparkSession, root: str) -> DataFrame:
-    return decode_rates(read_table(spark, root, "rate_msgs")).rows
+    """Valid, de-duplicated rates, decoded once per application."""
+    return materialized(spark, root, "rates", lambda: decode_rates(read_table(spark, root, "rate_msgs")).rows)
 
 
 def append_decoded(rows: DataFrame, rejects: DataFrame, table: str, quarantine: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import words as W
+from rivulet.plans._shared import materialized
 from rivulet.session import work_dir
 from rivulet.sources.feeds import decode_posts
 from rivulet.sources.tables import read_table
@@ -17,6 +18,11 @@ def _posts(spark: SparkSession, root: str):
     return decode_posts(read_table(spark, root, "posts"))
 
 
+def _post_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed, de-duplicated posts, parsed once per application."""
+    return materialized(spark, root, "posts", lambda: _posts(spark, root).rows)
+
+
 def english_posts(decoded: DataFrame) -> DataFrame:
     """Posts with a string text whose author language is exactly 'en'."""
     return decoded.where(F.col("text").isNotNull() & (F.col("user_lang") == "en"))
@@ -31,13 +37,13 @@ def parse_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def post_language_mix(spark: SparkSession, root: str) -> DataFrame:
     """Posts per author language (null when the author or language is missing)."""
-    posts = _posts(spark, root).rows.where(F.col("has_text"))
+    posts = _post_rows(spark, root).where(F.col("has_text"))
     return posts.groupBy("user_lang").agg(F.count(F.lit(1)).alias("posts")).select(
         "user_lang", "posts", F.coalesce(F.col("user_lang") == "en", F.lit(False)).alias("english"))
 
 
 def _terms(spark: SparkSession, root: str) -> DataFrame:
-    en = english_posts(_posts(spark, root).rows)
+    en = english_posts(_post_rows(spark, root))
     return W.tokenize(en, ["msg_offset"], "text", "post", pos_col="term_pos", token_col="term")
 
 
