@@ -102,7 +102,8 @@ def decode_rates(msgs: DataFrame, on_error: str = "quarantine") -> Decoded:
     return _finish(parsed, valid, columns, rejects, on_error, "rate", ["msg_offset"])
 
 
-def decode_telemetry(lines: DataFrame, line_col: str = "line", on_error: str = "quarantine") -> Decoded:
+def decode_telemetry(lines: DataFrame, line_col: str = "line", on_error: str = "quarantine",
+                     dedupe: bool = True) -> Decoded:
     """Car telemetry log lines ``(car_id,speed,distance,ts_ms)`` to typed readings.
 
     The line must start with '(' and end with ')'; its inside has at least four
@@ -132,7 +133,7 @@ def decode_telemetry(lines: DataFrame, line_col: str = "line", on_error: str = "
     columns = ["path", "line_no", "car_id", "speed", "distance", "ts_ms",
                F.timestamp_millis("ts_ms").alias("event_time")]
     rejects = ["path", "line_no", F.col("raw").alias("line"), F.lit("malformed reading").alias("reason")]
-    return _finish(parsed, valid, columns, rejects, on_error, "telemetry", ["path", "line_no"])
+    return _finish(parsed, valid, columns, rejects, on_error, "telemetry", ["path", "line_no"], dedupe)
 
 
 def _hex_byte(h: Column, i: int) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from rivulet.operators.delta import _KeyScan
 from rivulet.operators.statemachine import Machine
 from rivulet.session import ship_package
 
@@ -91,3 +92,42 @@ def state_machine_stream(events: DataFrame, key: str, order: str, event: str,
     return keyed.groupBy("_k").applyInPandasWithState(
         step, schema, "state int, events long, alerts long, completions long", "append",
         GroupStateTimeout.NoTimeout)
+
+
+def delta_window_stream(readings: DataFrame, key: str, order: Sequence[str], measure: str, time: str, value: str,
+                        threshold: float, retention: int) -> DataFrame:
+    """The delta-triggered window on a stream of readings, per key.
+
+    The state of a key is its anchor measure, the newest time seen and the
+    readings still inside the retention span (a bounded buffer); repeated
+    readings (equal ``order`` values) in a micro-batch count once.  Emits the
+    reported reading (key, value, measure, time) with the firing time.
+    """
+    ship_package(readings.sparkSession)
+    order = list(order)
+    cols = [key, value, measure, time]
+    fire_col = f"fire_{time}"
+    schema = T.StructType([readings.schema[c] for c in cols] + [T.StructField(fire_col, T.LongType())])
+    state_schema = "anchor double, newest long, b_value array<double>, b_measure array<double>, b_time array<long>"
+
+    def step(key_value, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(order).sort_values(order, kind="stable")
+        scan = _KeyScan(measure, time, value, threshold, retention)
+        scan.reset(key_value[0])
+        if state.exists:
+            anchor, newest, bv, bm, bt = state.get
+            scan.anchor, scan.newest = anchor, newest
+            scan.buf = pd.DataFrame({key: key_value[0], value: list(bv), measure: list(bm), time: list(bt)})
+        rows = pdf[cols].astype({value: "float64", measure: "float64", time: "int64"})
+        fired, times = scan.feed(rows)
+        buf = scan.buf
+        state.update((float(scan.anchor), int(scan.newest), buf[value].astype("float64").tolist(),
+                      buf[measure].astype("float64").tolist(), buf[time].astype("int64").tolist()))
+        if times:
+            out = fired[cols].copy()
+            out[value] = out[value].astype("int64")
+            out[fire_col] = np.array(times, dtype=np.int64)
+            yield out
+
+    return readings.groupBy(key).applyInPandasWithState(step, schema, state_schema, "append",
+                                                        GroupStateTimeout.NoTimeout)
