@@ -1,7 +1,7 @@
 """Tokenisers and string functions as native column expressions.
 
 The tokenisers follow the classic "split a string around regex matches"
-contract: separators between tokens give empty tokens, trailing empty tokens
+rules: separators between tokens give empty tokens, trailing empty tokens
 are dropped, a leading empty token is kept, the empty string gives one empty
 token and a string made only of separators gives none.  Spark's ``split``
 keeps trailing empties, so the trailing run is sliced away.

@@ -35,7 +35,7 @@ SELECT msg_offset, topic_partition, address, address_text, event_type FROM dev_v
 def export_device_events(spark: SparkSession, root: str) -> DataFrame:
     """Decoded events encoded back into 8-byte messages and written to a message folder."""
     ev = events(spark, root)
-    out = ev.select("msg_offset", "address", encode_device_events(ev).alias("value"))
+    out = ev.select("msg_offset", "address", encode_device_events().alias("value"))
     folder = work_dir(spark, "device-topic")
     out.select(F.col("msg_offset").cast("string").alias("key"), "value", "address", "msg_offset") \
         .write.mode("append").parquet(folder)

@@ -190,7 +190,7 @@ def decode_device_events(msgs: DataFrame, on_error: str = "quarantine") -> Decod
     return _finish(parsed, valid, columns, rejects, on_error, "device event", ["msg_offset"])
 
 
-def encode_device_events(events: DataFrame, address_col: str = "address", type_col: str = "event_type") -> Column:
+def encode_device_events(address_col: str = "address", type_col: str = "event_type") -> Column:
     """The 8-byte wire form of (address, event type letter) as a binary column expression."""
     u = F.col(address_col).cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))
     be = F.lpad(F.hex(u), 8, "0")

@@ -1,7 +1,5 @@
 import json
 
-import pytest
-
 from rivulet.plans import posts
 from tests.oracle import duck
 

@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from rivulet.operators import statemachine as SM
 

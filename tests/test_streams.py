@@ -1,7 +1,5 @@
 import os
 
-import pytest
-
 from rivulet.plans import streams
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
