@@ -83,3 +83,10 @@ def test_flag_late_uses_earlier_messages_only(spark):
     df = spark.createDataFrame(rows, "msg_offset long, ts_ms long")
     got = {r["msg_offset"]: r["late"] for r in J.flag_late(df, "msg_offset", "ts_ms", 10_000, 0, chunk=2).collect()}
     assert got == {0: False, 1: False, 2: True, 3: True, 4: False}
+
+
+def test_iterate_applies_step_with_checkpoints(spark):
+    from rivulet.operators.iterative import iterate
+    df = spark.createDataFrame([(1, 0), (2, 5)], "id int, v long")
+    out = iterate(df, lambda d: d.select("id", (F.col("v") + F.col("id")).alias("v")), 12, checkpoint_every=5)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 12), (2, 29)]
