@@ -14,8 +14,9 @@ the walk over a long sequence can be cut anywhere:
    (pointer doubling, vectorised with numpy) gives, for every possible start
    state, the end state and the alert and completion counts of each key's run.
 2. Per key, the block summaries are composed in order (the same scan, over
-   a table with one row per key and block) to get each block's true start
-   state.
+   a table with one row per key and block, hash-partitioned by key and sorted,
+   streamed through Arrow batches with the key's composed map carried from one
+   batch to the next) to get each block's true start state.
 3. Blocks are replayed from their true start state to emit the alerts.
 
 No key is ever processed by a single task end to end, however many events it
@@ -138,25 +139,47 @@ def _summarise(m: Machine):
     return run
 
 
+COMPOSED_SCHEMA = ("key long, block long, start int, end int, events long, alerts long, done long, "
+                   "last_order long")
+
+
 def _compose(m: Machine):
-    n_s = len(m.states)
+    """Compose block summaries per key in block order, streaming over sorted Arrow batches.
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["key", "block"], kind="stable")
-        keys = pdf["key"].to_numpy()
-        first, starts, ends, seg = _segments(keys)
-        ends_map = pdf[[f"end{s}" for s in range(n_s)]].to_numpy().astype(np.int64)
-        prefix = segmented_compose(ends_map, seg)
-        before = _states_before(prefix, first)
-        start = before[:, 0]  # every key begins in the first state
-        rows = np.arange(len(pdf))
-        alerts = pdf[[f"alerts{s}" for s in range(n_s)]].to_numpy()[rows, start]
-        done = pdf[[f"done{s}" for s in range(n_s)]].to_numpy()[rows, start]
-        end = ends_map[rows, start]
-        return pd.DataFrame({"key": keys, "block": pdf["block"].to_numpy(), "start": start.astype(np.int32),
-                             "end": end.astype(np.int32), "events": pdf["events"].to_numpy(),
-                             "alerts": alerts.astype(np.int64), "done": done.astype(np.int64),
-                             "last_order": pdf["last_order"].to_numpy()})
+    Rows arrive sorted by (key, block) within a partition; a key may continue
+    into the next batch, so the composed map of the key so far is carried over
+    as a leading pseudo-row.  Memory stays bounded by the batch size.
+    """
+    n_s = len(m.states)
+    end_cols = [f"end{s}" for s in range(n_s)]
+    alert_cols = [f"alerts{s}" for s in range(n_s)]
+    done_cols = [f"done{s}" for s in range(n_s)]
+
+    def run(batches):
+        carry_key, carry_map = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf["key"].to_numpy()
+            maps = pdf[end_cols].to_numpy().astype(np.int64)
+            lead = carry_key is not None and keys[0] == carry_key
+            if lead:
+                keys = np.concatenate([[carry_key], keys])
+                maps = np.concatenate([carry_map[None, :], maps])
+            first, _, _, seg = _segments(keys)
+            prefix = segmented_compose(maps, seg)
+            before = _states_before(prefix, first)
+            if lead:
+                prefix, before = prefix[1:], before[1:]
+            carry_key, carry_map = keys[-1], prefix[-1].copy()
+            start = before[:, 0]  # every key begins in the first state
+            rows = np.arange(len(pdf))
+            yield pd.DataFrame({
+                "key": pdf["key"].to_numpy(), "block": pdf["block"].to_numpy(), "start": start.astype(np.int32),
+                "end": maps[-len(pdf):][rows, start].astype(np.int32), "events": pdf["events"].to_numpy(),
+                "alerts": pdf[alert_cols].to_numpy()[rows, start].astype(np.int64),
+                "done": pdf[done_cols].to_numpy()[rows, start].astype(np.int64),
+                "last_order": pdf["last_order"].to_numpy()})
 
     return run
 
@@ -199,10 +222,8 @@ def _default_buckets(df: DataFrame, buckets: int | None) -> int:
 
 def _summary_from_blocks(blocks: DataFrame, m: Machine, compose_buckets: int) -> DataFrame:
     summaries = blocks.groupBy("bucket", "block").applyInPandas(_summarise(m), summary_schema(len(m.states)))
-    return summaries.withColumn("_cb", F.pmod(F.xxhash64("key"), F.lit(compose_buckets))) \
-        .groupBy("_cb").applyInPandas(
-            _compose(m), "key long, block long, start int, end int, events long, alerts long, done long, "
-                         "last_order long")
+    ordered = summaries.repartition(compose_buckets, "key").sortWithinPartitions("key", "block")
+    return ordered.mapInPandas(_compose(m), COMPOSED_SCHEMA)
 
 
 def run_summary(events: DataFrame, key: str, order: str, event: str, machine: Machine | None = None,

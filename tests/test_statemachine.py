@@ -73,3 +73,19 @@ def test_segmented_compose_matches_loop():
         for k in range(j + 1, i + 1):
             expect = funcs[k][expect]
         assert (got[i] == expect).all()
+
+
+def test_compose_carries_across_arrow_batches(spark):
+    rows = make_rows(3, 1200)
+    df = spark.createDataFrame(rows, "address int, msg_offset long, ordinal int")
+    expected_alerts, expected_totals = walk(rows)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = SM.alerts(df, "address", "msg_offset", "ordinal", block_size=11, buckets=2, compose_buckets=2)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(expected_alerts)
+        summary = SM.key_totals(SM.run_summary(df, "address", "msg_offset", "ordinal", block_size=11, buckets=2,
+                                               compose_buckets=1))
+        got_totals = {r["key"]: (r["state"], r["events"], r["alerts"], r["completions"]) for r in summary.collect()}
+        assert got_totals == expected_totals
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
