@@ -100,35 +100,42 @@ FROM walk w JOIN dev_valid v USING (msg_offset) GROUP BY w.address"""
 def merge_device_state(current: DataFrame | None, batch: DataFrame, machine: SM.Machine | None = None) -> DataFrame:
     """Upsert step of the device state table: continue each device's walk from its stored state.
 
-    The batch's walk is run once per start state (the summary holds all of
-    them); the stored state picks the row that applies.
+    The batch is summarised in blocks like any event table; each stored device
+    enters as a pseudo-block placed before the batch whose map sends every state
+    to the stored one, so composing per device continues from where it stopped.
     """
     m = machine or SM.Machine()
     ship_package(batch.sparkSession)
-    b = SM._blocks(batch, "address", "msg_offset", "ordinal", 1 << 62, 1)
     n_s = len(m.states)
-    summ = b.groupBy("bucket", "block").applyInPandas(SM._summarise(m), SM.summary_schema(n_s))
-    cols = ["address", "state", "valid_events", "alerts", "completions", "last_offset"]
+    buckets = SM._default_buckets(batch, None)
+    blocks = SM._blocks(batch, "address", "msg_offset", "ordinal", 1 << 20, buckets)
+    summ = blocks.groupBy("bucket", "block").applyInPandas(SM._summarise(m), SM.summary_schema(n_s))
     names = F.array(*[F.lit(s) for s in m.states])
+    if current is not None:
+        stored = F.coalesce(F.array_position(names, F.col("state")).cast("int") - 1, F.lit(0))
+        pseudo = current.select(
+            F.col("address").cast("long").alias("key"), F.lit(-1).cast("long").alias("block"),
+            F.lit(0).cast("long").alias("events"), F.lit(None).cast("long").alias("last_order"),
+            *[stored.alias(f"end{s}") for s in range(n_s)],
+            *[F.lit(0).cast("long").alias(f"alerts{s}") for s in range(n_s)],
+            *[F.lit(0).cast("long").alias(f"done{s}") for s in range(n_s)])
+        summ = summ.unionByName(pseudo)
+    composed = summ.repartition(buckets, "key").sortWithinPartitions("key", "block") \
+        .mapInPandas(SM._compose(m), SM.COMPOSED_SCHEMA)
+    totals = SM.key_totals(composed, m)
     if current is None:
-        cur = summ.select("key").where(F.lit(False)).select(
-            F.col("key").alias("address"), F.lit("Initial").alias("state"), F.lit(0).cast("long").alias("valid_events"),
-            F.lit(0).cast("long").alias("alerts"), F.lit(0).cast("long").alias("completions"),
-            F.lit(None).cast("long").alias("last_offset"))
-    else:
-        cur = current.select(F.col("address").cast("long").alias("address"), *cols[1:])
-    j = summ.join(cur, summ.key == cur.address, "full_outer")
-    s_idx = F.coalesce(F.array_position(names, F.col("state")).cast("int") - 1, F.lit(0))
-    pick = lambda prefix: F.element_at(F.array(*[F.col(f"{prefix}{s}") for s in range(n_s)]), s_idx + 1)
-    has_batch = F.col("key").isNotNull()
-    return j.select(
-        F.coalesce(F.col("key"), F.col("address")).cast("int").alias("address"),
-        F.when(has_batch, F.element_at(names, pick("end") + 1)).otherwise(F.col("state")).alias("state"),
-        (F.coalesce(F.col("valid_events"), F.lit(0)) + F.coalesce(F.col("events"), F.lit(0))).alias("valid_events"),
-        (F.coalesce(F.col("alerts"), F.lit(0)) + F.when(has_batch, pick("alerts")).otherwise(0)).alias("alerts"),
-        (F.coalesce(F.col("completions"), F.lit(0)) + F.when(has_batch, pick("done")).otherwise(0))
-        .alias("completions"),
-        F.greatest(F.col("last_offset"), F.col("last_order")).alias("last_offset"))
+        return totals.select(F.col("key").cast("int").alias("address"), "state",
+                             F.col("events").alias("valid_events"), "alerts", "completions",
+                             F.col("last_order").alias("last_offset"))
+    prev = current.select(F.col("address").cast("long").alias("key"), F.col("valid_events").alias("_ev"),
+                          F.col("alerts").alias("_al"), F.col("completions").alias("_co"),
+                          F.col("last_offset").alias("_lo"))
+    j = totals.join(prev, "key", "left")
+    return j.select(F.col("key").cast("int").alias("address"), "state",
+                    (F.col("events") + F.coalesce("_ev", F.lit(0))).alias("valid_events"),
+                    (F.col("alerts") + F.coalesce("_al", F.lit(0))).alias("alerts"),
+                    (F.col("completions") + F.coalesce("_co", F.lit(0))).alias("completions"),
+                    F.greatest(F.col("last_order"), F.col("_lo")).alias("last_offset"))
 
 
 def device_state_upsert(spark: SparkSession, root: str) -> DataFrame:
