@@ -88,3 +88,24 @@ def keyed_row_index(
 ) -> DataFrame:
     """Add the 1-based position of each row within its key, in ``order``."""
     return keyed_prefix(df, keys, order, chunk, {name: F.lit(1).cast("bigint")}, how="sum")
+
+
+def range_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None = None,
+                 name: str = "range_chunk") -> DataFrame:
+    """Add a chunk id that follows the data's own distribution.
+
+    Rows are range-partitioned on (keys, order) - Spark samples the sort keys,
+    so a key holding a third of all rows is spread over many partitions - and
+    the partition id becomes the chunk.  Within a key the id never decreases
+    along ``order``, as the scans above require.  The result is written once
+    below the session's checkpoint folder, so the ids stay fixed however often
+    the scan reads them and a lost executor does not re-draw the ranges.
+    """
+    from rivulet.session import work_dir
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunked = df.repartitionByRange(n, *keys, *order).withColumn(name, F.spark_partition_id().cast("long"))
+    path = work_dir(spark, "range-chunks")
+    chunked.write.mode("overwrite").parquet(path)
+    return spark.read.schema(chunked.schema).parquet(path)

@@ -80,20 +80,22 @@ def trailing_sum(positions: DataFrame, keys: Sequence[str], rows: int, out_col:
 
 
 def sessions(df: DataFrame, keys: Sequence[str], ts_col: str, gap_ms: int, value_col: str,
-             chunk_ms: int = 60_000) -> DataFrame:
+             chunk_ms: int = 60_000, chunk_col: str | None = None) -> DataFrame:
     """Sessions per key: rows at most ``gap_ms`` apart (in time order) share a session.
 
     Returns keys, ``session_start_ms``, ``last_ts_ms``, ``n_sum`` and ``ticks``.
 
-    Plan: sessions are first found inside (key, time chunk) partitions, giving
-    fragments.  Only the first and last fragment of a chunk can continue into a
+    Plan: sessions are first found inside (key, chunk) partitions, giving
+    fragments; the chunk is ``chunk_col`` when given (any id that never
+    decreases with time within a key, such as a range-partition id) or a
+    ``chunk_ms`` slice of time.  Only the first and last fragment of a chunk can continue into a
     neighbouring chunk, so just those (two per chunk) are stitched per key in
     time order; all other fragments are complete sessions already.
     """
     keys = list(keys)
     ts = F.col(ts_col)
-    staged = df.select(*keys, ts.alias("_ts"), F.col(value_col).cast("bigint").alias("_v"),
-                       (ts / chunk_ms).cast("bigint").alias("_c"))
+    chunk = F.col(chunk_col) if chunk_col else (ts / chunk_ms).cast("bigint")
+    staged = df.select(*keys, ts.alias("_ts"), F.col(value_col).cast("bigint").alias("_v"), chunk.alias("_c"))
     w = Window.partitionBy(*keys, "_c").orderBy("_ts")
     flagged = staged.withColumn("_new", F.when(F.col("_ts") - F.lag("_ts").over(w) <= gap_ms, 0).otherwise(1))
     flagged = flagged.withColumn("_fid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import relational as R
 from rivulet.operators import windows as Wn
+from rivulet.operators.scan import range_chunks
 from rivulet.sources.tables import read_table
 
 ORDER = ["ts_ms", "tick_id"]
-CHUNK_MS = 1_000     # a key's rows are ordered in chunks of one second of event time
 SESSION_GAP_MS = 3
 
 
@@ -18,9 +18,14 @@ def _ticks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "keyed_ticks")
 
 
+def _chunked_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks with a data-adaptive chunk id along (key, ts_ms, tick_id)."""
+    return range_chunks(_ticks(spark, root), ["key"], ORDER)
+
+
 def _positions(spark: SparkSession, root: str) -> DataFrame:
-    t = _ticks(spark, root)
-    return Wn.row_positions(t, ["key"], ORDER, [(F.col("ts_ms") / CHUNK_MS).cast("bigint")], value_col="n")
+    t = _chunked_ticks(spark, root)
+    return Wn.row_positions(t, ["key"], ORDER, [F.col("range_chunk")], value_col="n")
 
 
 def increment_map(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +108,7 @@ FROM keyed_ticks"""
 
 def session_window_sums(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per key, event-time sessions of ticks at most 3 ms apart, with their sums."""
-    s = Wn.sessions(_ticks(spark, root), ["key"], "ts_ms", gap_ms, "n")
+    s = Wn.sessions(_chunked_ticks(spark, root), ["key"], "ts_ms", gap_ms, "n", chunk_col="range_chunk")
     return s.select("key", "session_start_ms", (F.col("last_ts_ms") + gap_ms).alias("session_end_ms"), "n_sum",
                     "ticks")
 
@@ -120,7 +125,7 @@ SESSION_WINDOW_SUMS_SQL = _SESSIONS_SQL + "SELECT * FROM sess"
 
 def session_stats_by_key(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per key, the number of sessions, their mean size in ticks and the longest session."""
-    s = Wn.sessions(_ticks(spark, root), ["key"], "ts_ms", gap_ms, "n")
+    s = Wn.sessions(_chunked_ticks(spark, root), ["key"], "ts_ms", gap_ms, "n", chunk_col="range_chunk")
     return s.groupBy("key").agg(
         F.count(F.lit(1)).alias("sessions"),
         (F.sum("ticks") / F.count(F.lit(1))).alias("mean_ticks"),

@@ -90,3 +90,18 @@ def test_iterate_applies_step_with_checkpoints(spark):
     df = spark.createDataFrame([(1, 0), (2, 5)], "id int, v long")
     out = iterate(df, lambda d: d.select("id", (F.col("v") + F.col("id")).alias("v")), 12, checkpoint_every=5)
     assert sorted(tuple(r) for r in out.collect()) == [(1, 12), (2, 29)]
+
+
+def test_range_chunks_split_a_hot_key_and_keep_scans_exact(spark):
+    from rivulet.operators.scan import keyed_row_index, range_chunks
+    # made-up ticks: one key holds most rows, all in the same millisecond range
+    rows = [("hot", 1000 + (i % 7), i) for i in range(900)] + [(f"k{i % 5}", 1000 + i, 10_000 + i) for i in range(100)]
+    df = spark.createDataFrame(rows, "key string, ts long, id long")
+    chunked = range_chunks(df, ["key"], ["ts", "id"], partitions=8)
+    assert chunked.where("key = 'hot'").select("range_chunk").distinct().count() > 1
+    got = keyed_row_index(chunked, ["key"], ["ts", "id"], [F.col("range_chunk")]).collect()
+    expect = {}
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        expect.update({r[2]: i + 1 for i, r in enumerate(ordered)})
+    assert {r["id"]: r["row_idx"] for r in got} == expect
