@@ -332,3 +332,21 @@ def stream_order_rate_window_join(spark: SparkSession, root: str, batches: int =
     from rivulet.streaming.window_join import run_window_join
     return run_window_join(spark, read_table(spark, root, "order_msgs"), read_table(spark, root, "rate_msgs"),
                            batches=batches)
+
+
+def stream_order_filter_union(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """The order union query run as streaming SQL: the decoded order stream is registered as a
+    named view, queried with UNION ALL and emitted as an append stream into a folder."""
+    from rivulet.streaming.replay import read_staged, run_available, stage_slices
+
+    raw = read_table(spark, root, "order_msgs")
+    stage, out, ckpt = work_dir(spark, "orders-sql-in"), work_dir(spark, "orders-sql-out"), work_dir(spark, "orders-sql-ckpt")
+    stage_slices(raw, stage, "msg_offset", batches)
+    # a redelivered copy repeats its broker time, so copies are dropped under a watermark on it
+    stream = read_staged(spark, stage, raw.schema).withWatermark("broker_ts", "1 hour") \
+        .dropDuplicates(["msg_offset", "broker_ts"])
+    decode_orders(stream, dedupe=False).rows.createOrReplaceTempView("order_stream")
+    result = spark.sql(ORDER_FILTER_UNION_STATEMENT.format(view="order_stream"))
+    run_available(result.writeStream.outputMode("append").format("parquet").option("path", out)
+                  .option("checkpointLocation", ckpt))
+    return spark.read.schema(result.schema).parquet(out)

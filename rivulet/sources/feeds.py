@@ -49,7 +49,7 @@ def _finish(df: DataFrame, valid: Column, columns: list, reject_cols: list, on_e
     return Decoded(rows, rejects)
 
 
-def decode_orders(msgs: DataFrame, on_error: str = "quarantine") -> Decoded:
+def decode_orders(msgs: DataFrame, on_error: str = "quarantine", dedupe: bool = True) -> Decoded:
     """Order messages ``ts_ms,category,subcategory,currency,price`` to typed rows.
 
     A message is valid when it has at least five comma-separated fields (extra
@@ -80,7 +80,7 @@ def decode_orders(msgs: DataFrame, on_error: str = "quarantine") -> Decoded:
     ]
     rejects = ["msg_offset", "topic_partition", "value",
                F.when(F.col("value").isNull(), "null value").otherwise("malformed order").alias("reason")]
-    return _finish(parsed, valid, columns, rejects, on_error, "order", ["msg_offset"])
+    return _finish(parsed, valid, columns, rejects, on_error, "order", ["msg_offset"], dedupe)
 
 
 def decode_rates(msgs: DataFrame, on_error: str = "quarantine") -> Decoded:

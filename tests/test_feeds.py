@@ -21,6 +21,7 @@ CASES = [
     (feeds.category_window_revenue, feeds.CATEGORY_WINDOW_REVENUE_SQL),
     (feeds.late_order_rows, feeds.LATE_ORDER_ROWS_SQL),
     (feeds.stream_order_rate_window_join, feeds.ORDER_RATE_WINDOW_JOIN_SQL),
+    (feeds.stream_order_filter_union, feeds.ORDER_FILTER_UNION_SQL),
 ]
 
 

@@ -105,3 +105,26 @@ def test_range_chunks_split_a_hot_key_and_keep_scans_exact(spark):
         ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
         expect.update({r[2]: i + 1 for i, r in enumerate(ordered)})
     assert {r["id"]: r["row_idx"] for r in got} == expect
+
+
+def test_weighted_avg_partials_merge_and_retract(spark):
+    from rivulet.operators.relational import empty_weighted_avg_state, merge_weighted_avg, weighted_avg_partial
+    rows = [("a", 10, 2, 1), ("a", -3, 5, 1), ("b", 4, 1, 1), ("a", 10, 2, -1), ("b", 7, 0, 1)]
+    df = spark.createDataFrame(rows, "acc string, v long, w int, sign int")
+
+    def part(d):
+        return weighted_avg_partial(d, ["acc"], F.col("v"), F.col("w"), F.col("sign"))
+
+    whole = {r["acc"]: (r["weight_sum"], r["value_sum"]) for r in part(df).collect()}
+    merged = merge_weighted_avg([part(df.where("v > 0")), part(df.where("v <= 0")), empty_weighted_avg_state(df, ["acc"])],
+                                ["acc"])
+    assert {r["acc"]: (r["weight_sum"], r["value_sum"]) for r in merged.collect()} == whole == {"a": (5, -15), "b": (1, 4)}
+
+
+def test_split_table_function_in_sql(spark):
+    from rivulet.functions.registry import register_split_table
+    name = register_split_table(spark)
+    # made-up lines: an emoji, doubled spaces and a line of spaces only
+    spark.createDataFrame([(1, "a  😀"), (2, "   "), (3, "")], "id int, value string").createOrReplaceTempView("few_lines")
+    got = spark.sql(f"SELECT l.id, s.* FROM few_lines l, LATERAL {name}(l.value) s").collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, "a", 1), (1, 2, "", 0), (1, 3, "😀", 2), (3, 1, "", 0)]
