@@ -1,9 +1,11 @@
 """Replay a finite table as a stream of files, in order.
 
-A table is cut into ``slices`` consecutive ranges of an ordering column and
-each range is appended to a staging folder as its own write, so the file
-source sees the files in order; with ``maxFilesPerTrigger=1`` every slice
-becomes one micro-batch.
+A table is cut into ``slices`` consecutive ranges of an ordering column
+(bounds from approximate quantiles, so no full sort) and each range is
+appended to a staging folder as its own single-file write, so the file source
+sees the files in order; with ``maxFilesPerTrigger=1`` every slice becomes one
+micro-batch.  This is a replay harness for finite tables: a production stream
+reads its topic or landing folder directly.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ def stage_slices(df: DataFrame, folder: str, order_col: str, slices: int, first:
                  last: int | None = None) -> None:
     """Append slices ``first..last-1`` of ``df`` (cut on ``order_col`` quantiles) to ``folder``."""
     last = slices if last is None else last
-    bounds = df.approxQuantile(order_col, [i / slices for i in range(1, slices)], 0.0) if slices > 1 else []
+    bounds = df.approxQuantile(order_col, [i / slices for i in range(1, slices)], 0.001) if slices > 1 else []
     for i in range(first, last):
         part = df
         if i > 0:
