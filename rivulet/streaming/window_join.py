@@ -74,9 +74,11 @@ def join_batch(spark: SparkSession, base: str, raw: DataFrame, batch_id: int) ->
     o_open = o_open if o_open is not None else spark.createDataFrame([], ORDER_STATE)
     r_open = r_open if r_open is not None else spark.createDataFrame([], RATE_STATE)
 
-    batch_max = orders.agg(F.max("ts_ms").alias("o")).first()["o"], rates.agg(F.max("ts_ms").alias("r")).first()["r"]
-    new_o_max = max([v for v in (o_max, batch_max[0]) if v is not None], default=None)
-    new_r_max = max([v for v in (r_max, batch_max[1]) if v is not None], default=None)
+    maxima = orders.select(F.lit("order").alias("f"), "ts_ms").unionByName(
+        rates.select(F.lit("rate").alias("f"), "ts_ms")).groupBy("f").agg(F.max("ts_ms").alias("m")).collect()
+    batch_max = {r["f"]: r["m"] for r in maxima}
+    new_o_max = max([v for v in (o_max, batch_max.get("order")) if v is not None], default=None)
+    new_r_max = max([v for v in (r_max, batch_max.get("rate")) if v is not None], default=None)
 
     pairs = _pairs(o_new, r_open).unionByName(_pairs(o_new, r_new)).unionByName(_pairs(o_open, r_new))
 
