@@ -57,11 +57,6 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def with_utc(spark: SparkSession) -> None:
-    """Pin the session time zone so hour and day boundaries are UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 _SHIPPED: set[str] = set()
 
 
