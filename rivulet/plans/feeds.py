@@ -62,11 +62,24 @@ INGEST_RATE_FEED_SQL = "WITH " + RATES_CTE + """
 SELECT msg_offset, ts_ms, make_timestamptz(ts_ms * 1000) AS event_time, currency, rate FROM rates_valid"""
 
 
+OFFSET_BLOCK = 1 << 20  # messages per partition folder of a raw table
+
+
 def merge_new_messages(spark: SparkSession, table: str, batch: DataFrame, key: str = "msg_offset") -> None:
-    """Append the messages of ``batch`` whose key the table does not hold yet (idempotent)."""
-    fresh = batch.dropDuplicates([key])
-    existing = spark.read.schema(batch.schema).parquet(table).select(key)
-    fresh.join(existing, key, "left_anti").write.mode("append").parquet(table)
+    """Append the messages of ``batch`` whose key the table does not hold yet (idempotent).
+
+    The table is partitioned by blocks of ``OFFSET_BLOCK`` offsets, so a merge
+    reads only the blocks its batch touches (partition pruning) instead of every
+    key ever stored.
+    """
+    block = (F.col(key) / OFFSET_BLOCK).cast("bigint")
+    fresh = batch.dropDuplicates([key]).withColumn("offset_block", block)
+    bounds = fresh.agg(F.min("offset_block").alias("lo"), F.max("offset_block").alias("hi")).first()
+    if bounds["lo"] is None:
+        return
+    existing = spark.read.schema(fresh.schema).parquet(table) \
+        .where(F.col("offset_block").between(bounds["lo"], bounds["hi"])).select(key)
+    fresh.join(existing, key, "left_anti").write.mode("append").partitionBy("offset_block").parquet(table)
 
 
 def dedupe_order_feed(spark: SparkSession, root: str) -> DataFrame:
