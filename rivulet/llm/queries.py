@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rivulet.llm import sharding, url_filter
+from rivulet.llm import quality, sharding, toxicity, url_filter
+from rivulet.llm.linear import Features, Model, score_texts
 from rivulet.sources.tables import read_table
 
+#: Scores from which a document counts as toxic, and as good.
+TOXIC_FROM, GOOD_FROM = 0.7, 0.5
+
 #: Host and path rules for crawled pages; the longest fitting rule wins.
 PAGE_RULES = [
     ("com/", "allow"),
@@ -27,3 +32,34 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages").select("page_id", "url")
     judged = url_filter.filter_urls(pages, url_filter.rule_table(spark, PAGE_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def _learnt() -> Column:
+    """Labels to learn from: two thirds of the ids, told apart by a checksum of the id's text."""
+    return _remainder() != 1
+
+
+def _remainder() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+
+
+def _judged(docs: DataFrame, model: Model, features: Features, threshold: float) -> DataFrame:
+    scored = score_texts(docs.select("doc_id", "text"), model, features)
+    return scored.select(
+        "doc_id",
+        F.coalesce(_remainder() == 1, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score; a third of the labels is held out for checking."""
+    docs, labels = (read_table(spark, root, name) for name in ("documents", "labels"))
+    return _judged(docs, toxicity.fit_toxicity(docs, labels, _learnt()), toxicity.word_features, TOXIC_FROM)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score; a third of the labels is held out for checking."""
+    docs, labels = (read_table(spark, root, name) for name in ("documents", "labels"))
+    return _judged(docs, quality.fit_quality(docs, labels, _learnt()), quality.ngram_features, GOOD_FROM)
