@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import quality, sharding, toxicity, url_filter
+from rivulet.llm import quality, sharding, token_counts, token_records, toxicity, url_filter
 from rivulet.llm.linear import Features, Model, score_texts
+from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
 
 #: Scores from which a document counts as toxic, and as good.
@@ -63,3 +66,25 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score; a third of the labels is held out for checking."""
     docs, labels = (read_table(spark, root, name) for name in ("documents", "labels"))
     return _judged(docs, quality.fit_quality(docs, labels, _learnt()), quality.ngram_features, GOOD_FROM)
+
+
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 2048."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, _tokenizer("word_bpe_49k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def document_token_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids as binary records and list them as read back."""
+    folder = work_dir(spark, "token-records")
+    folder = folder if "://" in folder else f"file://{folder.removeprefix('file:')}"
+    docs = read_table(spark, root, "documents")
+    token_records.write_token_records(docs, folder, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    records = token_records.read_token_records(token_records.read_index(spark, folder), folder)
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
