@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import quality, sharding, token_counts, token_records, toxicity, url_filter
+from rivulet.llm import quality, sharding, simhash, token_counts, token_records, toxicity, url_filter
 from rivulet.llm.linear import Features, Model, score_texts
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
@@ -88,3 +88,9 @@ def document_token_records(spark: SparkSession, root: str) -> DataFrame:
     token_records.write_token_records(docs, folder, _tokenizer("byte_bpe_50k.json"), end_id=2)
     records = token_records.read_token_records(token_records.read_index(spark, folder), folder)
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash and the smallest doc_id among its near duplicates."""
+    groups = simhash.near_duplicate_groups(read_table(spark, root, "documents"), words=3, radius=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
