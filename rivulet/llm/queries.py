@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import quality, sharding, simhash, token_counts, token_records, toxicity, url_filter
+from rivulet.llm import decontamination, order_minhash, quality, sharding, simhash, token_counts, token_records, toxicity, url_filter
 from rivulet.llm.linear import Features, Model, score_texts
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
@@ -94,3 +94,13 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash and the smallest doc_id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, root, "documents"), words=3, radius=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the share of its words found."""
+    return decontamination.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's Order MinHash, with its likeness to an edited copy and to the next document."""
+    return order_minhash.fingerprint_edits(read_table(spark, root, "documents"))
