@@ -11,10 +11,12 @@ passage that millions of documents share needs no special care.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm._words import hashed_words, mix
@@ -115,6 +117,19 @@ def matches(index: SeedIndex, texts: pa.Array, seed: int, coverage: float) -> It
             yield text, item, share
 
 
+def _indexes(benchmark: DataFrame, seed: int, coverage: float) -> Iterator[Broadcast]:
+    """The seed index of each block of the benchmark, sent to the executors."""
+    spark = benchmark.sparkSession
+    ship_package(spark)
+    items = benchmark.select("item_id", F.lower("text").alias("text")).filter("text is not null")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // BLOCK_BYTES) or 1
+    for block in range(blocks):
+        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        texts = part["text"].combine_chunks() if len(part) else pa.array([], pa.string())
+        yield spark.sparkContext.broadcast(index_items(part["item_id"].to_pylist(), texts, seed, coverage))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, seed: int = 5, coverage: float = 0.8) -> DataFrame:
     """Pairs (doc_id, item_id, coverage) in which at least ``coverage`` of the item's words stand in the document.
 
@@ -122,17 +137,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, seed: int = 5, coverage:
     words and null texts match nothing.  Each row of ``docs`` counts by itself, so
     a repeated row gives repeated pairs.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    items = benchmark.select("item_id", F.lower("text").alias("text")).filter("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, found = -(-size // BLOCK_BYTES) or 1, None
-    for block in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        texts = part["text"].combine_chunks() if len(part) else pa.array([], pa.string())
-        index = spark.sparkContext.broadcast(index_items(part["item_id"].to_pylist(), texts, seed, coverage))
+    lowered = docs.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text"))
 
-        def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+    def pairs(index: Broadcast) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 at = 0
                 for texts in byte_slices(batch["text"]):
@@ -145,7 +153,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, seed: int = 5, coverage:
                     at += len(texts)
                     yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "coverage"])
 
-        lowered = docs.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text"))
-        pairs = lowered.mapInArrow(search, "doc_id bigint, item_id bigint, coverage double")
-        found = pairs if found is None else found.unionAll(pairs)
-    return found
+        return lowered.mapInArrow(search, "doc_id bigint, item_id bigint, coverage double")
+
+    return reduce(DataFrame.unionAll, map(pairs, _indexes(benchmark, seed, coverage)))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, coverage: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item to ``coverage`` or more, with all their columns."""
+
+    def leaks(index: Broadcast) -> Column:
+        @F.arrow_udf("boolean")
+        def leaking(texts: pa.Array) -> pa.Array:
+            found, at = np.zeros(len(texts), bool), 0
+            for part in byte_slices(texts):
+                found[[at + r[0] for r in matches(index.value, part, seed, coverage)]] = True
+                at += len(part)
+            return pa.array(found)
+
+        return leaking(F.lower("text"))
+
+    for index in _indexes(benchmark, seed, coverage):
+        docs = docs.filter(~leaks(index))
+    return docs

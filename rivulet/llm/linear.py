@@ -116,6 +116,12 @@ def score_texts(docs: DataFrame, model: Model, features: Features, text: str = "
     return docs.withColumn(score, scored(F.col(text)))
 
 
+def keep_by_score(docs: DataFrame, model: Model, features: Features, least: float = 0.0, below: float = 2.0) -> DataFrame:
+    """The rows whose text scores at least ``least`` and less than ``below``, with their own columns only."""
+    scored = score_texts(docs, model, features, score="__score")
+    return scored.filter((F.col("__score") >= least) & (F.col("__score") < below)).drop("__score")
+
+
 def lists(indices: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Feature numbers as one list per text."""
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(indices))

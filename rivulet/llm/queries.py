@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, order_minhash, quality, sharding, simhash, token_counts, token_records, toxicity, url_filter
+from rivulet.llm import decontamination, merge_dropout, order_minhash, quality, sharding, simhash, token_counts, token_records, toxicity, url_filter
 from rivulet.llm.linear import Features, Model, score_texts
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
@@ -37,7 +37,7 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def _learnt() -> Column:
+def learnt() -> Column:
     """Labels to learn from: two thirds of the ids, told apart by a checksum of the id's text."""
     return _remainder() != 1
 
@@ -59,16 +59,16 @@ def _judged(docs: DataFrame, model: Model, features: Features, threshold: float)
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity score; a third of the labels is held out for checking."""
     docs, labels = (read_table(spark, root, name) for name in ("documents", "labels"))
-    return _judged(docs, toxicity.fit_toxicity(docs, labels, _learnt()), toxicity.word_features, TOXIC_FROM)
+    return _judged(docs, toxicity.fit_toxicity(docs, labels, learnt()), toxicity.word_features, TOXIC_FROM)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score; a third of the labels is held out for checking."""
     docs, labels = (read_table(spark, root, name) for name in ("documents", "labels"))
-    return _judged(docs, quality.fit_quality(docs, labels, _learnt()), quality.ngram_features, GOOD_FROM)
+    return _judged(docs, quality.fit_quality(docs, labels, learnt()), quality.ngram_features, GOOD_FROM)
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -76,7 +76,7 @@ def _tokenizer(name: str) -> str:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a context of 2048."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    counted = token_counts.count_tokens(docs, _tokenizer("word_bpe_49k.json"))
+    counted = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
@@ -85,7 +85,7 @@ def document_token_records(spark: SparkSession, root: str) -> DataFrame:
     folder = work_dir(spark, "token-records")
     folder = folder if "://" in folder else f"file://{folder.removeprefix('file:')}"
     docs = read_table(spark, root, "documents")
-    token_records.write_token_records(docs, folder, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    token_records.write_token_records(docs, folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     records = token_records.read_token_records(token_records.read_index(spark, folder), folder)
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -104,3 +104,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Every document's Order MinHash, with its likeness to an edited copy and to the next document."""
     return order_minhash.fingerprint_edits(read_table(spark, root, "documents"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's piece ids under merge-dropout, and whether they decode to the same text."""
+    docs, model = read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model")
+    encoded = merge_dropout.encode_pieces(docs, model, seed=1)
+    restored = merge_dropout.decode_pieces(F.col("ids"), docs, model) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), restored.alias("restored"), "ids")

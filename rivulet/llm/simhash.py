@@ -205,3 +205,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 2) -> D
     moved = linked.join(smallest, "component").select("simhash", "smallest")
     named = classes.join(moved, "simhash", "left").select("simhash", F.coalesce("smallest", "first").alias("component_id"))
     return marked.join(named, "simhash").select("doc_id", "simhash", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest doc_id, with all its columns.
+
+    Rows that repeat a doc_id are one document, and one of them stays.  Rows without
+    a doc_id can't be told apart by it and all stay.
+    """
+    groups = near_duplicate_groups(docs, words, radius).checkpoint()
+    ids = groups.filter("doc_id is not null").groupBy("doc_id")
+    judged = ids.agg(F.min(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
+    judged = judged.filter("not stays or rows > 1").checkpoint()
+    once = docs.join(judged.select("doc_id"), "doc_id", "left_anti")
+    again = docs.join(judged.filter("stays").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(again).select(docs.columns)
