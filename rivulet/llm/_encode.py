@@ -93,3 +93,9 @@ class Encoder:
             return None
         first, *rest = _RUNS.findall(piece) if _PLAIN.fullmatch(piece) else [piece]
         return [lead + first, *rest]
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(name: str) -> Encoder:
+    """One encoder per Python worker: later tasks of the worker find its cache filled."""
+    return Encoder(name)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm._encode import Encoder, ship_tokenizer
+from rivulet.llm._encode import shared_encoder, ship_tokenizer
 from rivulet.session import ship_package
 
 #: Characters that decide where a pre-token ends, special tokens included, stay this far from a chunk's end.
@@ -70,7 +70,7 @@ def count_tokens(
 
     @F.arrow_udf("bigint")
     def tokens(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(name)
+        encoder = shared_encoder(name)
         for texts in parts:
             counts = np.zeros(len(texts), np.int64)
             short = []

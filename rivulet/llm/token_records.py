@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm._encode import Encoder, ship_tokenizer
+from rivulet.llm._encode import shared_encoder, ship_tokenizer
 from rivulet.session import ship_package
 
 INDEX = "doc_id bigint, part int, file string, offset bigint, length bigint, start bigint, n_tokens bigint"
@@ -75,7 +75,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         offset = start = 0
         for batch in batches:
             if out is None:
-                out, encoder = store.open_output_stream(f"{path}/{file}"), Encoder(name)
+                out, encoder = store.open_output_stream(f"{path}/{file}"), shared_encoder(name)
             for k in range(0, len(batch), 1000):
                 part, rows = batch.slice(k, 1000), []
                 for ids in encoder.batch([text or "" for text in part["text"].to_pylist()]):
