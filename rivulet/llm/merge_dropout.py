@@ -140,6 +140,12 @@ class DropoutEncoder:
         return b"".join(out)
 
 
+@lru_cache(maxsize=2)
+def _shared_encoder(name: str, seed: int, dropout: float, groups: int) -> DropoutEncoder:
+    """One encoder per Python worker: later tasks of the worker find its cache filled."""
+    return DropoutEncoder(_vocabulary(name), seed, dropout, groups)
+
+
 def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
     """Texts of several id sequences laid end to end."""
     lengths = vocabulary.lengths[ids]
@@ -163,7 +169,7 @@ def encode_pieces(
 
     @F.arrow_udf("array<int>")
     def encoded(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = DropoutEncoder(_vocabulary(name), seed, dropout, groups)
+        encoder = _shared_encoder(name, seed, dropout, groups)
         for texts, chosen in parts:
             found = [encoder.encode(t.as_py() or "", g) for t, g in zip(texts, chosen.to_pylist())]
             bounds = np.cumsum([0, *(len(x) // 4 for x in found)])
