@@ -99,3 +99,17 @@ def stream_top_speed_windows(spark: SparkSession, root: str, batches: int = 2) -
     return back.select(F.get(parts, 0).cast("int").alias("car_id"), F.get(parts, 1).cast("int").alias("speed"),
                        F.get(parts, 2).cast("double").alias("distance"), F.get(parts, 3).cast("bigint").alias("ts_ms"),
                        F.get(parts, 4).cast("bigint").alias("fire_ts_ms"))
+
+
+def car_speed_tumbling(spark: SparkSession, root: str, size_ms: int = 10_000) -> DataFrame:
+    """Readings, mean speed and top speed per car and tumbling event-time window."""
+    start = (F.col("ts_ms") - F.pmod("ts_ms", F.lit(size_ms))).alias("window_start_ms")
+    return readings(spark, root).groupBy("car_id", start).agg(
+        F.count(F.lit(1)).alias("readings"), (F.sum("speed") / F.count(F.lit(1))).alias("mean_speed"),
+        F.max("speed").alias("top_speed"))
+
+
+CAR_SPEED_TUMBLING_SQL = _READINGS_SQL + """
+SELECT car_id, ts_ms - ((ts_ms % 10000) + 10000) % 10000 AS window_start_ms, count(*) AS readings,
+       sum(speed) / count(*) AS mean_speed, max(speed) AS top_speed
+FROM readings GROUP BY ALL"""

@@ -153,13 +153,12 @@ FROM walk GROUP BY address"""
 
 
 def render_alert_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts rendered as text lines and written into one overwritten text output."""
+    """Alerts rendered as text lines and written to a text folder."""
     a = SM.alerts(_ordinal_events(spark, root), "address", "msg_offset", "ordinal")
     lines = a.select(F.col("ord").alias("msg_offset"), F.format_string(
         "Alert address: %d, state: %s, transition: %s", F.col("key").cast("int"), "state", "event").alias("line"))
     out = work_dir(spark, "alert-lines")
-    write_text(lines.select(F.concat_ws("\t", F.col("msg_offset").cast("string"), "line").alias("value")), out,
-               single_file=True)
+    write_text(lines.select(F.concat_ws("\t", F.col("msg_offset").cast("string"), "line").alias("value")), out)
     back = spark.read.text(out)
     parts = F.split("value", "\t", 2)
     return back.select(F.get(parts, 0).cast("bigint").alias("msg_offset"), F.get(parts, 1).alias("line"))
@@ -176,3 +175,13 @@ def approx_distinct_devices_hourly(spark: SparkSession, root: str) -> DataFrame:
     ev = events(spark, root)
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("broker_ts") / 3600) * 3600)
     return ev.groupBy(hour.alias("hour_start")).agg(F.approx_count_distinct("address", 0.01).alias("distinct_devices"))
+
+
+def device_event_mix_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Valid events per UTC hour and event type, with the share that the state machine alerted on."""
+    alerted = SM.alerts(_ordinal_events(spark, root), "address", "msg_offset", "ordinal") \
+        .select(F.col("ord").alias("msg_offset"), F.lit(1).alias("alerted"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("broker_ts") / 3600) * 3600).alias("hour_start")
+    return events(spark, root).join(alerted, "msg_offset", "left").groupBy(hour, "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.count("alerted").alias("alerts"),
+        (F.count("alerted") / F.count(F.lit(1))).alias("alert_share"))

@@ -12,7 +12,7 @@ from rivulet.plans._sql import ORDERS_CTE, RATES_CTE
 from rivulet.session import work_dir
 from rivulet.sources.feeds import decode_orders, decode_rates
 from rivulet.sources.files import create_csv_table
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, table_exists
 
 ORDER_COLS = ["msg_offset", "ts_ms", "category", "subcategory", "currency", "price"]
 WINDOW_MS = 10_000
@@ -77,9 +77,11 @@ def merge_new_messages(spark: SparkSession, table: str, batch: DataFrame, key: s
     bounds = fresh.agg(F.min("offset_block").alias("lo"), F.max("offset_block").alias("hi")).first()
     if bounds["lo"] is None:
         return
-    existing = spark.read.schema(fresh.schema).parquet(table) \
-        .where(F.col("offset_block").between(bounds["lo"], bounds["hi"])).select(key)
-    fresh.join(existing, key, "left_anti").write.mode("append").partitionBy("offset_block").parquet(table)
+    if table_exists(spark, table):
+        existing = spark.read.schema(fresh.schema).parquet(table) \
+            .where(F.col("offset_block").between(bounds["lo"], bounds["hi"])).select(key)
+        fresh = fresh.join(existing, key, "left_anti")
+    fresh.write.mode("append").partitionBy("offset_block").parquet(table)
 
 
 def dedupe_order_feed(spark: SparkSession, root: str) -> DataFrame:

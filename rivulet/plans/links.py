@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.operators import iterative as I
+from rivulet.operators.components import connected_components
 from rivulet.sources.tables import read_table
 
 
@@ -26,3 +28,15 @@ def pagerank(spark: SparkSession, root: str, rounds: int = 30) -> DataFrame:
     """PageRank with damping 0.85 over 30 rounds, dangling rank spread evenly."""
     ranks = I.pagerank(read_table(spark, root, "page_links"), rounds)
     return ranks.withColumnRenamed("page", "page_id")
+
+
+def link_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's component of the link graph, links taken in both directions, and the component's size."""
+    links = read_table(spark, root, "page_links")
+    pages = read_table(spark, root, "link_pages").select("page_id") \
+        .union(links.select("src")).union(links.select("dst")).distinct()
+    found = connected_components(links).withColumnRenamed("node", "page_id")
+    labelled = pages.join(found, "page_id", "left") \
+        .select("page_id", F.coalesce("component", "page_id").alias("component_id"))
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_pages"))
+    return labelled.join(sizes, "component_id").select("page_id", "component_id", "component_pages")

@@ -56,6 +56,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ]
     ),
     "page_links": T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())]),
+    "link_pages": T.StructType([T.StructField("page_id", T.LongType())]),
     "score_changes": T.StructType(
         [
             T.StructField("change_id", T.LongType()),
@@ -81,6 +82,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whatever store it names; a table nobody has written yet doesn't."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` below ``root`` with its declared schema."""
     reader = spark.read

@@ -17,12 +17,12 @@ def test_delta_trigger_fixture(spark):
 
 
 def test_session_fixture(spark):
-    rows = [("a", 1), ("b", 1), ("b", 3), ("b", 5), ("c", 6), ("a", 10), ("c", 11)]
+    rows = [("kiwi", 100), ("kiwi", 103), ("kiwi", 107), ("fig", 50), (" fig", 51), ("kiwi", 98)]
     df = spark.createDataFrame([(k, t, 1) for k, t in rows], "key string, ts long, n int")
     got = Wn.sessions(df, ["key"], "ts", 3, "n").select(
         "key", "session_start_ms", (Wn.F.col("last_ts_ms") + 3).alias("end"), "n_sum").collect()
-    assert sorted(tuple(r) for r in got) == [("a", 1, 4, 1), ("a", 10, 13, 1), ("b", 1, 8, 3), ("c", 6, 9, 1),
-                                             ("c", 11, 14, 1)]
+    assert sorted(tuple(r) for r in got) == [(" fig", 51, 54, 1), ("fig", 50, 53, 1), ("kiwi", 98, 106, 3),
+                                             ("kiwi", 107, 110, 1)]
 
 
 def test_window_join_fixture(spark, tmp_path):
