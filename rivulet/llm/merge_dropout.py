@@ -21,15 +21,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rivulet.llm._encode import ship_tokenizer
+from rivulet.llm.linear import byte_slices
 from rivulet.session import ship_package
 
 SPACE = "▁"  # how pieces write a space
-CACHE_ENTRIES = 250_000
-#: Longer units are segmented anew each time.
-CACHED_CHARS = 64
+#: Units kept by a cache, and bytes of their ids, before it starts anew.
+CACHE_ENTRIES, CACHE_BYTES = 250_000, 32 << 20
+#: Longer units are segmented one by one.
+SHORT_CHARS = 64
 _UNITS = pattern(r" *[^ ]+| +$")
 _RUNS = pattern(r" *[^\W\d_²³¹¼½¾]+| *(?:[^\w ]|[\d_²³¹¼½¾])+| +")
 _MASK = (1 << 64) - 1
+_NEVER = np.iinfo(np.int32).max
+#: Units whose agendas advance together.
+TOGETHER = 4096
 
 
 class Vocabulary:
@@ -57,6 +62,77 @@ class Vocabulary:
         self.lengths = np.array([len(x) for x in raw], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.table = np.frombuffer(b"".join(raw), np.uint8)
+        self.symbols = np.full(0x110000, -1, np.int64)  # ids of single characters
+        for piece, (_, i) in self.rank.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = i
+        places = {score: k for k, score in enumerate(sorted({score for score, _ in self.rank.values()}))}
+        self.places = np.full(size, _NEVER, np.int32)
+        joins = []
+        for piece, (score, i) in self.rank.items():
+            self.places[i] = places[score]
+            for k in range(1, len(piece)):
+                left, right = self.rank.get(piece[:k]), self.rank.get(piece[k:])
+                if left and right:
+                    joins.append((left[1] * size + right[1], i))
+        self.pairs, self.joined = np.array(sorted(joins) or [(-1, 0)], np.int64).T.copy()
+
+    def segment_all(self, units: list[str], keys: list[int], limit: int) -> list[bytes]:
+        """What ``segment`` gives for each unit; the agendas of short units advance together, a merge at a time."""
+        out: list[bytes] = [b""] * len(units)
+        order = sorted(range(len(units)), key=lambda k: len(units[k]))
+        for at in range(0, len(order), TOGETHER):
+            some = order[at : at + TOGETHER]
+            width = max(1, min(SHORT_CHARS, len(units[some[-1]])))
+            points = np.frombuffer("".join(units[k][:width].ljust(width, "\0") for k in some).encode("utf-32-le", "surrogatepass"), "<u4")
+            sizes = np.array([len(units[k]) for k in some])
+            symbols = self.symbols[points.reshape(-1, width)]
+            known = (sizes <= width) & ((symbols >= 0) | (np.arange(width) >= sizes[:, None])).all(axis=1)
+            for k in np.flatnonzero(~known):  # long units, and characters written as bytes
+                out[some[k]] = self.segment(units[some[k]], keys[some[k]], limit)
+            rows = np.flatnonzero(known)
+            merged = self._advance(symbols[rows], sizes[rows], np.array([keys[some[k]] for k in rows], np.uint64), limit)
+            ends = np.cumsum((merged >= 0).sum(axis=1)) * 4
+            ids = merged[merged >= 0].astype("<i4").tobytes()
+            for k, a, b in zip(rows.tolist(), [0, *ends.tolist()], ends.tolist()):
+                out[some[k]] = ids[a:b]
+        return out
+
+    def _advance(self, symbols: np.ndarray, sizes: np.ndarray, keys: np.ndarray, limit: int) -> np.ndarray:
+        """Merge the symbols of each row, best candidate first; -1 stands where a symbol was merged away."""
+        count, width = symbols.shape
+        symbols = np.where(np.arange(width) < sizes[:, None], symbols, -1)
+        end = np.tile(np.arange(1, width + 1), (count, 1))
+        before = np.tile(np.arange(-1, width), (count, 1))
+        agenda, joined = np.full((count, width), _NEVER, np.int32), np.zeros((count, width), np.int64)
+
+        def propose(row: np.ndarray, left: np.ndarray, middle: np.ndarray) -> None:
+            pair = symbols[row, left] * len(self.places) + symbols[row, middle]
+            found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            real = self.pairs[found] == pair
+            if limit:
+                place = (left << 40 | middle << 20 | end[row, middle]).astype(np.uint64)
+                real &= ((keys[row] ^ place) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32) >= limit
+            joined[row, left] = self.joined[found]
+            agenda[row, left] = np.where(real, self.places[self.joined[found]], _NEVER)
+
+        row, left = np.nonzero(np.arange(1, width + 1) < sizes[:, None])
+        propose(row, left, left + 1)
+        row = np.arange(count)
+        while len(row):
+            left = agenda[row].argmin(axis=1)
+            live = agenda[row, left] != _NEVER
+            row, left = row[live], left[live]
+            middle = end[row, left]
+            stop = end[row, middle]
+            symbols[row, left], symbols[row, middle] = joined[row, left], -1
+            end[row, left], before[row, stop] = stop, left
+            agenda[row, left] = agenda[row, middle] = _NEVER
+            more = stop < sizes[row]
+            propose(row[more], left[more], stop[more])
+            more = left > 0
+            propose(row[more], before[row, left][more], left[more])
+        return symbols
 
     def segment(self, unit: str, key: int, limit: int) -> bytes:
         """Ids (32 bits each) of a unit that no piece crosses; skips a merge if its hash is below ``limit``."""
@@ -104,40 +180,28 @@ class DropoutEncoder:
     def __init__(self, vocabulary: Vocabulary, seed: int, dropout: float, groups: int):
         self.vocabulary, self.seed, self.limit = vocabulary, seed, int(dropout * (1 << 32))
         self.units, self.runs = ([{} for _ in range(groups)] for _ in range(2))
+        self.held = [0] * groups
 
-    def _segment(self, unit: str, group: int) -> bytes:
-        cache, out = self.runs[group], []
-        if len(cache) > CACHE_ENTRIES:
+    def _learn(self, units: set[str], group: int) -> None:
+        """Cache the ids of all units, which start with their spaces."""
+        cache, runs = self.units[group], self.runs[group]
+        if max(len(cache), len(runs)) > CACHE_ENTRIES or self.held[group] > CACHE_BYTES:
             cache.clear()
-        for run in _RUNS.findall(unit) if self.vocabulary.pure else [unit]:
-            ids = cache.get(run)
-            if ids is None:
-                key = xxh64_intdigest(run, (self.seed * 1_000_003 + group) & _MASK)
-                ids = self.vocabulary.segment(run, key, self.limit)
-                if len(run) <= CACHED_CHARS:
-                    cache[run] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def encode(self, text: str, group: int = 0) -> bytes:
-        """Ids as little-endian 32-bit integers; the text is led by a space, as the model expects."""
-        if not text:
-            return b""
-        cache = self.units[group]
-        if len(cache) > CACHE_ENTRIES:
-            cache.clear()
-        plain = "  " not in text and text[0] != " " and text[-1] != " "
-        units = text.split(" ") if plain else _UNITS.findall(f" {text}")
-        lead = " " if plain else ""
-        out = []
-        for unit in units:
-            ids = cache.get(unit) if plain else None
-            if ids is None:
-                ids = self._segment(lead + unit, group)
-                if plain and len(unit) <= CACHED_CHARS:
-                    cache[unit] = ids
-            out.append(ids)
-        return b"".join(out)
+            runs.clear()
+            self.held[group] = 0
+        cuts = {unit: _RUNS.findall(unit) if self.vocabulary.pure else [unit] for unit in units.difference(cache)}
+        new = list({run for cut in cuts.values() for run in cut}.difference(runs))
+        keys = [xxh64_intdigest(run, (self.seed * 1_000_003 + group) & _MASK) for run in new]
+        found = self.vocabulary.segment_all(new, keys, self.limit)
+        self.held[group] += sum(map(len, found))
+        runs.update(zip(new, found))
+        cache.update((unit, b"".join(map(runs.__getitem__, cut))) for unit, cut in cuts.items())
+
+    def batch(self, texts: list[str], group: int = 0) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers; a text is led by a space, as the model expects."""
+        split = [_UNITS.findall(f" {text}") if text else [] for text in texts]
+        self._learn(set().union(*split), group)
+        return [b"".join(map(self.units[group].__getitem__, units)) for units in split]
 
 
 @lru_cache(maxsize=2)
@@ -171,7 +235,14 @@ def encode_pieces(
     def encoded(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = _shared_encoder(name, seed, dropout, groups)
         for texts, chosen in parts:
-            found = [encoder.encode(t.as_py() or "", g) for t, g in zip(texts, chosen.to_pylist())]
+            found, at = [b""] * len(texts), 0
+            for part in byte_slices(texts):
+                values, dealt = part.fill_null("").to_pylist(), chosen.slice(at, len(part)).to_numpy()
+                for group in np.unique(dealt).tolist():
+                    rows = np.flatnonzero(dealt == group).tolist()
+                    for k, ids in zip(rows, encoder.batch([values[k] for k in rows], group)):
+                        found[at + k] = ids
+                at += len(part)
             bounds = np.cumsum([0, *(len(x) // 4 for x in found)])
             yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 

@@ -56,3 +56,12 @@ def test_dropout_is_seeded_and_lossless(docs):
     assert ids[0] == ids[1] != ids[2]
     restored = first.select("text", merge_dropout.decode_pieces(F.col("ids"), first, PIECES).alias("back")).collect()
     assert all(r.back == (r.text or "") for r in restored)
+
+
+def test_agendas_advanced_together_equal_single_ones():
+    vocabulary = merge_dropout.Vocabulary(PIECES)
+    rng = random.Random(9)  # made-up words, some with characters that no piece holds, some long
+    units = ["", " ", "a", *("".join(rng.choice(" abcdeinorst日\0") for _ in range(rng.randint(1, 90))) for _ in range(300))]
+    keys = [rng.getrandbits(64) for _ in units]
+    for limit in (0, 1 << 30):
+        assert vocabulary.segment_all(units, keys, limit) == [vocabulary.segment(u, k, limit) for u, k in zip(units, keys)]
