@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import words as W
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
-from rivulet.streaming.replay import read_staged, run_available, stage_slices
+from rivulet.streaming.replay import read_staged, replay_slices, run_available, stage_slices
 from rivulet.streaming.sinks import batch_folder_sink
 
 TICK_COLS = ["tick_id", "key", "ts_ms", "n"]
@@ -17,17 +17,14 @@ TICK_COLS = ["tick_id", "key", "ts_ms", "n"]
 def per_batch_sink(spark: SparkSession, root: str, batches: int = 6) -> DataFrame:
     """Ticks streamed in tick_id order through a user sink writing each micro-batch once.
 
-    The stream is stopped after half of the batches and resumed from its
-    checkpoint; the folder's contents are returned.
+    The stream stops after each batch and resumes from its checkpoint; the
+    folder's contents are returned.
     """
     ticks = read_table(spark, root, "keyed_ticks")
     stage, out, ckpt = work_dir(spark, "ticks-in"), work_dir(spark, "ticks-out"), work_dir(spark, "ticks-ckpt")
     sink = batch_folder_sink(spark, out)
-    half = batches // 2
-    for first, last in ((0, half), (half, batches)):
-        stage_slices(ticks, stage, "tick_id", batches, first, last)
-        run_available(read_staged(spark, stage, ticks.schema).writeStream.foreachBatch(sink)
-                      .option("checkpointLocation", ckpt))
+    replay_slices(ticks, stage, "tick_id", batches,
+                  lambda stream: stream.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt))
     return spark.read.schema(ticks.schema).parquet(out).select(*TICK_COLS)
 
 

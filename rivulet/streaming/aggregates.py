@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import words as W
 from rivulet.session import work_dir
 from rivulet.sources.feeds import decode_posts
-from rivulet.streaming.replay import read_staged, run_available, stage_slices
+from rivulet.streaming.replay import replay_slices
 
 
 def word_totals(posts_stream: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def word_totals(posts_stream: DataFrame) -> DataFrame:
 
 
 def streaming_word_totals(spark: SparkSession, posts: DataFrame, batches: int = 2) -> DataFrame:
-    """Replay ``posts`` as a stream, keep totals in update mode with a checkpoint, stop halfway and
-    resume; the sink upserts each batch's updated totals, and the final table is returned."""
+    """Replay ``posts`` as a stream, keep totals in update mode with a checkpoint, stop after
+    each batch and resume; the sink upserts each batch's updated totals, and the final table is returned."""
     from rivulet.streaming.upsert import current_version, merge_batch
 
     stage, table, ckpt = work_dir(spark, "posts-in"), work_dir(spark, "word-totals"), work_dir(spark, "word-ckpt")
@@ -40,9 +40,7 @@ def streaming_word_totals(spark: SparkSession, posts: DataFrame, batches: int =
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, table, batch, batch_id, merge)
 
-    half = batches // 2
-    for first, last in ((0, half), (half, batches)):
-        stage_slices(posts, stage, "msg_offset", batches, first, last)
-        stream = word_totals(read_staged(spark, stage, posts.schema))
-        run_available(stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", ckpt))
+    replay_slices(posts, stage, "msg_offset", batches,
+                  lambda stream: word_totals(stream).writeStream.outputMode("update").foreachBatch(sink)
+                  .option("checkpointLocation", ckpt))
     return current_version(spark, table)

@@ -1,33 +1,50 @@
 """Replay a finite table as a stream of files, in order.
 
 A table is cut into ``slices`` consecutive ranges of an ordering column
-(bounds from approximate quantiles, so no full sort) and each range is
-appended to a staging folder as its own single-file write, so the file source
-sees the files in order; with ``maxFilesPerTrigger=1`` every slice becomes one
-micro-batch.  This is a replay harness for finite tables: a production stream
+(bounds from approximate quantiles, so no full sort).  ``replay_slices`` writes a
+slice in parallel and drains it before the next.  ``stage_slices`` writes one file a
+slice, which ``read_staged`` takes as one micro-batch.  This is a replay harness for finite tables: a production stream
 reads its topic or landing folder directly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def stage_slices(df: DataFrame, folder: str, order_col: str, slices: int, first: int = 0,
                  last: int | None = None) -> None:
     """Append slices ``first..last-1`` of ``df`` (cut on ``order_col`` quantiles) to ``folder``."""
     last = slices if last is None else last
-    bounds = df.approxQuantile(order_col, [i / slices for i in range(1, slices)], 0.001) if slices > 1 else []
-    for i in range(first, last):
-        part = df
-        if i > 0:
-            part = part.where(F.col(order_col) > F.lit(bounds[i - 1]))
-        if i < slices - 1:
-            part = part.where(F.col(order_col) <= F.lit(bounds[i]))
+    for part in _cut(df, order_col, slices)[first:last]:
         part.coalesce(1).write.mode("append").parquet(folder)
 
 
+def _cut(df: DataFrame, order_col: str, slices: int) -> list[DataFrame]:
+    """Consecutive ranges of ``order_col`` that hold about equally many rows."""
+    bounds = df.approxQuantile(order_col, [i / slices for i in range(1, slices)], 0.001) if slices > 1 else []
+    if not bounds:  # one slice, or no rows
+        return [df] + [df.limit(0)] * (slices - 1)
+    at, edges = F.col(order_col), list(zip(bounds, bounds[1:]))
+    return [df.where(at <= bounds[0]), *(df.where((at > a) & (at <= b)) for a, b in edges), df.where(at > bounds[-1])]
+
+
+def replay_slices(df: DataFrame, folder: str, order_col: str, slices: int,
+                  job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Replay ``df`` slice by slice: one micro-batch each, staged in parallel as many files.
+
+    ``job`` turns the stream into a writer with a checkpoint.  The stream stops
+    when it has drained a slice and resumes from its checkpoint for the next.
+    """
+    for part in _cut(df, order_col, slices):
+        part.write.mode("append").parquet(folder)
+        run_available(job(df.sparkSession.readStream.schema(df.schema).parquet(folder)))
+
+
 def read_staged(spark: SparkSession, folder: str, schema) -> DataFrame:
     """The staging folder as a stream, one file per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.session import work_dir
-from rivulet.streaming.replay import read_staged, run_available, stage_slices
+from rivulet.streaming.replay import replay_slices
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
@@ -52,26 +52,20 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
 
 def upsert_stream_to_table(spark: SparkSession, source: DataFrame,
                            merge: Callable[[DataFrame | None, DataFrame], DataFrame], label: str,
-                           batch_col: str, batches: int = 4, stop_after: int | None = None) -> DataFrame:
+                           batch_col: str, batches: int = 4) -> DataFrame:
     """Replay ``source`` as ``batches`` ordered micro-batches and upsert each into a table.
 
-    The stream is stopped after ``stop_after`` batches (half by default) and
-    restarted from its checkpoint for the rest, as a resumed job would be.
+    The stream stops after each batch and restarts from its checkpoint for the
+    next, as a resumed job would.
     Returns the final table.
     """
     stage, table, ckpt = work_dir(spark, f"{label}-in"), work_dir(spark, f"{label}-table"), work_dir(spark, f"{label}-ckpt")
-    stop_after = batches // 2 if stop_after is None else stop_after
-    schema = source.schema
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, table, batch, batch_id, merge)
 
-    for first, last in ((0, stop_after), (stop_after, batches)):
-        if last <= first:
-            continue
-        stage_slices(source, stage, batch_col, batches, first, last)
-        stream = read_staged(spark, stage, schema)
-        run_available(stream.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt))
+    replay_slices(source, stage, batch_col, batches,
+                  lambda stream: stream.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt))
     result = current_version(spark, table)
     if result is None:
         return merge(None, source.limit(0))

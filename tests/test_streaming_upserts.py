@@ -7,6 +7,8 @@ from rivulet.plans import devices, feeds
 from rivulet.sources.tables import read_table
 from rivulet.streaming.aggregates import streaming_word_totals, word_totals
 from rivulet.streaming.upsert import upsert_stream_to_table
+from rivulet.session import work_dir
+from rivulet.streaming.replay import replay_slices
 
 
 def _rows(df, cols):
@@ -15,8 +17,7 @@ def _rows(df, cols):
 
 def test_device_state_over_many_batches(spark, root):
     ev = devices._ordinal_events(spark, root)
-    got = upsert_stream_to_table(spark, ev, devices.merge_device_state, "dev-many", "msg_offset", batches=5,
-                                 stop_after=2)
+    got = upsert_stream_to_table(spark, ev, devices.merge_device_state, "dev-many", "msg_offset", batches=5)
     expect = SM.key_totals(SM.run_summary(ev, "address", "msg_offset", "ordinal")).select(
         F.col("key").cast("int").alias("address"), "state", F.col("events").alias("valid_events"), "alerts",
         "completions", F.col("last_order").alias("last_offset"))
@@ -26,7 +27,7 @@ def test_device_state_over_many_batches(spark, root):
 
 def test_latest_rates_over_many_batches(spark, root):
     r = feeds.rates(spark, root)
-    got = upsert_stream_to_table(spark, r, feeds.merge_latest, "rates-many", "msg_offset", batches=5, stop_after=3)
+    got = upsert_stream_to_table(spark, r, feeds.merge_latest, "rates-many", "msg_offset", batches=5)
     expect = feeds.temporal_rate_snapshot(spark, root, as_of_ms=2**62)
     cols = ["currency", "rate", "rate_ts_ms", "msg_offset"]
     assert _rows(got, cols) == _rows(expect, cols)
@@ -37,3 +38,15 @@ def test_word_totals_over_many_batches(spark, root):
     got = streaming_word_totals(spark, posts, batches=4)
     expect = word_totals(posts)
     assert _rows(got, ["word", "total"]) == _rows(expect, ["word", "total"])
+
+
+def test_a_slice_of_many_partitions_is_one_batch_of_many_files(spark):
+    stage, ckpt, seen = work_dir(spark, "many-in"), work_dir(spark, "many-ckpt"), []
+
+    def job(stream):
+        return stream.writeStream.foreachBatch(
+            lambda batch, _: seen.append(batch.count())).option("checkpointLocation", ckpt)
+
+    replay_slices(spark.range(0, 1000, 1, 10), stage, "id", 2, job)
+    assert len(seen) == 2 and sum(seen) == 1000
+    assert len(spark.read.parquet(stage).inputFiles()) >= 10
