@@ -31,7 +31,7 @@ readings AS (
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
     """Valid, de-duplicated readings, parsed once per application."""
-    return materialized(spark, root, "readings", lambda: decode_telemetry(read_table(spark, root, "car_lines")).rows)
+    return materialized(spark, root, "car_lines", lambda: decode_telemetry(read_table(spark, root, "car_lines")).rows)
 
 
 def ingest_telemetry(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from rivulet.sources.tables import read_table
 
 def events(spark: SparkSession, root: str) -> DataFrame:
     """Valid, de-duplicated device events, decoded once per application."""
-    return materialized(spark, root, "device-events",
+    return materialized(spark, root, "device_events",
                         lambda: decode_device_events(read_table(spark, root, "device_events")).rows)
 
 
@@ -103,10 +103,16 @@ def merge_device_state(current: DataFrame | None, batch: DataFrame, machine: SM.
     The batch is summarised in blocks like any event table; each stored device
     enters as a pseudo-block placed before the batch whose map sends every state
     to the stored one, so composing per device continues from where it stopped.
+    A device's messages arrive in offset order, so those up to its ``last_offset``
+    are redeliveries, and count once.
     """
     m = machine or SM.Machine()
     ship_package(batch.sparkSession)
     n_s = len(m.states)
+    batch = batch.dropDuplicates(["msg_offset"])
+    if current is not None:
+        applied = current.select("address", F.col("last_offset").alias("_applied"))
+        batch = batch.join(applied, "address", "left").where("_applied is null or msg_offset > _applied").drop("_applied")
     buckets = SM._default_buckets(batch, None)
     blocks = SM._blocks(batch, "address", "msg_offset", "ordinal", 1 << 20, buckets)
     summ = blocks.groupBy("bucket", "block").applyInPandas(SM._summarise(m), SM.summary_schema(n_s))

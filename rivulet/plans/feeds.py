@@ -18,17 +18,16 @@ ORDER_COLS = ["msg_offset", "ts_ms", "category", "subcategory", "currency", "pri
 WINDOW_MS = 10_000
 RATE_DELAY_MS = 999        # rates tolerate one more second of disorder, less the tick
 ORDER_DELAY_MS = 0
-ASOF_BUCKET_MS = 3_600_000
 
 
 def orders(spark: SparkSession, root: str) -> DataFrame:
     """Valid, de-duplicated orders, decoded once per application."""
-    return materialized(spark, root, "orders", lambda: decode_orders(read_table(spark, root, "order_msgs")).rows)
+    return materialized(spark, root, "order_msgs", lambda: decode_orders(read_table(spark, root, "order_msgs")).rows)
 
 
 def rates(spark: SparkSession, root: str) -> DataFrame:
     """Valid, de-duplicated rates, decoded once per application."""
-    return materialized(spark, root, "rates", lambda: decode_rates(read_table(spark, root, "rate_msgs")).rows)
+    return materialized(spark, root, "rate_msgs", lambda: decode_rates(read_table(spark, root, "rate_msgs")).rows)
 
 
 def append_decoded(rows: DataFrame, rejects: DataFrame, table: str, quarantine: str) -> None:
@@ -155,7 +154,7 @@ def orders_with_rate_semi_join(spark: SparkSession, root: str) -> DataFrame:
     orders(spark, root).createOrReplaceTempView("orders_view")
     rates(spark, root).createOrReplaceTempView("rates_view")
     return spark.sql("SELECT msg_offset, currency, price FROM orders_view "
-                     "WHERE currency IN (SELECT currency FROM rates_view)")
+                     "WHERE currency IN (SELECT DISTINCT currency FROM rates_view)")
 
 
 ORDERS_WITH_RATE_SEMI_JOIN_SQL = "WITH " + ORDERS_CTE + "," + RATES_CTE + """
@@ -222,7 +221,7 @@ FROM rates_valid GROUP BY currency"""
 def _priced_orders(spark: SparkSession, root: str) -> DataFrame:
     o = orders(spark, root)
     r = rates(spark, root).select("currency", "ts_ms", "msg_offset", "rate")
-    j = J.asof_join(o, r, ["currency"], "ts_ms", "ts_ms", ["rate"], ["msg_offset"], bucket=ASOF_BUCKET_MS)
+    j = J.asof_join(o, r, ["currency"], "ts_ms", "ts_ms", ["rate"], ["msg_offset"])
     return j
 
 

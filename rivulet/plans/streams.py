@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import words as W
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
-from rivulet.streaming.replay import read_staged, replay_slices, run_available, stage_slices
+from rivulet.streaming.replay import replay_slices, run_available
 from rivulet.streaming.sinks import batch_folder_sink
 
 TICK_COLS = ["tick_id", "key", "ts_ms", "n"]
@@ -32,8 +32,11 @@ PER_BATCH_SINK_SQL = "SELECT tick_id, key, ts_ms, n FROM keyed_ticks"
 
 
 def processing_time_sums(df: DataFrame, keys: list[str], value: str, size: str, slide: str) -> DataFrame:
-    """Keyed sums over sliding windows of processing time (the time each micro-batch runs)."""
-    stamped = df.withColumn("_proc", F.current_timestamp())
+    """Keyed sums over sliding windows of processing time (the time each micro-batch runs).
+
+    Time only moves on, so a stream drops a window's state once it has passed.
+    """
+    stamped = df.withColumn("_proc", F.current_timestamp()).withWatermark("_proc", "0 seconds")
     return stamped.groupBy(*keys, F.window("_proc", size, slide).alias("window")).agg(
         F.sum(F.col(value).cast("bigint")).alias("n_sum"))
 
@@ -46,11 +49,10 @@ def processing_time_window_sums(spark: SparkSession, root: str) -> DataFrame:
     """
     ticks = read_table(spark, root, "keyed_ticks")
     stage, ckpt = work_dir(spark, "proc-ticks-in"), work_dir(spark, "proc-ticks-ckpt")
-    stage_slices(ticks, stage, "tick_id", 2)
-    agg = processing_time_sums(read_staged(spark, stage, ticks.schema), ["key"], "n", "2500 milliseconds",
-                               "500 milliseconds")
-    run_available(agg.writeStream.outputMode("update").format("noop").option("checkpointLocation", ckpt))
-    out = processing_time_sums(ticks, ["key"], "n", "2500 milliseconds", "500 milliseconds")
+    sums = lambda rows: processing_time_sums(rows, ["key"], "n", "2500 milliseconds", "500 milliseconds")
+    replay_slices(ticks, stage, "tick_id", 2, lambda stream: sums(stream).writeStream.outputMode("update").format("noop")
+                  .option("checkpointLocation", ckpt))
+    out = sums(ticks)
     return out.select("key", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "n_sum")
 

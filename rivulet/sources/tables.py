@@ -88,6 +88,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def table_stamp(spark: SparkSession, root: str, name: str) -> tuple[int, int, int]:
+    """Number of files, bytes and time of change of a table; it differs once rows have been added."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    held = store.getContentSummary(target)
+    return held.getFileCount(), held.getLength(), store.getFileStatus(target).getModificationTime()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` below ``root`` with its declared schema."""
     reader = spark.read

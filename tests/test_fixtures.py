@@ -1,10 +1,12 @@
 """Small fixtures with exact expected rows for the delta trigger, sessions and the window join."""
 
 import pandas as pd
+import pytest
 
 from rivulet.operators.delta import delta_windows
 from rivulet.operators import windows as Wn
 from rivulet.plans import feeds
+from rivulet.sources.feeds import decode_orders
 
 
 def test_delta_trigger_fixture(spark):
@@ -45,3 +47,17 @@ def test_late_data_fixture(spark):
     df = spark.createDataFrame(list(enumerate(times)), "msg_offset long, ts_ms long")
     got = {r["ts_ms"]: r["late"] for r in flag_late(df, "msg_offset", "ts_ms", 10_000, 0).collect()}
     assert [t for t in times if got[t]] == [2000]
+
+
+def test_orders_appended_within_a_session_are_seen(spark, tmp_path):
+    schema = "msg_offset long, topic_partition int, value string"
+    for k in range(2):  # made-up orders
+        new = spark.createDataFrame([(k, 0, f"{1000 + k},book,1,USD,10")], schema)
+        new.withColumn("broker_ts", Wn.F.current_timestamp()).write.mode("append").parquet(f"{tmp_path}/order_msgs.parquet")
+        assert feeds.orders(spark, str(tmp_path)).count() == k + 1
+
+
+def test_a_bad_message_fails_the_job_on_request(spark):
+    msgs = spark.createDataFrame([(1, 0, "1000,book,1,USD,10"), (2, 0, "made-up rubbish")], "msg_offset long, topic_partition int, value string")
+    with pytest.raises(Exception, match="undecodable order message: 2"):
+        decode_orders(msgs, on_error="fail").rows.collect()

@@ -65,11 +65,25 @@ def test_asof_join_ties_and_buckets(spark):
                                   "fid int, cur string, t long")
     versions = spark.createDataFrame([("A", 100, 7, 1), ("A", 100, 8, 2), ("A", 120, 9, 3), ("B", 60, 1, 4)],
                                      "cur string, t long, off int, rate int")
-    got = J.asof_join(facts, versions, ["cur"], "t", "t", ["rate"], ["off"], bucket=50)
+    got = J.asof_join(facts, versions, ["cur"], "t", "t", ["rate"], ["off"], partitions=4)
     res = sorted((r["fid"], r["v_off"], r["v_rate"]) for r in got.collect())
     assert res == [(1, 8, 2), (2, 9, 3)]
 
 
+def test_asof_join_spreads_a_hot_key_within_one_hour(spark):
+    # made-up facts: one currency holds nearly all of them, many in the same millisecond; two have no currency
+    facts = [(i, "HOT" if i % 50 else None if i % 500 == 0 else "B", 1000 + i % 40) for i in range(1, 1001)]
+    versions = [("HOT", 1000 + 7 * k, k) for k in range(5)] + [(None, 1, 99), ("B", 1020, 5)]
+    f = spark.createDataFrame(facts, "fid int, cur string, t long")
+    v = spark.createDataFrame(versions, "cur string, t long, rate int")
+    want = {i: max(((t, r) for c, t, r in versions if c == cur and t <= at), default=(None, None))[1] if cur else None
+            for i, cur, at in facts}
+    got = J.asof_join(f, v, ["cur"], "t", "t", ["rate"], how="left", partitions=8)
+    assert {r["fid"]: r["v_rate"] for r in got.collect()} == want and got.count() == len(facts)
+    inner = J.asof_join(f, v, ["cur"], "t", "t", ["rate"], partitions=8)
+    assert {r["fid"]: r["v_rate"] for r in inner.collect()} == {i: r for i, r in want.items() if r is not None}
+
+
 def test_top_n_breaks_ties_by_order(spark):
     rows = [("a", i, p) for i, p in enumerate([5, 9, 9, 1])] + [("b", 10, 3)]
     df = spark.createDataFrame(rows, "acc string, id long, points long")
@@ -134,3 +148,22 @@ def test_count_window_totals_in_blocks(spark):
     counts = spark.createDataFrame([("x", 23), ("y", 4), ("z", 5), ("", 11)], "word string, n long")
     got = sorted(tuple(r) for r in W.count_window_totals(counts, 10, 5, block=2).collect())
     assert got == [("", 1, 5), ("", 2, 10), ("x", 1, 5), ("x", 2, 10), ("x", 3, 10), ("x", 4, 10), ("z", 1, 5)]
+
+
+def test_registered_weighted_avg_in_a_grouped_query(spark):
+    from rivulet.functions.registry import register_weighted_avg
+    _, name = register_weighted_avg(spark)
+    rows = [("a", 10, 2), ("a", -3, 5), ("b", 4, 0), ("c", -7, 2), ("c", None, 9)]
+    spark.createDataFrame(rows, "acc string, v long, w int").createOrReplaceTempView("few_scores")
+    got = spark.sql(f"SELECT acc, {name}(v, w) AS mean FROM few_scores GROUP BY acc").collect()
+    assert {r["acc"]: r["mean"] for r in got} == {"a": 0, "b": None, "c": -7}
+
+
+def test_many_centres_are_searched_like_few(spark):
+    from rivulet.operators import iterative as I
+    centres = [(k + 1, float(k % 37), float(k // 37)) for k in range(1300)] + [(1301, 0.0, 0.0)]
+    points = spark.range(400).select((F.col("id") % 41 * 0.9).alias("x"), (F.col("id") % 29 * 1.25).alias("y"))
+    got = points.select("x", "y", I.nearest(F.col("x"), F.col("y"), centres).alias("n")).collect()
+    for r in got:
+        d, cid = min((((r["x"] - cx) ** 2 + (r["y"] - cy) ** 2) ** 0.5, cid) for cid, cx, cy in centres)
+        assert (r["n"]["d"], r["n"]["id"]) == (d, cid)

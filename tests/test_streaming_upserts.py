@@ -25,6 +25,18 @@ def test_device_state_over_many_batches(spark, root):
     assert _rows(got, cols) == _rows(expect, cols)
 
 
+def test_a_redelivered_event_counts_once(spark):
+    # made-up events (address, offset, type ordinal); the second batch delivers three of the first again
+    first = [(7, 1, 1), (7, 2, 1), (8, 3, 0), (7, 4, 4)]
+    second = [(7, 2, 1), (7, 4, 4), (8, 3, 0), (7, 5, 6), (9, 6, 2), (9, 6, 2)]
+    schema = "address int, msg_offset long, ordinal int"
+    a, b = spark.createDataFrame(first, schema), spark.createDataFrame(second, schema)
+    once = devices.merge_device_state(None, a.union(b).distinct())
+    got = devices.merge_device_state(devices.merge_device_state(None, a), b)
+    cols = ["address", "state", "valid_events", "alerts", "completions", "last_offset"]
+    assert _rows(got, cols) == _rows(once, cols)
+
+
 def test_latest_rates_over_many_batches(spark, root):
     r = feeds.rates(spark, root)
     got = upsert_stream_to_table(spark, r, feeds.merge_latest, "rates-many", "msg_offset", batches=5)
