@@ -8,7 +8,6 @@ of the tables with labels and benchmark items.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.llm import decontamination, merge_dropout, quality, simhash, toxicity
 from rivulet.llm.linear import keep_by_score
@@ -42,9 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its exact text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = merge_dropout.encode_pieces(docs.select("doc_id", "text"), model, seed=1)
-    restored = merge_dropout.decode_pieces(F.col("ids"), docs, model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "ids", restored.alias("restored"))
+    return merge_dropout.encode_pieces(docs.select("doc_id", "text"), model, seed=1).select("doc_id", "ids", "restored")
 
 
 STAGES = [

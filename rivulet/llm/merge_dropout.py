@@ -219,34 +219,53 @@ def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -> l
     return [data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]  # without the leading space
 
 
+def _joined(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Id sequences laid end to end, and where each begins."""
+    return np.frombuffer(b"".join(found), "<i4"), np.cumsum([0, *(len(x) // 4 for x in found)])
+
+
 def encode_pieces(
-    docs: DataFrame, model_file: str, seed: int, dropout: float = 0.1, groups: int = 1, key: str = "doc_id", text: str = "text", ids: str = "ids"
+    docs: DataFrame,
+    model_file: str,
+    seed: int,
+    dropout: float = 0.1,
+    groups: int = 1,
+    key: str = "doc_id",
+    text: str = "text",
+    ids: str = "ids",
+    restored: str = "restored",
 ) -> DataFrame:
-    """Add ``ids``, an array of piece ids, to each row.
+    """Add ``ids``, an array of piece ids, and ``restored``, whether they decode to the same text.
+
+    Decoding takes place where the ids were made, so a task needs one Python worker.
 
     ``groups`` is the number of document groups, told apart by ``key``, that segment
-    words differently under one seed.  Null and empty texts give an empty array.  A
-    column named ``ids`` is replaced.
+    words differently under one seed.  Null and empty texts give an empty array, which
+    restores them.  Columns named like an added one are replaced.
     """
     ship_package(docs.sparkSession)
     name = ship_tokenizer(docs.sparkSession, model_file)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, restored boolean")
     def encoded(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = _shared_encoder(name, seed, dropout, groups)
         for texts, chosen in parts:
-            found, at = [b""] * len(texts), 0
+            found, same, at = [b""] * len(texts), [], 0
             for part in byte_slices(texts):
                 values, dealt = part.fill_null("").to_pylist(), chosen.slice(at, len(part)).to_numpy()
                 for group in np.unique(dealt).tolist():
                     rows = np.flatnonzero(dealt == group).tolist()
                     for k, ids in zip(rows, encoder.batch([values[k] for k in rows], group)):
                         found[at + k] = ids
+                back = decode_ids(encoder.vocabulary, *_joined(found[at : at + len(part)]))
+                same += map(str.__eq__, values, back)
                 at += len(part)
-            bounds = np.cumsum([0, *(len(x) // 4 for x in found)])
-            yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            values, bounds = _joined(found)
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+            yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], names=["ids", "restored"])
 
-    return docs.withColumn(ids, encoded(F.col(text), F.pmod(F.xxhash64(F.col(key)), F.lit(groups))))
+    made = docs.withColumn("__made", encoded(F.col(text), F.pmod(F.xxhash64(F.col(key)), F.lit(groups))))
+    return made.withColumns({ids: F.col("__made.ids"), restored: F.col("__made.restored")}).drop("__made")
 
 
 def decode_pieces(ids: Column, docs: DataFrame, model_file: str) -> Column:

@@ -110,5 +110,4 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document's piece ids under merge-dropout, and whether they decode to the same text."""
     docs, model = read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model")
     encoded = merge_dropout.encode_pieces(docs, model, seed=1)
-    restored = merge_dropout.decode_pieces(F.col("ids"), docs, model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), restored.alias("restored"), "ids")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "restored", "ids")

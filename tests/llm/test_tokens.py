@@ -56,6 +56,7 @@ def test_dropout_is_seeded_and_lossless(docs):
     assert ids[0] == ids[1] != ids[2]
     restored = first.select("text", merge_dropout.decode_pieces(F.col("ids"), first, PIECES).alias("back")).collect()
     assert all(r.back == (r.text or "") for r in restored)
+    assert first.filter("restored").count() == docs.count()
 
 
 def test_agendas_advanced_together_equal_single_ones():
