@@ -22,6 +22,8 @@ CACHE_ENTRIES = 500_000
 #: Letters and plain signs (no apostrophe, no marks of special tokens) change class only between tokens.
 _PLAIN = re.compile(r"[\n!-&(-;=\-{}~A-Za-zÀ-ÖØ-öø-ÿ]*")
 _RUNS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[^A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: How such white space is split depends on what follows it.
+_WIDE = re.compile(r"\s\s")
 
 
 def ship_tokenizer(spark: SparkSession, file: str) -> str:
@@ -91,7 +93,7 @@ class Encoder:
         """Runs that make up ``lead + piece``; None if white space meets a space, or stands at an end."""
         if not piece or piece[0].isspace() or piece[-1].isspace():
             return None
-        first, *rest = _RUNS.findall(piece) if _PLAIN.fullmatch(piece) else [piece]
+        first, *rest = _RUNS.findall(piece) if _PLAIN.fullmatch(piece) and not _WIDE.search(piece) else [piece]
         return [lead + first, *rest]
 
 

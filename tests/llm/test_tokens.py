@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rivulet.llm import merge_dropout, token_counts, token_records
+from rivulet.llm._encode import Encoder, ship_tokenizer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -31,6 +32,13 @@ def test_counts_equal_the_library(docs):
         assert r.n_bytes == len((r.text or "").encode()) and r.over_limit == (r.n_tokens > 2048)
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_blank_lines_are_encoded_as_in_the_whole_text(spark, file):
+    encoder = Encoder(ship_tokenizer(spark, os.path.join(FOLDER, file)))
+    texts = ["First.\n\nSecond", "One first.\n\nSecond one.\n\n\nThird", "a\n\nb c\nd"]
+    assert encoder.batch(texts) == [encoder.whole(text) for text in texts]
+
+
 def test_records_round_trip(spark, docs, tmp_path):
     file, folder = os.path.join(FOLDER, "byte_bpe_50k.json"), f"file://{tmp_path}/records"
     token_records.write_token_records(docs, folder, file, end_id=2)
