@@ -4,13 +4,15 @@ Encoding works off an agenda of possible merges, best piece first.  Each candida
 is skipped with a given probability, decided by a hash keyed with the seed, so the
 same seed gives the same segmentation on every machine and another seed (say, for
 each epoch) another one.  Without dropout the ids are those of the sentencepiece
-library.  Under one seed a word is segmented once and then taken from a cache;
-documents can be dealt into groups that segment it differently.
+library.  Each word has many variants, segmented when first met and then taken from
+a cache; a hash of the seed, the document and the word's place chooses among them, so
+a word's pieces vary within a run and even within a document.
 """
 
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import chain
 from re import compile as pattern
 
 import numpy as np
@@ -25,8 +27,8 @@ from rivulet.llm.linear import byte_slices
 from rivulet.session import ship_package
 
 SPACE = "▁"  # how pieces write a space
-#: Units kept by a cache, and bytes of their ids, before it starts anew.
-CACHE_ENTRIES, CACHE_BYTES = 250_000, 32 << 20
+#: Variants kept by a cache, and bytes of their ids, before it starts anew.
+CACHE_ENTRIES, CACHE_BYTES = 500_000, 32 << 20
 #: Longer units are segmented one by one.
 SHORT_CHARS = 64
 _UNITS = pattern(r" *[^ ]+| +$")
@@ -177,37 +179,54 @@ def _vocabulary(name: str) -> Vocabulary:
 class DropoutEncoder:
     """Encodes texts of one seed and dropout probability."""
 
-    def __init__(self, vocabulary: Vocabulary, seed: int, dropout: float, groups: int):
+    def __init__(self, vocabulary: Vocabulary, seed: int, dropout: float, variants: int):
         self.vocabulary, self.seed, self.limit = vocabulary, seed, int(dropout * (1 << 32))
-        self.units, self.runs = ([{} for _ in range(groups)] for _ in range(2))
-        self.held = [0] * groups
-
-    def _learn(self, units: set[str], group: int) -> None:
-        """Cache the ids of all units, which start with their spaces."""
-        cache, runs = self.units[group], self.runs[group]
-        if max(len(cache), len(runs)) > CACHE_ENTRIES or self.held[group] > CACHE_BYTES:
-            cache.clear()
-            runs.clear()
-            self.held[group] = 0
-        cuts = {unit: _RUNS.findall(unit) if self.vocabulary.pure else [unit] for unit in units.difference(cache)}
-        new = list({run for cut in cuts.values() for run in cut}.difference(runs))
-        keys = [xxh64_intdigest(run, (self.seed * 1_000_003 + group) & _MASK) for run in new]
-        found = self.vocabulary.segment_all(new, keys, self.limit)
-        self.held[group] += sum(map(len, found))
-        runs.update(zip(new, found))
-        cache.update((unit, b"".join(map(runs.__getitem__, cut))) for unit, cut in cuts.items())
-
-    def batch(self, texts: list[str], group: int = 0) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers; a text is led by a space, as the model expects."""
-        split = [_UNITS.findall(f" {text}") if text else [] for text in texts]
-        self._learn(set().union(*split), group)
-        return [b"".join(map(self.units[group].__getitem__, units)) for units in split]
+        self.cut = (_RUNS if vocabulary.pure else _UNITS).findall
+        self.cache: list[dict[str, bytes]] = [{} for _ in range(variants if self.limit else 1)]
+        self.held = 0
+
+    def _choose(self, documents: np.ndarray, sizes: np.ndarray) -> list[int]:
+        """The variant of each unit, for texts of ``sizes`` units, by document and place."""
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        mixed = np.repeat(documents.astype(np.uint64), sizes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= np.uint64(xxh64_intdigest(b"", self.seed & _MASK))
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+        return ((mixed >> np.uint64(32)) % np.uint64(len(self.cache))).tolist()
+
+    def _learn(self, new: list[tuple[int, str]]) -> None:
+        """Cache the ids of units in the given variants."""
+        units = [unit for _, unit in new]
+        keys = [xxh64_intdigest(unit, (self.seed * 1_000_003 + variant) & _MASK) for variant, unit in new]
+        for (variant, unit), ids in zip(new, self.vocabulary.segment_all(units, keys, self.limit)):
+            self.cache[variant][unit] = ids
+            self.held += len(ids)
+
+    def batch(self, texts: list[str], documents: np.ndarray) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers; a text is led by a space, as the model expects.
+
+        ``documents`` holds a 64-bit hash of each text's document.
+        """
+        if sum(map(len, self.cache)) > CACHE_ENTRIES or self.held > CACHE_BYTES:
+            for known in self.cache:
+                known.clear()
+            self.held = 0
+        split = [self.cut(f" {text}") if text else [] for text in texts]
+        sizes = np.array([len(units) for units in split], np.int64)
+        units, chosen = list(chain.from_iterable(split)), self._choose(documents, sizes)
+        found = list(map(dict.get, map(self.cache.__getitem__, chosen), units))
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        self._learn(list({(chosen[k], units[k]) for k in missing}))
+        for k in missing:
+            found[k] = self.cache[chosen[k]][units[k]]
+        ends = np.cumsum(sizes).tolist()
+        return [b"".join(found[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=2)
-def _shared_encoder(name: str, seed: int, dropout: float, groups: int) -> DropoutEncoder:
+def _shared_encoder(name: str, seed: int, dropout: float, variants: int) -> DropoutEncoder:
     """One encoder per Python worker: later tasks of the worker find its cache filled."""
-    return DropoutEncoder(_vocabulary(name), seed, dropout, groups)
+    return DropoutEncoder(_vocabulary(name), seed, dropout, variants)
 
 
 def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
@@ -229,7 +248,7 @@ def encode_pieces(
     model_file: str,
     seed: int,
     dropout: float = 0.1,
-    groups: int = 1,
+    variants: int = 64,
     key: str = "doc_id",
     text: str = "text",
     ids: str = "ids",
@@ -239,32 +258,28 @@ def encode_pieces(
 
     Decoding takes place where the ids were made, so a task needs one Python worker.
 
-    ``groups`` is the number of document groups, told apart by ``key``, that segment
-    words differently under one seed.  Null and empty texts give an empty array, which
-    restores them.  Columns named like an added one are replaced.
+    ``variants`` is the number of segmentations drawn for each word under one seed;
+    ``key`` and the word's place in the text choose among them.  Null and empty texts
+    give an empty array, which restores them.  Columns named like an added one are replaced.
     """
     ship_package(docs.sparkSession)
     name = ship_tokenizer(docs.sparkSession, model_file)
 
     @F.arrow_udf("ids array<int>, restored boolean")
     def encoded(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = _shared_encoder(name, seed, dropout, groups)
-        for texts, chosen in parts:
-            found, same, at = [b""] * len(texts), [], 0
+        encoder = _shared_encoder(name, seed, dropout, variants)
+        for texts, documents in parts:
+            found, same = [], []
             for part in byte_slices(texts):
-                values, dealt = part.fill_null("").to_pylist(), chosen.slice(at, len(part)).to_numpy()
-                for group in np.unique(dealt).tolist():
-                    rows = np.flatnonzero(dealt == group).tolist()
-                    for k, ids in zip(rows, encoder.batch([values[k] for k in rows], group)):
-                        found[at + k] = ids
-                back = decode_ids(encoder.vocabulary, *_joined(found[at : at + len(part)]))
-                same += map(str.__eq__, values, back)
-                at += len(part)
+                values = part.fill_null("").to_pylist()
+                made = encoder.batch(values, documents.slice(len(found), len(part)).to_numpy())
+                same += map(str.__eq__, values, decode_ids(encoder.vocabulary, *_joined(made)))
+                found += made
             values, bounds = _joined(found)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
             yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], names=["ids", "restored"])
 
-    made = docs.withColumn("__made", encoded(F.col(text), F.pmod(F.xxhash64(F.col(key)), F.lit(groups))))
+    made = docs.withColumn("__made", encoded(F.col(text), F.xxhash64(F.col(key))))
     return made.withColumns({ids: F.col("__made.ids"), restored: F.col("__made.restored")}).drop("__made")
 
 

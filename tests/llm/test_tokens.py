@@ -67,6 +67,15 @@ def test_dropout_is_seeded_and_lossless(docs):
     assert first.filter("restored").count() == docs.count()
 
 
+def test_dropout_varies_a_word_within_a_run(spark):
+    texts = spark.createDataFrame([(k, " ".join(["international"] * 50)) for k in range(20)], "doc_id long, text string")
+    rows = merge_dropout.encode_pieces(texts, PIECES, seed=1).collect()
+    assert all(r.restored for r in rows) and len({tuple(r.ids) for r in rows}) == len(rows)
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    (normal,) = model.encode("international")
+    assert all(0 < r.ids.count(normal) < 50 for r in rows)
+
+
 def test_agendas_advanced_together_equal_single_ones():
     vocabulary = merge_dropout.Vocabulary(PIECES)
     rng = random.Random(9)  # made-up words, some with characters that no piece holds, some long
