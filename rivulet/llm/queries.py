@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, merge_dropout, order_minhash, quality, sharding, simhash, token_counts, token_records, toxicity, url_filter
+from rivulet.llm import decontamination, filter_audit, merge_dropout, order_minhash, quality, repetition, sharding, simhash, token_counts, token_records, toxicity, url_filter
 from rivulet.llm.linear import Features, Model, score_texts
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
@@ -111,3 +111,22 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     docs, model = read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model")
     encoded = merge_dropout.encode_pieces(docs, model, seed=1)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "restored", "ids")
+
+
+def document_repetition(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's repetition measures, and whether the quality rules keep it."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return repetition.judge_repetition(docs).select("doc_id", *repetition.COLUMNS)
+
+
+def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove per source, step by step in every order, and what labelled documents that costs."""
+    docs = filter_audit.document_failures(read_table(spark, root, "documents").select("doc_id", "text", "source"))
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    fails = {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "copy"}
+    return filter_audit.interactions(
+        docs.join(labels, "doc_id", "left"),
+        F.col("source"),
+        {letter: F.col(name) for letter, name in fails.items()},
+        {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1},
+    )
