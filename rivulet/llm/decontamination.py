@@ -44,21 +44,56 @@ class Windows:
         return mix((self.sums[length:] - self.sums[:count]) * self.up[:count])
 
 
+def _shared(doc: np.ndarray, item: np.ndarray, least: int) -> np.ndarray:
+    """The words of ``doc`` in windows of ``least`` words that ``item`` holds too, with a mark after each run of them."""
+    hit = np.flatnonzero(np.isin(Windows(doc).hashes(least), Windows(item).hashes(least)))
+    edges = np.bincount(hit, minlength=len(doc) + 1) - np.bincount(hit + least, minlength=len(doc) + 1)
+    inside = np.cumsum(edges)[:-1] > 0
+    after = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+    marked = doc.copy()
+    marked[after] = mix(after.astype(np.uint64) + np.uint64(_STEP))
+    inside[after] = True
+    return marked[inside]
+
+
 def tile(doc: np.ndarray, item: np.ndarray, least: int) -> np.ndarray:
-    """Which words of ``item`` greedy string tiling covers with matches of at least ``least`` words."""
+    """Which words of ``item`` greedy string tiling covers with matches of at least ``least`` words.
+
+    A match of unused words holds shorter ones, so the longest is found by halving.
+    """
+    doc = _shared(doc, item, least)
     unused, covered = np.ones(len(doc), bool), np.zeros(len(item), bool)
     doc_windows, item_windows = Windows(doc), Windows(item)
-    for length in range(min(len(doc), len(item)), least - 1, -1):
+
+    def common(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of the document's windows, its free ones, and the free windows of the item that equal one of these."""
         in_doc, in_item = doc_windows.hashes(length), item_windows.hashes(length)
-        for j in np.flatnonzero(np.isin(in_item, in_doc)):
-            if covered[j : j + length].any():
+        used, taken = (np.concatenate([[0], np.cumsum(x)]) for x in (~unused, covered))
+        free = used[length:] == used[: len(in_doc)]
+        open_ = taken[length:] == taken[: len(in_item)]
+        return in_doc, free, np.flatnonzero(open_ & np.isin(in_item, in_doc[free]))
+
+    longest = min(len(doc), len(item))
+    while longest >= least:
+        low, high = least - 1, longest
+        while low < high:  # the whole item first: most pairs match in one piece or hardly at all
+            length = high if high == len(item) else (low + high + 1) // 2
+            if len(common(length)[2]):
+                low = length
+            else:
+                high = length - 1
+        if low < least:
+            break
+        in_doc, free, found = common(low)
+        in_item = item_windows.hashes(low)
+        for j in found:
+            if covered[j : j + low].any():
                 continue
-            for i in np.flatnonzero(in_doc == in_item[j]):
-                if unused[i : i + length].all():
-                    unused[i : i + length], covered[j : j + length] = False, True
+            for i in np.flatnonzero(free & (in_doc == in_item[j])):
+                if unused[i : i + low].all():
+                    unused[i : i + low], covered[j : j + low] = False, True
                     break
-        if covered.all():
-            break
+        longest = low - 1
     return covered
 
 
@@ -117,11 +152,21 @@ def matches(index: SeedIndex, texts: pa.Array, seed: int, coverage: float) -> It
             yield text, item, share
 
 
+def plain_words(text: Column) -> Column:
+    """The lower-cased words of a text, joined by spaces.
+
+    Words are runs of letters, digits and the marks on them; a character of a script
+    that writes no spaces is a word of its own.
+    """
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return F.regexp_replace(words, r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)", " $1 ")
+
+
 def _indexes(benchmark: DataFrame, seed: int, coverage: float) -> Iterator[Broadcast]:
     """The seed index of each block of the benchmark, sent to the executors."""
     spark = benchmark.sparkSession
     ship_package(spark)
-    items = benchmark.select("item_id", F.lower("text").alias("text")).filter("text is not null")
+    items = benchmark.select("item_id", plain_words(F.col("text")).alias("text")).filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
     for block in range(blocks):
@@ -133,11 +178,11 @@ def _indexes(benchmark: DataFrame, seed: int, coverage: float) -> Iterator[Broad
 def contaminated(docs: DataFrame, benchmark: DataFrame, seed: int = 5, coverage: float = 0.8) -> DataFrame:
     """Pairs (doc_id, item_id, coverage) in which at least ``coverage`` of the item's words stand in the document.
 
-    Words are lower-cased runs of letters and digits.  Items of fewer than ``seed``
+    Words are those of ``plain_words``, so signs and the kind of space between them don't matter.  Items of fewer than ``seed``
     words and null texts match nothing.  Each row of ``docs`` counts by itself, so
     a repeated row gives repeated pairs.
     """
-    lowered = docs.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text"))
+    lowered = docs.select(F.col("doc_id").cast("bigint"), plain_words(F.col("text")).alias("text"))
 
     def pairs(index: Broadcast) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +215,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, coverage
                 at += len(part)
             return pa.array(found)
 
-        return leaking(F.lower("text"))
+        return leaking(plain_words(F.col("text")))
 
     for index in _indexes(benchmark, seed, coverage):
         docs = docs.filter(~leaks(index))

@@ -43,8 +43,9 @@ def fingerprint(text: str) -> np.ndarray:
         by_kmer = at[np.argsort(place[at], kind="stable")]
         starts = np.flatnonzero(np.append(True, np.diff(place[by_kmer]) != 0))
         occurrence = np.arange(len(by_kmer)) - np.repeat(starts, np.diff(np.append(starts, len(by_kmer))))
+        again = occurrence > 0  # the first occurrence counts as it would in a text that holds it once
         numbered = kmers.copy()
-        numbered[by_kmer] = mix(kmers[by_kmer] + occurrence.astype(np.uint64))
+        numbered[by_kmer[again]] = mix(kmers[by_kmer[again]] + occurrence[again].astype(np.uint64))
     chosen = np.zeros((COMPONENTS, min(CHOSEN, count)), np.int64)
     for row, key in enumerate(_KEYS):
         ranks = (numbered ^ key) * key

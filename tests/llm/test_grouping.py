@@ -1,6 +1,7 @@
 """Sharding, URL rules, near duplicates, string tiling and text order fingerprints."""
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -97,3 +98,69 @@ def test_text_order_fingerprints(spark, odd_docs):
     same, swapped = order_minhash.fingerprint(text), order_minhash.fingerprint(text[1000:] + text[:1000])
     assert order_minhash.likeness(same, order_minhash.fingerprint(text[:1990])) > 0.8 > order_minhash.likeness(same, swapped)
     assert order_minhash.fingerprint_edits(odd_docs.limit(0)).count() == 0
+
+
+def test_fingerprints_equal_a_plain_order_minhash():
+    """Made-up texts in which k-mers repeat: numbered k-mers, the least of them per key, in text order."""
+
+    def plain(text: str) -> list[int]:
+        mixed = lambda x: int(order_minhash.mix(np.array([x % 2**64], np.uint64))[0])
+        steps, keys, seen, kmers = order_minhash._STEPS.tolist(), order_minhash._KEYS.tolist(), {}, []
+        for i in range(len(text) - order_minhash.KMER + 1):
+            value = mixed(sum(ord(c) * step for c, step in zip(text[i:], steps)))
+            times = seen[value] = seen.get(value, -1) + 1
+            kmers.append((value, mixed(value + times) if times else value))
+        out = []
+        for key in keys:
+            least = sorted(range(len(kmers)), key=lambda i: (kmers[i][1] ^ key) * key % 2**64)[: order_minhash.CHOSEN]
+            total = key
+            for i in sorted(least):
+                total = mixed(total * 31 + kmers[i][0])
+            out.append(total >> 32)
+        return out
+
+    rng = np.random.default_rng(4)
+    once = "".join(rng.choice(list("abcdefgh "), 300))
+    for text in (once, once + once, once + once[:150], "ab" * 60):
+        assert order_minhash.fingerprint(text).tolist() == plain(text)
+    sketches = [order_minhash.fingerprint(text) for text in (once, once + once)]
+    assert order_minhash.likeness(*sketches) > 0.2
+
+
+def test_tiling_equals_a_plain_search():
+    def plain(doc: list[int], item: list[int], least: int) -> list[bool]:
+        unused, covered = [True] * len(doc), [False] * len(item)
+        for length in range(min(len(doc), len(item)), least - 1, -1):
+            for j in range(len(item) - length + 1):
+                for i in range(len(doc) - length + 1):
+                    if doc[i : i + length] == item[j : j + length] and all(unused[i : i + length]) and not any(covered[j : j + length]):
+                        unused[i : i + length], covered[j : j + length] = [False] * length, [True] * length
+        return covered
+
+    rng = np.random.default_rng(5)
+    for _ in range(150):
+        item = rng.integers(0, 12, rng.integers(3, 40))
+        cuts = [item[a : a + rng.integers(2, 20)] for a in rng.integers(0, len(item), 4)]
+        doc = np.concatenate([np.append(cut, rng.integers(0, 30, rng.integers(0, 4))) for cut in cuts])
+        got = decontamination.tile(decontamination.mix(doc.astype(np.uint64)), decontamination.mix(item.astype(np.uint64)), 3)
+        assert got.tolist() == plain(doc.tolist(), item.tolist(), 3)
+
+
+def test_long_texts_are_tiled_fast():
+    rng = np.random.default_rng(6)
+    doc, item = (rng.integers(0, 2**63, n, np.uint64) for n in (100_000, 2_000))
+    for k in range(0, 2_000, 50):  # scattered pieces of many lengths
+        doc[k * 40 : k * 40 + 5 + k % 40] = item[k : k + 5 + k % 40]
+    began = time.process_time()
+    assert 0.2 < decontamination.tile(doc, item, 5).mean() < 0.8
+    assert time.process_time() - began < 1
+
+
+def test_leaks_are_found_whatever_the_signs_and_script(spark):
+    """Made-up benchmark items that stand in documents with other spaces, quotes and dashes."""
+    english, japanese = 'the "old" mill - by the river - grinds no more corn', "古い水車は川のそばで静かに回っている"
+    texts = {1: "So: " + english, 2: english.replace(" ", "\u00a0"), 3: "x " + english.replace('"', "\u201d").replace("-", "\u2014"), 4: "昔、" + japanese + "。", 5: "川と水車"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, english), (2, japanese)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (4, 2)}
