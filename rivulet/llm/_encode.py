@@ -12,13 +12,14 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 #: Entries kept by a cache before it starts anew.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 1_000_000
 #: Letters and plain signs (no apostrophe, no marks of special tokens) change class only between tokens.
 _PLAIN = re.compile(r"[\n!-&(-;=\-{}~A-Za-zÀ-ÖØ-öø-ÿ]*")
 _RUNS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[^A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -51,6 +52,8 @@ class Encoder:
         self.tokenizer = load_tokenizer(name)
         self.pieces: dict[str, bytes | None] = {}  # ids of a piece with the space before it
         self.runs: dict[str, bytes] = {}  # ids of a run of letters or of signs
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
 
     def whole(self, text: str) -> bytes:
         """Token ids by a single call of the library."""
@@ -58,35 +61,61 @@ class Encoder:
 
     def batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each whole text as little-endian unsigned 32-bit integers."""
+        if len(self.pieces) > CACHE_ENTRIES:
+            self.pieces.clear()
+        if len(self.runs) > CACHE_ENTRIES:
+            self.runs.clear()
         split = [text.split(" ") for text in texts]
-        self._learn(set().union(*split), {parts[0] for parts in split})
-        get, out = self.pieces.__getitem__, []
-        for text, (first, *rest) in zip(texts, split):
-            ids = list(map(get, rest))
+        heads = [self._cut("", parts[0]) for parts in split]
+        self._learn_runs({run for head in heads if head for run in head})
+        pieces = list(chain.from_iterable(split))
+        ids = list(map(self.pieces.get, pieces))
+        missing = [k for k, known in enumerate(ids) if known is None]
+        self._learn({pieces[k] for k in missing}.difference(self.pieces))
+        for k in missing:
+            ids[k] = self.pieces[pieces[k]]
+        out, end = [], 0
+        for text, parts, head in zip(texts, split, heads):
+            rest = ids[end + 1 : end + len(parts)]
+            end += len(parts)
             if not text:
                 out.append(b"")
-            elif None in ids or not (head := self._cut("", first)):
+            elif head is None or None in rest:
                 out.append(self.whole(text))
             else:
-                out.append(b"".join([*map(self.runs.__getitem__, head), *ids]))
+                out.append(b"".join([*map(self.runs.__getitem__, head), *rest]))
         return out
 
-    def _learn(self, pieces: set[str], firsts: set[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         """Cache the ids of all pieces; None where only the whole text can tell."""
-        if len(self.pieces) > CACHE_ENTRIES:
-            self.pieces.clear()
-        if len(self.runs) > CACHE_ENTRIES:
-            self.runs.clear()
-        cuts = {piece: self._cut(" ", piece) for piece in pieces.difference(self.pieces)}
-        new = {run for cut in (*cuts.values(), *(self._cut("", first) for first in firsts)) if cut for run in cut}
-        new = list(new.difference(self.runs))
+        joined = self._learn_joined(pieces) if self.spaced.any() else {}
+        cuts = {piece: self._cut(" ", piece) for piece in pieces if piece not in joined}
+        self._learn_runs({run for cut in cuts.values() if cut for run in cut})
+        run = self.runs.__getitem__
+        self.pieces.update(joined)
+        self.pieces.update((piece, b"".join(map(run, cut)) if cut else None) for piece, cut in cuts.items())
+
+    def _learn_joined(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of pieces encoded as one text; a token that begins with a space begins a piece."""
+        plain = [piece for piece in pieces if piece and piece.strip() == piece and "<|" not in piece]
+        if not plain:
+            return {}
+        (found,) = self.tokenizer.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        starts = (4 * np.flatnonzero(self.spaced[ids])).tolist()
+        if len(starts) != len(plain):
+            return {}
+        data = ids.tobytes()
+        return {piece: data[a:b] for piece, a, b in zip(plain, starts, [*starts[1:], len(data)])}
+
+    def _learn_runs(self, runs: set[str]) -> None:
+        """Cache the ids of all runs."""
+        new = list(runs.difference(self.runs))
         if new:  # one call for all; the library says which ids belong to which run
             found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
             bounds = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new) + 1))
             self.runs.update((run, ids[a:b]) for run, a, b in zip(new, bounds, bounds[1:]))
-        run = self.runs.__getitem__
-        self.pieces.update((piece, b"".join(map(run, cut)) if cut else None) for piece, cut in cuts.items())
 
     @staticmethod
     def _cut(lead: str, piece: str) -> list[str] | None:
