@@ -4,9 +4,8 @@ Encoding works off an agenda of possible merges, best piece first.  Each candida
 is skipped with a given probability, decided by a hash keyed with the seed, so the
 same seed gives the same segmentation on every machine and another seed (say, for
 each epoch) another one.  Without dropout the ids are those of the sentencepiece
-library.  Each word has many variants, segmented when first met and then taken from
-a cache; a hash of the seed, the document and the word's place chooses among them, so
-a word's pieces vary within a run and even within a document.
+library.  Each word has many variants; a hash of the seed, the document and the word's
+place chooses among them, so a word's pieces vary within a run and even within a document.
 """
 
 from collections.abc import Iterator
@@ -23,22 +22,34 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rivulet.llm._encode import ship_tokenizer
+from rivulet.llm._words import mix
 from rivulet.llm.linear import byte_slices
 from rivulet.session import ship_package
 
 SPACE = "▁"  # how pieces write a space
-#: Variants kept by a cache, and bytes of their ids, before it starts anew.
-CACHE_ENTRIES, CACHE_BYTES = 500_000, 32 << 20
+#: Units kept by a cache, and their symbols, before it starts anew.
+CACHE_ENTRIES, CACHE_SYMBOLS = 1_000_000, 16 << 20
 #: Longer units are segmented one by one.
 SHORT_CHARS = 64
 _UNITS = pattern(r" *[^ ]+| +$")
 _RUNS = pattern(r" *[^\W\d_²³¹¼½¾]+| *(?:[^\w ]|[\d_²³¹¼½¾])+| +")
 _MASK = (1 << 64) - 1
+_STEP = 0x9E3779B97F4A7C15
 _NEVER = np.iinfo(np.int32).max
 #: Units whose agendas advance together.
 TOGETHER = 4096
 
 
+def place(left: np.ndarray, middle: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A merge of the symbols from ``left`` and ``middle``, the second ending at ``stop``, as a number."""
+    return (left << 40 | middle << 20 | stop).astype(np.uint64)
+
+
+def skipped(keys: np.ndarray, places: np.ndarray, limit: int) -> np.ndarray:
+    """Whether the keyed hash skips each merge."""
+    return ((keys ^ places) * np.uint64(_STEP)) >> np.uint64(32) < limit
+
+
 class Vocabulary:
     """Pieces of a BPE model with byte fallback: merge priorities, and the bytes of every id."""
 
@@ -79,42 +90,24 @@ class Vocabulary:
                     joins.append((left[1] * size + right[1], i))
         self.pairs, self.joined = np.array(sorted(joins) or [(-1, 0)], np.int64).T.copy()
 
-    def segment_all(self, units: list[str], keys: list[int], limit: int) -> list[bytes]:
-        """What ``segment`` gives for each unit; the agendas of short units advance together, a merge at a time."""
-        out: list[bytes] = [b""] * len(units)
-        order = sorted(range(len(units)), key=lambda k: len(units[k]))
-        for at in range(0, len(order), TOGETHER):
-            some = order[at : at + TOGETHER]
-            width = max(1, min(SHORT_CHARS, len(units[some[-1]])))
-            points = np.frombuffer("".join(units[k][:width].ljust(width, "\0") for k in some).encode("utf-32-le", "surrogatepass"), "<u4")
-            sizes = np.array([len(units[k]) for k in some])
-            symbols = self.symbols[points.reshape(-1, width)]
-            known = (sizes <= width) & ((symbols >= 0) | (np.arange(width) >= sizes[:, None])).all(axis=1)
-            for k in np.flatnonzero(~known):  # long units, and characters written as bytes
-                out[some[k]] = self.segment(units[some[k]], keys[some[k]], limit)
-            rows = np.flatnonzero(known)
-            merged = self._advance(symbols[rows], sizes[rows], np.array([keys[some[k]] for k in rows], np.uint64), limit)
-            ends = np.cumsum((merged >= 0).sum(axis=1)) * 4
-            ids = merged[merged >= 0].astype("<i4").tobytes()
-            for k, a, b in zip(rows.tolist(), [0, *ends.tolist()], ends.tolist()):
-                out[some[k]] = ids[a:b]
-        return out
-
-    def _advance(self, symbols: np.ndarray, sizes: np.ndarray, keys: np.ndarray, limit: int) -> np.ndarray:
-        """Merge the symbols of each row, best candidate first; -1 stands where a symbol was merged away."""
+    def advance(self, symbols: np.ndarray, sizes: np.ndarray, keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Merge the symbols of each row, best candidate first; -1 stands where a symbol was merged away.
+
+        Returns the symbols, and row and place of each merge.
+        """
         count, width = symbols.shape
         symbols = np.where(np.arange(width) < sizes[:, None], symbols, -1)
         end = np.tile(np.arange(1, width + 1), (count, 1))
         before = np.tile(np.arange(-1, width), (count, 1))
         agenda, joined = np.full((count, width), _NEVER, np.int32), np.zeros((count, width), np.int64)
+        rows, places = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
 
         def propose(row: np.ndarray, left: np.ndarray, middle: np.ndarray) -> None:
             pair = symbols[row, left] * len(self.places) + symbols[row, middle]
             found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
             real = self.pairs[found] == pair
             if limit:
-                place = (left << 40 | middle << 20 | end[row, middle]).astype(np.uint64)
-                real &= ((keys[row] ^ place) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32) >= limit
+                real &= ~skipped(keys[row], place(left, middle, end[row, middle]), limit)
             joined[row, left] = self.joined[found]
             agenda[row, left] = np.where(real, self.places[self.joined[found]], _NEVER)
 
@@ -127,6 +120,8 @@ class Vocabulary:
             row, left = row[live], left[live]
             middle = end[row, left]
             stop = end[row, middle]
+            rows.append(row)
+            places.append(place(left, middle, stop))
             symbols[row, left], symbols[row, middle] = joined[row, left], -1
             end[row, left], before[row, stop] = stop, left
             agenda[row, left] = agenda[row, middle] = _NEVER
@@ -134,7 +129,7 @@ class Vocabulary:
             propose(row[more], left[more], stop[more])
             more = left > 0
             propose(row[more], before[row, left][more], left[more])
-        return symbols
+        return symbols, np.concatenate(rows), np.concatenate(places)
 
     def segment(self, unit: str, key: int, limit: int) -> bytes:
         """Ids (32 bits each) of a unit that no piece crosses; skips a merge if its hash is below ``limit``."""
@@ -154,7 +149,7 @@ class Vocabulary:
             _, left, middle, stop = heappop(agenda)
             if end[left] != middle or end[middle] != stop:
                 continue
-            if limit and ((key ^ (left << 40 | middle << 20 | stop)) * 0x9E3779B97F4A7C15 & _MASK) >> 32 < limit:
+            if limit and ((key ^ (left << 40 | middle << 20 | stop)) * _STEP & _MASK) >> 32 < limit:
                 continue
             end[left], end[middle] = stop, 0
             if stop < size:
@@ -176,51 +171,133 @@ def _vocabulary(name: str) -> Vocabulary:
     return Vocabulary(SparkFiles.get(name))
 
 
+class Pool:
+    """Number sequences laid end to end, of which more can be added."""
+
+    def __init__(self, kind: type):
+        self.values, self.starts, self.sizes = np.zeros(1 << 16, kind), np.zeros(1 << 12, np.int64), np.zeros(1 << 12, np.int64)
+        self.used = self.count = 0
+
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        while self.used + len(values) > len(self.values):
+            self.values = np.concatenate([self.values, np.zeros_like(self.values)])
+        while self.count + len(sizes) > len(self.starts):
+            self.starts, self.sizes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes))
+        self.values[self.used : self.used + len(values)] = values
+        self.starts[self.count : self.count + len(sizes)] = self.used + np.cumsum(sizes) - sizes
+        self.sizes[self.count : self.count + len(sizes)] = sizes
+        self.used, self.count = self.used + len(values), self.count + len(sizes)
+
+    def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sequences numbered ``at``, end to end, and their sizes."""
+        sizes = self.sizes[at]
+        return self.values[np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
+
+
 class DropoutEncoder:
-    """Encodes texts of one seed and dropout probability."""
+    """Encodes texts of one seed and dropout probability.
+
+    Every unit is segmented once without dropout.  A variant whose hashes skip none of
+    the merges made there has the same segmentation; only the others are worked out.
+    """
 
     def __init__(self, vocabulary: Vocabulary, seed: int, dropout: float, variants: int):
-        self.vocabulary, self.seed, self.limit = vocabulary, seed, int(dropout * (1 << 32))
+        self.vocabulary, self.limit, self.variants = vocabulary, int(dropout * (1 << 32)), variants
+        self.seed = np.uint64(xxh64_intdigest(b"", seed & _MASK))
         self.cut = (_RUNS if vocabulary.pure else _UNITS).findall
-        self.cache: list[dict[str, bytes]] = [{} for _ in range(variants if self.limit else 1)]
-        self.held = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.units: list[str] = []
+        self.hashes = np.zeros(0, np.uint64)
+        self.symbols, self.ids, self.merges = Pool(np.int32), Pool(np.int32), Pool(np.uint64)
 
-    def _choose(self, documents: np.ndarray, sizes: np.ndarray) -> list[int]:
+    def _choose(self, documents: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The variant of each unit, for texts of ``sizes`` units, by document and place."""
-        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        mixed = np.repeat(documents.astype(np.uint64), sizes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= np.uint64(xxh64_intdigest(b"", self.seed & _MASK))
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-        return ((mixed >> np.uint64(32)) % np.uint64(len(self.cache))).tolist()
-
-    def _learn(self, new: list[tuple[int, str]]) -> None:
-        """Cache the ids of units in the given variants."""
-        units = [unit for _, unit in new]
-        keys = [xxh64_intdigest(unit, (self.seed * 1_000_003 + variant) & _MASK) for variant, unit in new]
-        for (variant, unit), ids in zip(new, self.vocabulary.segment_all(units, keys, self.limit)):
-            self.cache[variant][unit] = ids
-            self.held += len(ids)
-
-    def batch(self, texts: list[str], documents: np.ndarray) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers; a text is led by a space, as the model expects.
+        at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        mixed = np.repeat(documents.astype(np.uint64), sizes) + at.astype(np.uint64) * np.uint64(_STEP)
+        return (mix(mixed ^ self.seed) >> np.uint64(32)) % np.uint64(self.variants)
+
+    def _learn(self, units: list[str]) -> None:
+        """Number new units and keep their symbols, and the ids and merges of their plain segmentation."""
+        self.numbers.update(zip(units, range(len(self.units), len(self.units) + len(units))))
+        self.units += units
+        self.hashes = np.append(self.hashes, np.array([xxh64_intdigest(unit) for unit in units], np.uint64))
+        sizes = np.array([len(unit) for unit in units], np.int64)
+        points = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), "<u4")
+        symbols = self.vocabulary.symbols[points]
+        owner = np.repeat(np.arange(len(units)), sizes)
+        alone = sizes > SHORT_CHARS  # long units, and characters written as bytes
+        alone[owner[symbols < 0]] = True
+        self.symbols.add(symbols[~alone[owner]], np.where(alone, 0, sizes))
+        at = np.arange(self.symbols.count - len(units), self.symbols.count)
+        ids, counts, row, places = self._advance(at, np.zeros(len(units), np.uint64), 0)
+        order = np.argsort(row, kind="stable")
+        self.ids.add(ids, counts)
+        self.merges.add(places[order], np.bincount(row, minlength=len(units)))
+
+    def _advance(self, units: np.ndarray, keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of units under the given keys, end to end, their numbers, and each merge's unit and place; units of like size advance together."""
+        sizes = self.symbols.sizes[units]
+        order = np.argsort(sizes, kind="stable")
+        counts, rows, places, found = np.zeros(len(units), np.int64), [], [], []
+        for k in range(0, len(order), TOGETHER):
+            some = order[k : k + TOGETHER]
+            width = max(1, int(sizes[some[-1]]))
+            inside = np.arange(width) < sizes[some][:, None]
+            symbols = np.full(inside.shape, -1, np.int64)
+            symbols[inside] = self.symbols.take(units[some])[0]
+            merged, row, where = self.vocabulary.advance(symbols, sizes[some], keys[some], limit)
+            counts[some] = (merged >= 0).sum(axis=1)
+            found.append(merged[merged >= 0])
+            rows.append(some[row])
+            places.append(where)
+        made = Pool(np.int32)
+        made.add(np.concatenate([*found, np.zeros(0, np.int64)]), counts[order])
+        back = np.empty(len(order), np.int64)
+        back[order] = np.arange(len(order))
+        return made.take(back)[0], counts, np.concatenate([*rows, np.zeros(0, np.int64)]), np.concatenate([*places, np.zeros(0, np.uint64)])
+
+    def batch(self, texts: list[str], documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts, end to end, and where each text's begin; a text is led by a space, as the model expects.
 
         ``documents`` holds a 64-bit hash of each text's document.
         """
-        if sum(map(len, self.cache)) > CACHE_ENTRIES or self.held > CACHE_BYTES:
-            for known in self.cache:
-                known.clear()
-            self.held = 0
+        if len(self.units) > CACHE_ENTRIES or self.symbols.used > CACHE_SYMBOLS:
+            self._forget()
         split = [self.cut(f" {text}") if text else [] for text in texts]
         sizes = np.array([len(units) for units in split], np.int64)
-        units, chosen = list(chain.from_iterable(split)), self._choose(documents, sizes)
-        found = list(map(dict.get, map(self.cache.__getitem__, chosen), units))
-        missing = [k for k, ids in enumerate(found) if ids is None]
-        self._learn(list({(chosen[k], units[k]) for k in missing}))
-        for k in missing:
-            found[k] = self.cache[chosen[k]][units[k]]
-        ends = np.cumsum(sizes).tolist()
-        return [b"".join(found[a:b]) for a, b in zip([0, *ends], ends)]
+        units = list(chain.from_iterable(split))
+        numbers = list(map(self.numbers.get, units))
+        if None in numbers:
+            self._learn(list(dict.fromkeys(unit for unit, number in zip(units, numbers) if number is None)))
+            numbers = list(map(self.numbers.__getitem__, units))
+        at = np.array(numbers, np.int64)
+        variants = self._choose(documents, sizes)
+        keys = mix(self.hashes[at] + variants * np.uint64(_STEP) ^ self.seed)
+
+        source = Pool(np.int32)  # ids of units that need their own segmentation
+        own = np.zeros(len(at), np.int64)
+        alone = np.flatnonzero(self.symbols.sizes[at] == 0)
+        rare = [np.frombuffer(self.vocabulary.segment(units[k], int(keys[k]), self.limit), "<i4") for k in alone]
+        if self.limit:
+            places, merges = self.merges.take(at)
+            hit = np.concatenate([[0], np.cumsum(skipped(np.repeat(keys, merges), places, self.limit))])
+            ends = np.cumsum(merges)
+            changed = np.flatnonzero(hit[ends] > hit[ends - merges])
+            drawn = at[changed] * self.variants + variants[changed].astype(np.int64)
+            _, first, same = np.unique(drawn, return_index=True, return_inverse=True)
+            ids, counts, _, _ = self._advance(at[changed[first]], keys[changed[first]], self.limit)
+            source.add(ids, counts)
+            own[changed] = same + 1
+        own[alone] = source.count + 1 + np.arange(len(alone))
+        source.add(np.concatenate([*rare, np.zeros(0, np.int32)]), np.array([len(x) for x in rare], np.int64))
+
+        counts = np.where(own > 0, source.sizes[own - 1], self.ids.sizes[at])
+        out, mine = np.empty(counts.sum(), np.int32), np.repeat(own > 0, counts)
+        out[mine], out[~mine] = source.take(own[own > 0] - 1)[0], self.ids.take(at[own == 0])[0]
+        return out, np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(sizes)])]
 
 
 @lru_cache(maxsize=2)
@@ -238,11 +315,6 @@ def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -> l
     return [data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]  # without the leading space
 
 
-def _joined(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Id sequences laid end to end, and where each begins."""
-    return np.frombuffer(b"".join(found), "<i4"), np.cumsum([0, *(len(x) // 4 for x in found)])
-
-
 def encode_pieces(
     docs: DataFrame,
     model_file: str,
@@ -269,14 +341,14 @@ def encode_pieces(
     def encoded(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = _shared_encoder(name, seed, dropout, variants)
         for texts, documents in parts:
-            found, same = [], []
+            same, found, bounds = [], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
             for part in byte_slices(texts):
                 values = part.fill_null("").to_pylist()
-                made = encoder.batch(values, documents.slice(len(found), len(part)).to_numpy())
-                same += map(str.__eq__, values, decode_ids(encoder.vocabulary, *_joined(made)))
-                found += made
-            values, bounds = _joined(found)
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+                made, cuts = encoder.batch(values, documents.slice(len(same), len(part)).to_numpy())
+                same += map(str.__eq__, values, decode_ids(encoder.vocabulary, made, cuts))
+                found.append(made)
+                bounds.append(bounds[-1][-1] + cuts[1:])
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(bounds), pa.int32()), pa.array(np.concatenate(found)))
             yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], names=["ids", "restored"])
 
     made = docs.withColumn("__made", encoded(F.col(text), F.xxhash64(F.col(key))))

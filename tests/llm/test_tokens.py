@@ -79,7 +79,17 @@ def test_dropout_varies_a_word_within_a_run(spark):
 def test_agendas_advanced_together_equal_single_ones():
     vocabulary = merge_dropout.Vocabulary(PIECES)
     rng = random.Random(9)  # made-up words, some with characters that no piece holds, some long
-    units = ["", " ", "a", *("".join(rng.choice(" abcdeinorst日\0") for _ in range(rng.randint(1, 90))) for _ in range(300))]
-    keys = [rng.getrandbits(64) for _ in units]
-    for limit in (0, 1 << 30):
-        assert vocabulary.segment_all(units, keys, limit) == [vocabulary.segment(u, k, limit) for u, k in zip(units, keys)]
+    words = ["".join(rng.choice("abcdeinorst日\0") for _ in range(rng.randint(1, 90))) for _ in range(300)]
+    texts = ["", " ", "a  ", *(" ".join(rng.choices(words, k=40)) for _ in range(50))]
+    documents = np.arange(len(texts), dtype=np.uint64)
+    for dropout in (0.0, 0.1, 0.6):
+        encoder = merge_dropout.DropoutEncoder(vocabulary, 7, dropout, 4)
+        for _ in range(2):  # the second time from the cache
+            ids, bounds = encoder.batch(texts, documents)
+            for k, text in enumerate(texts):
+                units = encoder.cut(f" {text}") if text else []
+                chosen = encoder._choose(documents[k : k + 1], np.array([len(units)]))
+                hashes = np.array([encoder.hashes[encoder.numbers[unit]] for unit in units], np.uint64)
+                keys = merge_dropout.mix(hashes + chosen * np.uint64(merge_dropout._STEP) ^ encoder.seed)
+                want = b"".join(vocabulary.segment(unit, int(key), encoder.limit) for unit, key in zip(units, keys))
+                assert ids[bounds[k] : bounds[k + 1]].tobytes() == want
