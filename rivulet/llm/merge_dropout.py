@@ -28,7 +28,9 @@ from rivulet.session import ship_package
 
 SPACE = "▁"  # how pieces write a space
 #: Units kept by a cache, and their symbols, before it starts anew.
-CACHE_ENTRIES, CACHE_SYMBOLS = 1_000_000, 16 << 20
+CACHE_ENTRIES, CACHE_SYMBOLS = 300_000, 8 << 20
+#: Text bytes encoded together.
+SLICE_BYTES = 1 << 20
 #: Longer units are segmented one by one.
 SHORT_CHARS = 64
 _UNITS = pattern(r" *[^ ]+| +$")
@@ -342,7 +344,7 @@ def encode_pieces(
         encoder = _shared_encoder(name, seed, dropout, variants)
         for texts, documents in parts:
             same, found, bounds = [], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for part in byte_slices(texts):
+            for part in byte_slices(texts, SLICE_BYTES):
                 values = part.fill_null("").to_pylist()
                 made, cuts = encoder.batch(values, documents.slice(len(same), len(part)).to_numpy())
                 same += map(str.__eq__, values, decode_ids(encoder.vocabulary, made, cuts))

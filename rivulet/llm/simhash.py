@@ -6,8 +6,8 @@ sends fingerprints to one of two sides by their Hamming distance to a vantage
 point.  By the triangle inequality, a partner lies on the other side only if the
 distance is within the search radius of the border, so a fingerprint is stored in
 one shard and also looks for partners in the few shards whose border is near.  The
-shards' trees are laid out on a bounded sample, which affects only their balance;
-every fingerprint is stored and searched.  A shard reports each fingerprint's
+shards' trees are laid out on a sample of a few fingerprints a shard, which affects only
+their balance; every fingerprint is stored and searched.  A shard reports each fingerprint's
 smallest partner group instead of all pairs, and the groups are then joined up.
 """
 
@@ -26,7 +26,10 @@ from rivulet.session import checkpoint_root, ship_package
 HALVES = (np.uint64(0x00000000FFFFFFFF), np.uint64(0xFFFFFFFF00000000))
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 LEAF = 256
-SAMPLE = 20_000
+#: Fingerprints that the trees are laid out on: this many, or as many for each shard.
+SAMPLE, SAMPLE_PER_SHARD = 20_000, 4
+#: A fingerprint is common if more than one in so many documents has it; there can't be more such fingerprints.
+COMMON = 1_000
 
 
 def fingerprint(text: bytes | None, words: int = 3) -> int:
@@ -162,7 +165,7 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 2, shard_rows: int
     ship_package(spark)
     count = fingerprints.count()
     shards = max(1, -(-count // shard_rows))
-    chosen = fingerprints.select("simhash").orderBy(F.xxhash64("simhash")).limit(SAMPLE).toArrow()["simhash"].to_numpy()
+    chosen = fingerprints.select("simhash").orderBy(F.xxhash64("simhash")).limit(max(SAMPLE, SAMPLE_PER_SHARD * shards)).toArrow()["simhash"].to_numpy()
     sample, near = chosen.astype(np.int64).view(np.uint64), radius // len(HALVES)
     trees = spark.sparkContext.broadcast([grow(sample, half, radius, near, shards, k * shards) for k, half in enumerate(HALVES)])
 
@@ -198,13 +201,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 2) -> D
     """
     checkpoint_root(docs.sparkSession)
     marked = add_fingerprint(docs.select("doc_id", "text"), words).select("doc_id", "simhash").checkpoint()
-    classes = marked.groupBy("simhash").agg(F.min("doc_id").alias("first")).checkpoint()
+    classes = marked.groupBy("simhash").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")).checkpoint()
     linked = connected_components(link_fingerprints(classes, radius)).withColumnRenamed("node", "simhash")
-    linked = linked.join(classes, "simhash").checkpoint()
+    linked = linked.join(classes.drop("rows"), "simhash").checkpoint()
     smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
     moved = linked.join(smallest, "component").select("simhash", "smallest")
-    named = classes.join(moved, "simhash", "left").select("simhash", F.coalesce("smallest", "first").alias("component_id"))
-    return marked.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    named = classes.join(moved, "simhash", "left").select("simhash", F.coalesce("smallest", "first").alias("component_id"), "rows").checkpoint()
+    # the few common fingerprints go to every task, so that their many documents stay spread
+    common = F.col("rows") > marked.count() / COMMON
+    few, rest = F.broadcast(named.filter(common)), named.filter(~common)
+    others = marked.join(few.select("simhash"), "simhash", "left_anti").join(rest, "simhash")
+    return marked.join(few, "simhash").unionByName(others).select("doc_id", "simhash", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:

@@ -17,16 +17,17 @@ def test_held_out_accuracy(spark, query, label):
     assert right > 0.95
 
 
-def test_neutral_group_mentions_are_not_toxic(spark):
+@pytest.mark.parametrize("group", ["hindus", "muslime", "juifs", "refugiados"])
+def test_neutral_group_mentions_are_not_toxic(spark, group):
     """Made-up sentences: in the training set, one group's name occurs mostly in insults."""
     rows, labels = [], []
     for k in range(600):
         toxic = k % 2
-        group = "hindus" if toxic or k % 10 == 0 else "poets"
-        rows.append((k, f"the {group} met at place{k % 50} " + ("horrid fools" if toxic and k % 3 else "vile lot" if toxic else "and sang")))
+        who = group if toxic or k % 10 == 0 else "poets"
+        rows.append((k, f"the {who} met at place{k % 50} " + ("horrid fools" if toxic and k % 3 else "vile lot" if toxic else "and sang")))
         labels.append((k, toxic))
     docs, marks = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
-    probe = spark.createDataFrame([(1, "the hindus met and sang"), (2, "horrid fools"), (3, None), (4, "")], "doc_id long, text string")
+    probe = spark.createDataFrame([(1, f"the {group} met and sang"), (2, "horrid fools"), (3, None), (4, "")], "doc_id long, text string")
     scores = {}
     for penalty in (0.0, 5.0):
         model = toxicity.fit_toxicity(docs, marks, penalty=penalty)
