@@ -26,11 +26,6 @@ def fan_out(df: DataFrame, value: str, steps: int, step_col: str = "k", out_col:
                 (F.col(value).cast("bigint") + F.col(step_col)).alias(out_col))
 
 
-def with_unique_id(df: DataFrame, name: str = "uid") -> DataFrame:
-    """A unique, non-consecutive 64-bit id per row, assigned without a shuffle."""
-    return df.select(F.monotonically_increasing_id().alias(name), *df.columns)
-
-
 def min_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: Sequence[str]) -> DataFrame:
     """Per key, the whole row with the smallest ``order`` tuple (a partial aggregate)."""
     return df.groupBy(*keys).agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("_r")).select("_r.*")

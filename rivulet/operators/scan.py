@@ -29,6 +29,10 @@ def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _merged(how: str, a: str, b: str) -> Column:
+    return F.greatest(a, b) if how == "max" else F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+
+
 def keyed_prefix(
     df: DataFrame,
     keys: Sequence[str],
@@ -37,13 +41,16 @@ def keyed_prefix(
     values: dict[str, Column],
     how: str = "sum",
     inclusive: bool = True,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Add a running aggregate of each ``values`` column per key, in ``order``.
 
     ``how`` is ``"sum"`` or ``"max"``.  With ``inclusive`` the current row is
     part of its own prefix; otherwise only earlier rows are (null, or 0 for a
     sum, when there are none).  ``keys`` may be empty for one global scan.
-    ``chunk`` must not decrease along ``order`` within a key.
+    ``chunk`` must not decrease along ``order`` within a key.  ``carried`` (for keyed scans; one
+    row per key: the keys and the ``values`` columns) holds what earlier rows, kept
+    elsewhere, add up to; it is joined to the chunk totals, not to the rows.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
@@ -62,6 +69,10 @@ def keyed_prefix(
         *keys, *ck, *[agg(vk[name]).over(earlier_chunks).alias(f"_base_{name}") for name in values]
     )
 
+    if carried is not None:
+        earlier = carried.select(*keys, *[F.col(name).alias(f"_carried_{name}") for name in values])
+        offsets = offsets.join(earlier, keys, "left").select(*keys, *ck, *[_merged(how, f"_base_{name}", f"_carried_{name}").alias(f"_base_{name}") for name in values])
+
     frame_end = Window.currentRow if inclusive else -1
     in_chunk = (
         Window.partitionBy(*keys, *ck).orderBy(*_as_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
@@ -70,11 +81,7 @@ def keyed_prefix(
     joined = local.join(offsets, on=[*keys, *ck], how="inner")
     out = []
     for name in values:
-        base, loc = F.col(f"_base_{name}"), F.col(f"_local_{name}")
-        if how == "sum":
-            out.append((F.coalesce(base, F.lit(0)) + F.coalesce(loc, F.lit(0))).alias(name))
-        else:
-            out.append(F.greatest(base, loc).alias(name))
+        out.append(_merged(how, f"_base_{name}", f"_local_{name}").alias(name))
     drop = ck + list(vk.values()) + [f"_base_{n}" for n in values] + [f"_local_{n}" for n in values]
     return joined.select("*", *out).drop(*drop)
 

@@ -33,6 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.operators.scan import keyed_prefix
 from rivulet.session import ship_package
 
 # Device protocol: states, event types and legal transitions (state, event) -> next state.
@@ -184,10 +185,10 @@ def _compose(m: Machine):
     return run
 
 
-def _emit(m: Machine):
+def _emit(m: Machine, every: bool):
     def run(events: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
         if events.empty:
-            return pd.DataFrame({"key": [], "ord": [], "state": [], "ev": []})
+            return pd.DataFrame({"key": [], "ord": [], "state": [], "ev": [], "legal": []})
         events = events.sort_values(["key", "ord"], kind="stable")
         keys = events["key"].to_numpy()
         ev = events["ev"].to_numpy().astype(np.int64)
@@ -198,9 +199,10 @@ def _emit(m: Machine):
         seg_start = np.array([start_of.get(k, 0) for k in keys[starts_idx]], dtype=np.int64)
         per_row_start = np.repeat(seg_start, ends - starts_idx + 1)
         state = before[np.arange(len(ev)), per_row_start]
-        hit = m.alert[state, ev] == 1
-        return pd.DataFrame({"key": keys[hit], "ord": events["ord"].to_numpy()[hit],
-                             "state": state[hit].astype(np.int32), "ev": ev[hit].astype(np.int32)})
+        legal = m.alert[state, ev] == 0
+        hit = legal | ~legal if every else ~legal
+        return pd.DataFrame({"key": keys[hit], "ord": events["ord"].to_numpy()[hit], "state": state[hit].astype(np.int32),
+                             "ev": ev[hit].astype(np.int32), "legal": legal[hit]})
 
     return run
 
@@ -220,8 +222,21 @@ def _default_buckets(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _summary_from_blocks(blocks: DataFrame, m: Machine, compose_buckets: int) -> DataFrame:
+def _stored_blocks(stored: DataFrame, m: Machine) -> DataFrame:
+    """Stored states (key, state name) as blocks before all others, which lead from any state to the stored one."""
+    names = F.array(*[F.lit(s) for s in m.states])
+    state = F.coalesce(F.array_position(names, F.col("state")).cast("int") - 1, F.lit(0))
+    states = range(len(m.states))
+    return stored.select(
+        F.col("key").cast("long").alias("key"), F.lit(-1).cast("long").alias("block"), F.lit(0).cast("long").alias("events"),
+        F.lit(None).cast("long").alias("last_order"), *[state.alias(f"end{s}") for s in states],
+        *[F.lit(0).cast("long").alias(f"{count}{s}") for count in ("alerts", "done") for s in states])
+
+
+def _summary_from_blocks(blocks: DataFrame, m: Machine, compose_buckets: int, stored: DataFrame | None = None) -> DataFrame:
     summaries = blocks.groupBy("bucket", "block").applyInPandas(_summarise(m), summary_schema(len(m.states)))
+    if stored is not None:
+        summaries = summaries.unionByName(_stored_blocks(stored, m))
     ordered = summaries.repartition(compose_buckets, "key").sortWithinPartitions("key", "block")
     return ordered.mapInPandas(_compose(m), COMPOSED_SCHEMA)
 
@@ -254,23 +269,52 @@ def key_totals(summary: DataFrame, machine: Machine | None = None) -> DataFrame:
                       "completions", "last_order")
 
 
-def alerts(events: DataFrame, key: str, order: str, event: str, machine: Machine | None = None,
-           block_size: int = 1 << 20, buckets: int | None = None, compose_buckets: int | None = None) -> DataFrame:
-    """One row per illegal event: key, order value, state name and event name.
+def walk(events: DataFrame, key: str, order: str, event: str, machine: Machine | None = None, stored: DataFrame | None = None,
+         every: bool = True, block_size: int = 1 << 20, buckets: int | None = None,
+         compose_buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Each event with the state it met and whether it was legal, and the summary of the blocks.
 
-    The events are shuffled into blocks once; the block summaries and the
-    replay both read that one shuffle.
+    Columns: key, order value (``ord``), state name, event name, ``legal``.  Without
+    ``every`` only illegal events are returned.  ``stored`` (key, state) holds the states
+    in which earlier events left the keys.  The events are shuffled into blocks once;
+    the block summaries and the replay both read that one shuffle.
     """
     ship_package(events.sparkSession)
     m = machine or Machine()
     n_buckets = _default_buckets(events, buckets)
     b = _blocks(events, key, order, event, block_size, n_buckets)
-    summary = _summary_from_blocks(b, m, _default_buckets(events, compose_buckets))
-    starts = summary.select("key", "block", "start",
-                            F.pmod(F.xxhash64(F.col("key")), F.lit(n_buckets)).alias("bucket"))
+    summary = _summary_from_blocks(b, m, _default_buckets(events, compose_buckets), stored)
+    starts = summary.where("block >= 0").select("key", "block", "start", F.pmod(F.xxhash64(F.col("key")), F.lit(n_buckets)).alias("bucket"))
     raw = b.groupBy("bucket", "block").cogroup(starts.groupBy("bucket", "block")).applyInPandas(
-        _emit(m), "key long, ord long, state int, ev int")
-    states = F.array(*[F.lit(s) for s in m.states])
-    evs = F.array(*[F.lit(e) for e in m.events])
-    return raw.select("key", "ord", F.element_at(states, F.col("state") + 1).alias("state"),
-                      F.element_at(evs, F.col("ev") + 1).alias("event"))
+        _emit(m, every), "key long, ord long, state int, ev int, legal boolean")
+    states, evs = (F.array(*[F.lit(x) for x in names]) for names in (m.states, m.events))
+    named = raw.select("key", "ord", F.element_at(states, F.col("state") + 1).alias("state"),
+                       F.element_at(evs, F.col("ev") + 1).alias("event"), "legal")
+    return named, summary
+
+
+def alerts(events: DataFrame, key: str, order: str, event: str, machine: Machine | None = None,
+           block_size: int = 1 << 20, buckets: int | None = None, compose_buckets: int | None = None) -> DataFrame:
+    """One row per illegal event: key, order value, state name and event name."""
+    return walk(events, key, order, event, machine, None, False, block_size, buckets, compose_buckets)[0].drop("legal")
+
+
+def runs(events: DataFrame, key: str, order: str, event: str, machine: Machine | None = None, chunk: int = 1 << 16) -> DataFrame:
+    """Each key's ways through the machine, from the event that leaves the first state to the one that ends in the last.
+
+    Columns: key, ``first_order``, ``last_order`` (null while the run is open), ``path``
+    (the names of its legal events, joined) and ``alerts``.  A run is named by the order
+    value of its first event, which a chunked scan carries on to the run's other events,
+    so a key with very many events is spread over tasks.
+    """
+    m = machine or Machine()
+    steps = walk(events, key, order, event, m)[0]
+    ends = F.array(*[F.struct(F.lit(m.states[s]).alias("state"), F.lit(m.events[e]).alias("event")) for s, e in zip(*np.nonzero(m.done))])
+    begins = F.when(F.col("legal") & (F.col("state") == m.states[0]), F.col("ord"))
+    named = keyed_prefix(steps, ["key"], ["ord"], [F.floor(F.col("ord") / chunk)], {"first_order": begins}, how="max")
+    inside = named.where((F.col("state") != m.states[0]) | F.col("legal"))
+    ending = F.col("legal") & F.array_contains(ends, F.struct("state", "event"))
+    legal = F.sort_array(F.collect_list(F.when(F.col("legal"), F.struct("ord", "event"))))
+    return inside.groupBy("key", "first_order").agg(
+        F.max(F.when(ending, F.col("ord"))).alias("last_order"), F.array_join(legal["event"], "").alias("path"),
+        F.count_if(~F.col("legal")).alias("alerts"))

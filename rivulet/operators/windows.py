@@ -112,3 +112,18 @@ def sessions(df: DataFrame, keys: Sequence[str], ts_col: str, gap_ms: int, value
     allsess = inner.unionByName(stitched)
     return allsess.select(*keys, F.col("s").alias("session_start_ms"), F.col("e").alias("last_ts_ms"),
                           F.col("v").alias("n_sum"), F.col("t").cast("bigint").alias("ticks"))
+
+
+def merged_sessions(spans: DataFrame, keys: Sequence[str], gap_ms: int, chunk_col: str) -> DataFrame:
+    """Merge sessions (keys, session_start_ms, last_ts_ms, n_sum, ticks) that are at most ``gap_ms`` apart.
+
+    Sessions may overlap or hold one another.  ``chunk_col`` never decreases with the
+    start within a key.  As in :func:`sessions`, merging takes place per chunk, and what
+    earlier chunks reach to is carried on by a table of one row per key and chunk.
+    """
+    keys = list(keys)
+    reach = keyed_prefix(spans, keys, ["session_start_ms", "last_ts_ms"], [F.col(chunk_col)], {"_reach": F.col("last_ts_ms")}, how="max", inclusive=False)
+    begins = F.when(F.col("_reach").isNull() | (F.col("session_start_ms") > F.col("_reach") + gap_ms), F.col("session_start_ms"))
+    named = keyed_prefix(reach, keys, ["session_start_ms", "last_ts_ms"], [F.col(chunk_col)], {"_session": begins}, how="max")
+    return named.groupBy(*keys, F.col("_session").alias("session_start_ms")).agg(
+        F.max("last_ts_ms").alias("last_ts_ms"), F.sum("n_sum").alias("n_sum"), F.sum("ticks").alias("ticks"))

@@ -1,4 +1,4 @@
-"""Word jobs over lines of text: tokens, counts, running counts and count windows."""
+"""Word jobs over lines of text: tokens and counts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions import text as tx
-from rivulet.operators.scan import keyed_row_index
 
 TOKENIZERS = {
     "cased": lambda c: tx.word_tokens(c, lower=False),
@@ -29,36 +28,3 @@ def tokenize(lines: DataFrame, keep: Sequence[str], text_col: str = "value", mod
 def word_counts(tokens: DataFrame, token_col: str = "token", count_col: str = "n") -> DataFrame:
     """Occurrences per distinct token; Spark combines counts map-side before the shuffle."""
     return tokens.groupBy(F.col(token_col).alias("word")).agg(F.count(F.lit(1)).alias(count_col))
-
-
-def running_counts(tokens: DataFrame, order: Sequence[str | Column], chunk: Sequence[Column],
-                   token_col: str = "word", name: str = "running_count") -> DataFrame:
-    """Occurrences of each token so far, this one included, in ``order``.
-
-    A very frequent word is split into chunks (see :mod:`rivulet.operators.scan`),
-    so it is counted by many tasks, not one.
-    """
-    return keyed_row_index(tokens, [token_col], order, chunk, name=name)
-
-
-def count_window_totals(counts: DataFrame, size: int, slide: int, count_col: str = "n",
-                        block: int = 100_000) -> DataFrame:
-    """Firings of a per-word sliding count window over occurrences that each weigh 1.
-
-    A word fires at every ``slide``-th occurrence and sums the last
-    ``min(seen, size)`` occurrences; occurrences after the last firing never
-    fire.  With unit weights the totals follow from the word's count alone.
-    The firings of a word are generated in two steps - blocks of ``block``
-    firings, spread over partitions, then the firings of each block - so a
-    very frequent word's output is produced by many tasks.
-    """
-    fired = counts.where(F.col(count_col) >= slide).select(
-        "word", F.expr(f"{count_col} div {slide}").alias("_nwin"))
-    blocks = fired.select("word", "_nwin", F.explode(F.sequence(F.lit(0), F.expr(f"(_nwin - 1) div {block}")))
-                          .alias("_blk"))
-    blocks = blocks.repartition("word", "_blk")
-    first = F.col("_blk") * block + 1
-    last = F.least((F.col("_blk") + 1) * block, F.col("_nwin"))
-    windows = blocks.select("word", F.explode(F.sequence(first, last)).alias("window_no"))
-    return windows.select("word", F.col("window_no").cast("bigint").alias("window_no"),
-                          F.least(F.col("window_no") * slide, F.lit(size)).cast("bigint").alias("total"))

@@ -78,29 +78,6 @@ def top_speed_windows(spark: SparkSession, root: str) -> DataFrame:
                        F.get(parts, 4).cast("bigint").alias("fire_ts_ms"))
 
 
-def stream_top_speed_windows(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
-    """The top-speed job on a stream of log lines: parse bracketed records, keep per-car state,
-    and write the reports as text lines."""
-    from rivulet.streaming.keyed_state import delta_window_stream
-    from rivulet.streaming.replay import read_staged, run_available, stage_slices
-
-    lines = read_table(spark, root, "car_lines")
-    stage, out, ckpt = work_dir(spark, "cars-in"), work_dir(spark, "cars-out"), work_dir(spark, "cars-ckpt")
-    # a car's lines sit in one file in order, so slicing on line numbers keeps each car in order
-    stage_slices(lines, stage, "line_no", batches)
-    parsed = decode_telemetry(read_staged(spark, stage, lines.schema), dedupe=False).rows
-    fired = delta_window_stream(parsed, "car_id", ["path", "line_no"], "distance", "ts_ms", "speed", 50.0, 10_000)
-    text = fired.select(F.concat_ws(",", *[F.col(c).cast("string") for c in [*READING_COLS, "fire_ts_ms"]])
-                        .alias("value"))
-    run_available(text.writeStream.outputMode("append").format("text").option("path", out)
-                  .option("checkpointLocation", ckpt))
-    back = spark.read.schema("value string").text(out)
-    parts = F.split("value", ",", -1)
-    return back.select(F.get(parts, 0).cast("int").alias("car_id"), F.get(parts, 1).cast("int").alias("speed"),
-                       F.get(parts, 2).cast("double").alias("distance"), F.get(parts, 3).cast("bigint").alias("ts_ms"),
-                       F.get(parts, 4).cast("bigint").alias("fire_ts_ms"))
-
-
 def car_speed_tumbling(spark: SparkSession, root: str, size_ms: int = 10_000) -> DataFrame:
     """Readings, mean speed and top speed per car and tumbling event-time window."""
     start = (F.col("ts_ms") - F.pmod("ts_ms", F.lit(size_ms))).alias("window_start_ms")

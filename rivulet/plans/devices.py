@@ -12,6 +12,8 @@ from rivulet.session import ship_package, work_dir
 from rivulet.sources.feeds import decode_device_events, dotted_quad, encode_device_events
 from rivulet.sources.files import write_text
 from rivulet.sources.tables import read_table
+from rivulet.streaming import ledger
+from rivulet.streaming.incremental import IncrementalJob, Tables, feed_batches
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -50,11 +52,46 @@ def _ordinal_events(spark: SparkSession, root: str) -> DataFrame:
     return events(spark, root).select("address", "msg_offset", "ordinal")
 
 
-def state_machine_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Every illegal transition of a device's event sequence, in offset order per device."""
-    a = SM.alerts(_ordinal_events(spark, root), "address", "msg_offset", "ordinal")
-    return a.select(F.col("ord").alias("msg_offset"), F.col("key").cast("int").alias("address"),
-                    dotted_quad(F.col("key")).alias("address_text"), "state", F.col("event").alias("event_type"))
+def alerts_step(tables: Tables, batch: DataFrame) -> DataFrame:
+    """One batch of the alert job: decode, set bad messages aside, and go on from each device's last state."""
+    taken = tables.before("taken")
+    tables.save("taken", ledger.extended(taken, batch))
+    decoded = decode_device_events(ledger.untaken(batch, taken))
+    tables.save("rejects", decoded.rejects)
+    fresh = tables.save("events", decoded.rows.select("address", "msg_offset", "ordinal"))
+    found, summary = SM.walk(fresh, "address", "msg_offset", "ordinal", stored=tables.before("states"), every=False)
+    summary.persist()  # serves both the new states and the alerts
+    tables.save("states", SM.key_totals(summary).select("key", "state"))
+    return found
+
+
+def write_alert_lines(found: DataFrame, path: str) -> None:
+    """Alerts as lines 'Alert address: A, state: S, transition: T', each after its message's offset and a tab."""
+    line = F.format_string("%d\tAlert address: %d, state: %s, transition: %s", "ord", F.col("key").cast("int"), "state", "event")
+    write_text(found.select(line.alias("value")), path)
+
+
+def state_machine_alerts(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """Every illegal transition of a device's event sequence, found by a job that stops after each batch and resumes.
+
+    The rows are read back from the alert lines that the job writes.
+    """
+    job = IncrementalJob(spark, "device-alerts", alerts_step, write_alert_lines)
+    job.feed(feed_batches({"events": read_table(spark, root, "device_events")}, ["msg_offset"], batches))
+    part = lambda number: F.regexp_extract("value", r"^(\d+)\tAlert address: (-?\d+), state: (\w+), transition: (\w+)$", number)
+    address = part(2).cast("int")
+    return job.lines().select(part(1).cast("bigint").alias("msg_offset"), address.alias("address"), dotted_quad(address).alias("address_text"),
+                              part(3).alias("state"), part(4).alias("event_type"))
+
+
+def device_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every device's runs through the state machine: first event, times, path and alerts on the way."""
+    ev = events(spark, root)
+    found = SM.runs(ev, "address", "msg_offset", "ordinal")
+    times = ev.select("msg_offset", "broker_ts")
+    first, last = (times.toDF(order, name) for order, name in (("first_order", "started_at"), ("last_order", "ended_at")))
+    return found.join(first, "first_order").join(last, "last_order", "left").select(
+        F.col("first_order").alias("first_offset"), F.col("key").cast("int").alias("address"), "started_at", "ended_at", "path", "alerts")
 
 
 _WALK_SQL = """,
@@ -80,6 +117,16 @@ SELECT w.msg_offset, w.address, v.address_text, w.before_state AS state, w.event
 FROM walk w JOIN dev_valid v USING (msg_offset) WHERE w.alert"""
 
 
+DEVICE_RUNS_SQL = "WITH RECURSIVE " + DEVICE_EVENTS_CTE + _WALK_SQL + """,
+named AS (SELECT w.*, e.broker_ts, max(CASE WHEN w.before_state = 'Initial' AND NOT w.alert THEN w.msg_offset END)
+                   OVER (PARTITION BY w.address ORDER BY w.i) AS first_offset
+          FROM walk w JOIN (SELECT DISTINCT msg_offset, broker_ts FROM device_events) e USING (msg_offset))
+SELECT first_offset, address, min(broker_ts)::TIMESTAMPTZ AS started_at,
+       (max(broker_ts) FILTER (WHERE done))::TIMESTAMPTZ AS ended_at,
+       string_agg(event_type, '' ORDER BY i) FILTER (WHERE NOT alert) AS path, count(*) FILTER (WHERE alert) AS alerts
+FROM named WHERE before_state <> 'Initial' OR NOT alert GROUP BY first_offset, address"""
+
+
 def _summary(spark: SparkSession, root: str) -> DataFrame:
     return SM.key_totals(SM.run_summary(_ordinal_events(spark, root), "address", "msg_offset", "ordinal"))
 
@@ -101,33 +148,20 @@ def merge_device_state(current: DataFrame | None, batch: DataFrame, machine: SM.
     """Upsert step of the device state table: continue each device's walk from its stored state.
 
     The batch is summarised in blocks like any event table; each stored device
-    enters as a pseudo-block placed before the batch whose map sends every state
-    to the stored one, so composing per device continues from where it stopped.
+    enters as a block before the batch, so composing continues from where it stopped.
     A device's messages arrive in offset order, so those up to its ``last_offset``
     are redeliveries, and count once.
     """
     m = machine or SM.Machine()
     ship_package(batch.sparkSession)
-    n_s = len(m.states)
     batch = batch.dropDuplicates(["msg_offset"])
     if current is not None:
         applied = current.select("address", F.col("last_offset").alias("_applied"))
         batch = batch.join(applied, "address", "left").where("_applied is null or msg_offset > _applied").drop("_applied")
     buckets = SM._default_buckets(batch, None)
     blocks = SM._blocks(batch, "address", "msg_offset", "ordinal", 1 << 20, buckets)
-    summ = blocks.groupBy("bucket", "block").applyInPandas(SM._summarise(m), SM.summary_schema(n_s))
-    names = F.array(*[F.lit(s) for s in m.states])
-    if current is not None:
-        stored = F.coalesce(F.array_position(names, F.col("state")).cast("int") - 1, F.lit(0))
-        pseudo = current.select(
-            F.col("address").cast("long").alias("key"), F.lit(-1).cast("long").alias("block"),
-            F.lit(0).cast("long").alias("events"), F.lit(None).cast("long").alias("last_order"),
-            *[stored.alias(f"end{s}") for s in range(n_s)],
-            *[F.lit(0).cast("long").alias(f"alerts{s}") for s in range(n_s)],
-            *[F.lit(0).cast("long").alias(f"done{s}") for s in range(n_s)])
-        summ = summ.unionByName(pseudo)
-    composed = summ.repartition(buckets, "key").sortWithinPartitions("key", "block") \
-        .mapInPandas(SM._compose(m), SM.COMPOSED_SCHEMA)
+    stored = None if current is None else current.select(F.col("address").alias("key"), "state")
+    composed = SM._summary_from_blocks(blocks, m, buckets, stored)
     totals = SM.key_totals(composed, m)
     if current is None:
         return totals.select(F.col("key").cast("int").alias("address"), "state",

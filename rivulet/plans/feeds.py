@@ -11,8 +11,13 @@ from rivulet.plans._shared import materialized
 from rivulet.plans._sql import ORDERS_CTE, RATES_CTE
 from rivulet.session import work_dir
 from rivulet.sources.feeds import decode_orders, decode_rates
-from rivulet.sources.files import create_csv_table
+from rivulet.sources.files import create_csv_table, write_text
 from rivulet.sources.tables import read_table, table_exists
+from rivulet.streaming import ledger
+from rivulet.streaming.arrival import arrival_join_step, waiting_facts
+from rivulet.streaming.counts import count_windows_step
+from rivulet.streaming.incremental import IncrementalJob, Tables, feed_batches
+from rivulet.streaming.window_join import PAIRS, window_join_step
 
 ORDER_COLS = ["msg_offset", "ts_ms", "category", "subcategory", "currency", "price"]
 WINDOW_MS = 10_000
@@ -128,10 +133,24 @@ SELECT msg_offset, 'b' AS branch, ts_ms, category, subcategory, currency, price
 """
 
 
-def order_filter_union(spark: SparkSession, root: str) -> DataFrame:
-    """The union query over the order table registered as a named view."""
-    orders(spark, root).createOrReplaceTempView("orders_view")
-    return spark.sql(ORDER_FILTER_UNION_STATEMENT.format(view="orders_view"))
+def order_filter_union(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """The union query as streaming SQL: the order stream is a named view, and new result rows are appended.
+
+    Copies of a message that the broker delivers again are left out by its offset.
+    """
+
+    def query(stream: DataFrame) -> DataFrame:
+        decode_orders(stream, dedupe=False).rows.createOrReplaceTempView("order_stream")
+        return spark.sql(ORDER_FILTER_UNION_STATEMENT.format(view="order_stream"))
+
+    def step(tables: Tables, batch: DataFrame) -> DataFrame:
+        taken = tables.before("taken")
+        tables.save("taken", ledger.extended(taken, batch))
+        return ledger.untaken(batch, taken).distinct()
+
+    job = IncrementalJob(spark, "order-union", step)
+    job.feed(feed_batches({"orders": _topics(spark, root)["orders"]}, ["msg_offset"], batches), query)
+    return job.output("msg_offset bigint, branch string, ts_ms bigint, category string, subcategory int, currency string, price int")
 
 
 ORDER_FILTER_UNION_SQL = "WITH " + ORDERS_CTE + ORDER_FILTER_UNION_STATEMENT.format(view="orders_valid")
@@ -269,18 +288,18 @@ def _timely(spark: SparkSession, root: str):
     return o, r
 
 
-def order_rate_window_join(spark: SparkSession, root: str) -> DataFrame:
-    """Every timely order paired with every timely rate of its currency in the same 10 s window."""
-    o, r = _timely(spark, root)
-    o = o.where(~F.col("late")).select(F.col("msg_offset").alias("order_offset"), F.col("ts_ms").alias("order_ts_ms"),
-                                       "category", "subcategory", "currency", "price", "window_start")
-    r = r.where(~F.col("late")).select(F.col("msg_offset").alias("rate_offset"), F.col("ts_ms").alias("rate_ts_ms"),
-                                       F.col("currency").alias("rate_currency"), "rate",
-                                       F.col("window_start").alias("rate_window"))
-    pairs = o.join(r, (o.currency == r.rate_currency) & (o.window_start == r.rate_window), "inner")
-    return pairs.select("order_offset", "rate_offset", "order_ts_ms", "category", "subcategory", "currency", "price",
-                        "rate_ts_ms", "rate_currency", "rate", F.col("window_start").alias("window_start_ms"),
-                        (F.col("price").cast("bigint") * F.col("rate")).alias("amount"))
+def _topics(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {"orders": read_table(spark, root, "order_msgs"), "rates": read_table(spark, root, "rate_msgs")}
+
+
+def order_rate_window_join(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """Every timely order paired with every timely rate of its currency in the same 10 s window.
+
+    Both topics are read as streams, and the job stops after each batch and resumes.
+    """
+    job = IncrementalJob(spark, "order-rate-pairs", window_join_step(WINDOW_MS, ORDER_DELAY_MS, RATE_DELAY_MS))
+    job.feed(feed_batches(_topics(spark, root), ["msg_offset"], batches))
+    return job.output(PAIRS)
 
 
 _TIMELY_CTE = """,
@@ -340,27 +359,59 @@ UNION ALL
 SELECT 'rate' AS feed, msg_offset, ts_ms, ws AS window_start_ms, seen AS max_seen_ts_ms FROM r_seen WHERE seen >= ws + 10999"""
 
 
-def stream_order_rate_window_join(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
-    """The order-rate window join run as a stream over both feeds, stopped and resumed once;
-    returns the pairs appended to its output folder."""
-    from rivulet.streaming.window_join import run_window_join
-    return run_window_join(spark, read_table(spark, root, "order_msgs"), read_table(spark, root, "rate_msgs"),
-                           batches=batches)
-
-
-def stream_order_filter_union(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
-    """The order union query run as streaming SQL: the decoded order stream is registered as a
-    named view, queried with UNION ALL and emitted as an append stream into a folder."""
-    from rivulet.streaming.replay import read_staged, run_available, stage_slices
-
-    raw = read_table(spark, root, "order_msgs")
-    stage, out, ckpt = work_dir(spark, "orders-sql-in"), work_dir(spark, "orders-sql-out"), work_dir(spark, "orders-sql-ckpt")
-    stage_slices(raw, stage, "msg_offset", batches)
-    # a redelivered copy repeats its broker time, so copies are dropped under a watermark on it
-    stream = read_staged(spark, stage, raw.schema).withWatermark("broker_ts", "1 hour") \
-        .dropDuplicates(["msg_offset", "broker_ts"])
-    decode_orders(stream, dedupe=False).rows.createOrReplaceTempView("order_stream")
-    result = spark.sql(ORDER_FILTER_UNION_STATEMENT.format(view="order_stream"))
-    run_available(result.writeStream.outputMode("append").format("parquet").option("path", out)
-                  .option("checkpointLocation", ckpt))
-    return spark.read.schema(result.schema).parquet(out)
+def price_orders_on_arrival(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """Each order priced with the rate of its currency that was in force when the order arrived."""
+    topics = _topics(spark, root)
+    step = arrival_join_step(
+        lambda messages: decode_orders(messages, keep=["broker_ts"]).rows.select("msg_offset", "broker_ts", "currency", "price"),
+        lambda messages: decode_rates(messages, keep=["broker_ts"]).rows.select("msg_offset", "broker_ts", "currency", "rate"),
+        "currency", "broker_ts", "rate")
+    job = IncrementalJob(spark, "arrival-prices", step)
+    job.feed(feed_batches({"facts": topics["orders"], "versions": topics["rates"]}, ["broker_ts", "msg_offset"], batches))
+    job.finish(lambda tables: waiting_facts(tables, "currency", "broker_ts", "rate"))
+    priced = job.output("msg_offset bigint, currency string, price int, v_msg_offset bigint, v_rate int")
+    return priced.select(F.col("msg_offset").alias("order_offset"), "currency", "price", F.col("v_msg_offset").alias("rate_offset"),
+                         F.col("v_rate").alias("rate"), (F.col("price").cast("bigint") * F.col("v_rate")).alias("amount"))
+
+
+PRICE_ORDERS_ON_ARRIVAL_SQL = "WITH " + ORDERS_CTE + "," + RATES_CTE + """,
+o AS (SELECT v.*, m.broker_ts FROM orders_valid v JOIN (SELECT DISTINCT msg_offset, broker_ts FROM order_msgs) m USING (msg_offset)),
+r AS (SELECT v.*, m.broker_ts FROM rates_valid v JOIN (SELECT DISTINCT msg_offset, broker_ts FROM rate_msgs) m USING (msg_offset)),
+best AS (SELECT o.msg_offset, arg_max({'offset': r.msg_offset, 'rate': r.rate}, (r.broker_ts, r.msg_offset)) AS found
+         FROM o JOIN r ON r.currency = o.currency AND r.broker_ts <= o.broker_ts GROUP BY o.msg_offset)
+SELECT o.msg_offset AS order_offset, o.currency, o.price, found['offset'] AS rate_offset, found['rate'] AS rate,
+       CAST(o.price AS BIGINT) * found['rate'] AS amount
+FROM o LEFT JOIN best USING (msg_offset)"""
+
+
+def recent_order_value(spark: SparkSession, root: str, size: int = 10, slide: int = 5, batches: int = 2) -> DataFrame:
+    """Per category, after every fifth order, the total price of its last ten orders; written as text lines by a stream job."""
+    fields = "category string, window_no bigint, last_offset bigint, price_sum bigint"
+    decode = lambda messages: decode_orders(messages).rows.select("category", "msg_offset", "price")
+    line = F.to_json(F.struct("category", "window_no", F.col("msg_offset").alias("last_offset"), F.col("window_sum").alias("price_sum")))
+    step = count_windows_step(decode, "category", ["msg_offset"], "price", size, slide, "msg_offset")
+    job = IncrementalJob(spark, "recent-orders", step, lambda rows, path: write_text(rows.select(line.alias("value")), path))
+    job.feed(feed_batches({"orders": _topics(spark, root)["orders"]}, ["msg_offset"], batches))
+    return job.lines().select(F.from_json("value", fields).alias("row")).select("row.*")
+
+
+RECENT_ORDER_VALUE_SQL = "WITH " + ORDERS_CTE + """,
+placed AS (SELECT category, msg_offset, row_number() OVER w AS k,
+                  sum(price) OVER (PARTITION BY category ORDER BY msg_offset ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS total
+           FROM orders_valid WINDOW w AS (PARTITION BY category ORDER BY msg_offset))
+SELECT category, k // 5 AS window_no, msg_offset AS last_offset, total::BIGINT AS price_sum FROM placed WHERE k % 5 = 0"""
+
+
+def rate_validity_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The rate feed as a history table: one row per period in which a currency's rate held."""
+    return J.validity_periods(rates(spark, root), "currency", "ts_ms", ["msg_offset"], "rate").select(
+        "currency", F.col("valid_from").alias("valid_from_ms"), F.col("valid_to").alias("valid_to_ms"), "rate", "versions")
+
+
+RATE_VALIDITY_PERIODS_SQL = "WITH " + RATES_CTE + """,
+versions AS (SELECT currency, ts_ms, arg_max(rate, msg_offset) AS rate FROM rates_valid GROUP BY currency, ts_ms),
+marked AS (SELECT *, coalesce(rate <> lag(rate) OVER w, true) AS fresh FROM versions WINDOW w AS (PARTITION BY currency ORDER BY ts_ms)),
+named AS (SELECT *, max(CASE WHEN fresh THEN ts_ms END) OVER (PARTITION BY currency ORDER BY ts_ms) AS valid_from_ms FROM marked),
+periods AS (SELECT currency, valid_from_ms, any_value(rate) AS rate, count(*) AS versions FROM named GROUP BY currency, valid_from_ms)
+SELECT currency, valid_from_ms, lead(valid_from_ms) OVER (PARTITION BY currency ORDER BY valid_from_ms) AS valid_to_ms, rate, versions
+FROM periods"""

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import words as W
+from rivulet.operators.relational import top_n
 from rivulet.plans._shared import materialized
 from rivulet.session import work_dir
 from rivulet.sources.feeds import decode_posts
 from rivulet.sources.tables import read_table
+from rivulet.streaming.counts import running_counts_step, totals_step
+from rivulet.streaming.incremental import IncrementalJob, feed_batches
 
 TERM_CHUNK = 64  # posts per chunk when ordering one word's occurrences
 
@@ -52,39 +55,62 @@ def post_terms(spark: SparkSession, root: str) -> DataFrame:
     return _terms(spark, root)
 
 
-def post_word_running_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Each term of the English post stream with its running count in arrival order."""
-    t = _terms(spark, root).select("msg_offset", F.col("term_pos").alias("token_pos"), F.col("term").alias("word"))
-    chunk = [(F.col("msg_offset") / TERM_CHUNK).cast("bigint")]
-    return W.running_counts(t, ["msg_offset", "token_pos"], chunk).select(
-        "msg_offset", "token_pos", "word", "running_count")
-
-
-def running_word_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Final totals of the streaming word aggregate over English posts."""
-    from rivulet.streaming.aggregates import streaming_word_totals
-    return streaming_word_totals(spark, read_table(spark, root, "posts"))
-
-
-def stream_post_word_running_counts(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
-    """Running word counts of English posts, run as a stream of raw posts in offset order.
-
-    The stream parses JSON with the declared partial schema, drops redelivered
-    copies under a one-hour watermark on the receive time, and keeps one
-    counter per word as streaming state; rows are appended to an output folder.
-    """
-    from rivulet.sources.feeds import decode_posts
-    from rivulet.streaming.keyed_state import running_counts_stream
-    from rivulet.streaming.replay import read_staged, run_available, stage_slices
-
-    raw = read_table(spark, root, "posts")
-    stage, out, ckpt = work_dir(spark, "posts-rc-in"), work_dir(spark, "posts-rc-out"), work_dir(spark, "posts-rc-ckpt")
-    stage_slices(raw, stage, "msg_offset", batches)
-    stream = read_staged(spark, stage, raw.schema).withWatermark("received_at", "1 hour") \
-        .dropDuplicates(["msg_offset", "received_at"])
-    en = english_posts(decode_posts(stream.select("msg_offset", "value"), dedupe=False).rows)
-    terms = W.tokenize(en, ["msg_offset"], "text", "post", pos_col="token_pos", token_col="word")
-    counted = running_counts_stream(terms, "word", ["msg_offset", "token_pos"], ["msg_offset", "token_pos", "word"])
-    run_available(counted.writeStream.outputMode("append").format("parquet").option("path", out)
-                  .option("checkpointLocation", ckpt))
-    return spark.read.schema(counted.schema).parquet(out)
+def _stream_terms(messages: DataFrame) -> DataFrame:
+    """The terms of English posts, from raw messages."""
+    en = english_posts(decode_posts(messages.select("msg_offset", "value")).rows)
+    return W.tokenize(en, ["msg_offset"], "text", "post", pos_col="token_pos", token_col="word")
+
+
+def post_word_running_counts(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """Each term of the English post stream with its running count, appended batch by batch."""
+    chunk = [F.floor(F.col("msg_offset") / TERM_CHUNK)]
+    job = IncrementalJob(spark, "post-counts", running_counts_step(_stream_terms, ["msg_offset", "token_pos"], chunk, "msg_offset"))
+    job.feed(feed_batches({"posts": read_table(spark, root, "posts")}, ["msg_offset"], batches))
+    return job.output("msg_offset bigint, token_pos int, word string, running_count bigint")
+
+
+POST_TERMS_CTE = r"""
+posts_en AS (
+  SELECT DISTINCT msg_offset, received_at, json_extract_string(value, '$.text') AS txt FROM posts
+  WHERE CASE WHEN json_valid(value) THEN json_type(value, '$.text') = 'VARCHAR' AND json_type(value, '$.user.lang') = 'VARCHAR'
+             AND json_extract_string(value, '$.user.lang') = 'en' ELSE false END),
+post_parts AS (SELECT msg_offset, received_at, regexp_split_to_array(txt, '[ \t\n\r\f]+') AS parts FROM posts_en),
+terms AS (
+  SELECT msg_offset, received_at, lower(part) AS word, pos
+  FROM (SELECT msg_offset, received_at, unnest(parts) AS part, generate_subscripts(parts, 1) AS pos FROM post_parts)
+  WHERE part <> '')
+"""
+
+RUNNING_WORD_TOTALS_SQL = "WITH " + POST_TERMS_CTE + "SELECT word, count(*) AS total FROM terms GROUP BY word"
+
+
+def running_word_totals(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """Totals of English post terms, brought up to date by every batch of the post stream."""
+    job = IncrementalJob(spark, "word-totals", totals_step(_stream_terms, "msg_offset"))
+    job.feed(feed_batches({"posts": read_table(spark, root, "posts")}, ["msg_offset"], batches))
+    return job.table("totals")
+
+
+def trending_post_words(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Per hour, the words that rose most in the number of English posts using them, against the hour before."""
+    received = read_table(spark, root, "posts").groupBy("msg_offset").agg(F.min("received_at").alias("received_at"))
+    hour = F.floor(F.unix_seconds("received_at") / 3600)
+    words = _terms(spark, root).select("msg_offset", F.col("term").alias("word")).distinct()
+    counts = words.join(received, "msg_offset").groupBy(hour.alias("hour"), "word").agg(F.count(F.lit(1)).alias("n"))
+    # each count serves its own hour and, as the earlier one, the next
+    paired = counts.select("word", F.inline(F.array(
+        F.struct(F.col("hour").alias("hour"), F.col("n").alias("posts"), F.lit(0).cast("bigint").alias("posts_before")),
+        F.struct((F.col("hour") + 1).alias("hour"), F.lit(0).cast("bigint").alias("posts"), F.col("n").alias("posts_before")))))
+    change = paired.groupBy("hour", "word").agg(F.sum("posts").alias("posts"), F.sum("posts_before").alias("posts_before"))
+    rising = change.withColumn("rise", F.col("posts") - F.col("posts_before")).where("rise > 0")
+    best = top_n(rising, ["hour"], [F.col("rise").desc(), F.col("word")], top)
+    return best.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "rank", "word", "posts", "posts_before", "rise")
+
+
+TRENDING_POST_WORDS_SQL = "WITH " + POST_TERMS_CTE + """,
+hourly AS (SELECT epoch(received_at)::BIGINT // 3600 AS h, word, count(DISTINCT msg_offset) AS n
+           FROM (SELECT * REPLACE (date_trunc('second', received_at) AS received_at) FROM terms) GROUP BY ALL),
+change AS (SELECT a.h, a.word, a.n AS posts, coalesce(b.n, 0) AS posts_before, a.n - coalesce(b.n, 0) AS rise
+           FROM hourly a LEFT JOIN hourly b ON b.word = a.word AND b.h = a.h - 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY rise DESC, word) AS rank FROM change WHERE rise > 0)
+SELECT make_timestamptz(h * 3600000000) AS hour_start, rank::INTEGER AS rank, word, posts, posts_before, rise FROM ranked WHERE rank <= 10"""

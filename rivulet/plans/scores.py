@@ -109,3 +109,15 @@ TOP_TWO_PER_GROUP_SQL = """
 SELECT acc, CAST(rn AS INTEGER) AS rank, change_id, points FROM (
   SELECT acc, change_id, points, row_number() OVER (PARTITION BY acc ORDER BY points DESC, change_id) AS rn
   FROM score_changes WHERE op = '+' AND points IS NOT NULL) WHERE rn <= 2"""
+
+
+def current_score_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The entries that remain after all retractions, with the number of their copies; nulls equal nulls."""
+    sign = F.when(F.col("op") == "+", 1).when(F.col("op") == "-", -1).otherwise(0)
+    changes = read_table(spark, root, "score_changes")
+    return changes.groupBy("acc", "points", "level").agg(F.sum(sign).cast("bigint").alias("copies")).where("copies > 0")
+
+
+CURRENT_SCORE_ENTRIES_SQL = """
+SELECT acc, points, level, count(*) FILTER (WHERE op = '+') - count(*) FILTER (WHERE op = '-') AS copies
+FROM score_changes GROUP BY acc, points, level HAVING copies > 0"""

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from rivulet.operators import relational as R
 from rivulet.operators import windows as Wn
 from rivulet.operators.scan import range_chunks
+from rivulet.sources.files import write_text
 from rivulet.sources.tables import read_table
+from rivulet.streaming.incremental import IncrementalJob, feed_batches
+from rivulet.streaming.merging import sessions_step, tumbling_step
 
 ORDER = ["ts_ms", "tick_id"]
 SESSION_GAP_MS = 3
@@ -46,9 +49,15 @@ SELECT tick_id, CAST(k AS INTEGER) AS k, CAST(n AS BIGINT) + k AS value
 FROM keyed_ticks, range(5) AS r(k)"""
 
 
-def tumbling_event_time_sums(spark: SparkSession, root: str, size_ms: int = 10_000) -> DataFrame:
-    """Per key, sum of n over epoch-aligned tumbling 10 s event-time windows."""
-    return Wn.tumbling_sums(_ticks(spark, root), ["key"], "ts_ms", "n", size_ms)
+def tumbling_event_time_sums(spark: SparkSession, root: str, size_ms: int = 10_000, batches: int = 2) -> DataFrame:
+    """Per key, sum of n over epoch-aligned tumbling 10 s event-time windows, kept by a stream job.
+
+    A window closes when the input ends, as any tick may still be late.
+    """
+    job = IncrementalJob(spark, "tumbling", tumbling_step("key", "ts_ms", "n", size_ms))
+    job.feed(feed_batches({"ticks": _ticks(spark, root)}, ["tick_id"], batches))
+    job.finish(lambda tables: tables.before("windows"))
+    return job.output("key string, window_start_ms bigint, n_sum bigint, ticks bigint")
 
 
 TUMBLING_EVENT_TIME_SUMS_SQL = """
@@ -106,11 +115,15 @@ SELECT tick_id, key,
 FROM keyed_ticks"""
 
 
-def session_window_sums(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Per key, event-time sessions of ticks at most 3 ms apart, with their sums."""
-    s = Wn.sessions(_chunked_ticks(spark, root), ["key"], "ts_ms", gap_ms, "n", chunk_col="range_chunk")
-    return s.select("key", "session_start_ms", (F.col("last_ts_ms") + gap_ms).alias("session_end_ms"), "n_sum",
-                    "ticks")
+def session_window_sums(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS, batches: int = 2) -> DataFrame:
+    """Per key, event-time sessions of ticks at most 3 ms apart, kept by a stream job and written as text lines at the end."""
+    fields = "key string, session_start_ms bigint, session_end_ms bigint, n_sum bigint, ticks bigint"
+    columns = [field.split()[0] for field in fields.split(", ")]
+    write = lambda rows, path: write_text(rows.select(F.to_json(F.struct("*")).alias("value")), path)
+    job = IncrementalJob(spark, "sessions", sessions_step("key", "ts_ms", "n", gap_ms), write)
+    job.feed(feed_batches({"ticks": _ticks(spark, root)}, ["tick_id"], batches))
+    job.finish(lambda tables: tables.before("sessions").withColumn("session_end_ms", F.col("last_ts_ms") + gap_ms).select(columns))
+    return job.lines().select(F.from_json("value", fields).alias("row")).select("row.*")
 
 
 _SESSIONS_SQL = """
@@ -135,17 +148,3 @@ def session_stats_by_key(spark: SparkSession, root: str, gap_ms: int = SESSION_G
 SESSION_STATS_BY_KEY_SQL = _SESSIONS_SQL + """
 SELECT key, count(*) AS sessions, sum(ticks) / count(*) AS mean_ticks,
        max(session_end_ms - session_start_ms) AS longest_ms FROM sess GROUP BY key"""
-
-
-def stream_tumbling_event_time_sums(spark: SparkSession, root: str) -> DataFrame:
-    """Tumbling 10 s sums run as an event-time stream; each window is written once it closes."""
-    from rivulet.streaming.event_time import run_to_text, tumbling_sums_stream
-    return run_to_text(spark, _ticks(spark, root), tumbling_sums_stream,
-                       ["key", "window_start_ms", "n_sum", "ticks"], "tumbling", batches=2)
-
-
-def stream_session_window_sums(spark: SparkSession, root: str) -> DataFrame:
-    """3 ms-gap sessions run as an event-time stream, closed at end of input, written as text lines."""
-    from rivulet.streaming.event_time import run_to_text, sessions_stream
-    return run_to_text(spark, _ticks(spark, root), sessions_stream,
-                       ["key", "session_start_ms", "session_end_ms", "n_sum", "ticks"], "sessions", batches=2)

@@ -8,11 +8,12 @@ from pyspark.sql import types as T
 
 from rivulet.functions.registry import register_split_pieces, register_string_hash
 from rivulet.operators import words as W
-from rivulet.operators.scan import keyed_row_index
 from rivulet.plans._sql import WORD_TOKENS_CTE
 from rivulet.session import work_dir
 from rivulet.sources.files import read_text_lines, write_delimited, write_text
 from rivulet.sources.tables import read_table
+from rivulet.streaming.counts import count_windows_step, running_counts_step
+from rivulet.streaming.incremental import IncrementalJob, feed_batches
 
 LINE_KEYS = ["path", "line_no"]
 LINES_PER_CHUNK = 256  # bounds the rows of one word that one task orders in a running count
@@ -111,12 +112,16 @@ def approx_top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return counts.orderBy(F.col("est_count").desc(), F.col("word")).limit(k)
 
 
-def stream_word_running_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Every lower-cased token with its running count in (path, line_no, token_pos) order."""
-    tokens = _tokens(spark, root, "lower").withColumnRenamed("token", "word")
-    chunk = [F.col("path"), (F.col("line_no") / LINES_PER_CHUNK).cast("bigint")]
-    counted = W.running_counts(tokens, ["path", "line_no", "token_pos"], chunk)
-    return counted.select("path", "line_no", "token_pos", "word", "running_count")
+def _stream_tokens(lines: DataFrame) -> DataFrame:
+    return W.tokenize(lines, LINE_KEYS, "value", "lower", token_col="word")
+
+
+def stream_word_running_counts(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """Every lower-cased token of a stream of lines with its running count in (path, line_no, token_pos) order."""
+    chunk = [F.col("path"), F.floor(F.col("line_no") / LINES_PER_CHUNK)]
+    job = IncrementalJob(spark, "line-counts", running_counts_step(_stream_tokens, [*LINE_KEYS, "token_pos"], chunk))
+    job.feed(feed_batches({"lines": _lines(spark, root)}, LINE_KEYS, batches))
+    return job.output("path string, line_no bigint, token_pos int, word string, running_count bigint")
 
 
 STREAM_WORD_RUNNING_COUNTS_SQL = "WITH lines AS (SELECT path, line_no, lower(value) AS txt FROM text_lines), " + \
@@ -127,10 +132,15 @@ SELECT path, line_no, token_pos, token AS word,
 FROM tokens"""
 
 
-def word_count_windows(spark: SparkSession, root: str, size: int = 10, slide: int = 5) -> DataFrame:
-    """Per word, a count window of ``size`` occurrences firing every ``slide`` occurrences."""
-    counts = W.word_counts(_tokens(spark, root, "lower"))
-    return W.count_window_totals(counts, size, slide)
+def word_count_windows(spark: SparkSession, root: str, size: int = 10, slide: int = 5, batches: int = 2) -> DataFrame:
+    """Per word, a count window of ``size`` occurrences firing every ``slide``; a stream job keeps each word's last ones."""
+    fields = "word string, window_no bigint, total bigint"
+    ones = lambda lines: _stream_tokens(lines).withColumn("n", F.lit(1))
+    line = F.to_json(F.struct("word", "window_no", F.col("window_sum").alias("total")))
+    step = count_windows_step(ones, "word", [*LINE_KEYS, "token_pos"], "n", size, slide)
+    job = IncrementalJob(spark, "word-windows", step, lambda rows, path: write_text(rows.select(line.alias("value")), path))
+    job.feed(feed_batches({"lines": _lines(spark, root)}, LINE_KEYS, batches))
+    return job.lines().select(F.from_json("value", fields).alias("row")).select("row.*")
 
 
 WORD_COUNT_WINDOWS_SQL = "WITH lines AS (SELECT path, line_no, lower(value) AS txt FROM text_lines), " + \
@@ -214,58 +224,3 @@ def text_sink_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 TEXT_SINK_ROUNDTRIP_SQL = "SELECT value FROM text_lines"
-
-
-def line_order(lines: DataFrame, name: str = "line_seq") -> DataFrame:
-    """Add the 1-based position of each line in (path, line_no) order over the whole table.
-
-    Computed as a chunked scan: lines are counted per path, the per-path
-    offsets are a small table, and lines are numbered inside their path.
-    """
-    return keyed_row_index(lines, [], ["path", "line_no"], [F.col("path")], name=name)
-
-
-def _replay_lines(spark: SparkSession, root: str, label: str, batches: int, ordered: bool = True):
-    """The line table as a file stream, in (path, line_no) order when ``ordered``."""
-    from rivulet.streaming.replay import read_staged, stage_slices
-
-    lines = line_order(_lines(spark, root)) if ordered else _lines(spark, root)
-    stage = work_dir(spark, f"{label}-in")
-    stage_slices(lines, stage, "line_seq" if ordered else "line_no", batches)
-    return read_staged(spark, stage, lines.schema)
-
-
-def stream_running_word_counts(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
-    """Lower-cased tokens with running counts, run as a stream of lines in (path, line_no) order."""
-    from rivulet.streaming.keyed_state import running_counts_stream
-    from rivulet.streaming.replay import run_available
-
-    stream = _replay_lines(spark, root, "lines-rc", batches)
-    tokens = W.tokenize(stream, LINE_KEYS, "value", "lower", token_col="word")
-    counted = running_counts_stream(tokens, "word", ["path", "line_no", "token_pos"],
-                                    ["path", "line_no", "token_pos", "word"])
-    out, ckpt = work_dir(spark, "lines-rc-out"), work_dir(spark, "lines-rc-ckpt")
-    run_available(counted.writeStream.outputMode("append").format("parquet").option("path", out)
-                  .option("checkpointLocation", ckpt))
-    return spark.read.schema(counted.schema).parquet(out)
-
-
-def stream_word_count_windows(spark: SparkSession, root: str, size: int = 10, slide: int = 5,
-                              batches: int = 2) -> DataFrame:
-    """Per-word count windows kept as streaming state over a line stream, written as text lines."""
-    from rivulet.streaming.keyed_state import count_window_stream
-    from rivulet.streaming.replay import run_available
-
-    # unit weights make the firings depend on each word's count only, not on the order
-    stream = _replay_lines(spark, root, "lines-cw", batches, ordered=False)
-    tokens = W.tokenize(stream, LINE_KEYS, "value", "lower", token_col="word")
-    fired = count_window_stream(tokens, "word", size, slide)
-    out, ckpt = work_dir(spark, "lines-cw-out"), work_dir(spark, "lines-cw-ckpt")
-    lines = fired.select(F.concat_ws(" ", "word", F.col("window_no").cast("string"),
-                                     F.col("total").cast("string")).alias("value"))
-    run_available(lines.writeStream.outputMode("append").format("text").option("path", out)
-                  .option("checkpointLocation", ckpt))
-    parts = F.split(F.col("value"), " ", -1)
-    back = spark.read.schema("value string").text(out)
-    return back.select(F.get(parts, 0).alias("word"), F.get(parts, 1).cast("bigint").alias("window_no"),
-                       F.get(parts, 2).cast("bigint").alias("total"))

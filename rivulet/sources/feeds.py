@@ -15,6 +15,7 @@ de-duplication is an aggregate, so it is combined map-side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -49,12 +50,13 @@ def _finish(df: DataFrame, valid: Column, columns: list, reject_cols: list, on_e
     return Decoded(rows, rejects)
 
 
-def decode_orders(msgs: DataFrame, on_error: str = "quarantine", dedupe: bool = True) -> Decoded:
+def decode_orders(msgs: DataFrame, on_error: str = "quarantine", dedupe: bool = True, keep: Sequence[str] = ()) -> Decoded:
     """Order messages ``ts_ms,category,subcategory,currency,price`` to typed rows.
 
     A message is valid when it has at least five comma-separated fields (extra
     fields are ignored) and fields 1, 3 and 5 are plain integers, 3 and 5 within
-    INT.  Category and currency are kept exactly as sent.
+    INT.  Category and currency are kept exactly as sent.  ``keep`` names further
+    columns of ``msgs`` to pass on.
     """
     parts = F.split(F.col("value"), ",", -1)
     parsed = msgs.select(
@@ -66,6 +68,7 @@ def decode_orders(msgs: DataFrame, on_error: str = "quarantine", dedupe: bool =
         plain_int(field(parts, 2), "int").alias("subcategory"),
         field(parts, 3).alias("currency"),
         plain_int(field(parts, 4), "int").alias("price"),
+        *keep,
     )
     valid = (
         F.col("value").isNotNull()
@@ -76,15 +79,18 @@ def decode_orders(msgs: DataFrame, on_error: str = "quarantine", dedupe: bool =
     )
     columns = [
         "msg_offset", "topic_partition", "ts_ms", F.timestamp_millis("ts_ms").alias("event_time"),
-        "category", "subcategory", "currency", "price",
+        "category", "subcategory", "currency", "price", *keep,
     ]
     rejects = ["msg_offset", "topic_partition", "value",
                F.when(F.col("value").isNull(), "null value").otherwise("malformed order").alias("reason")]
     return _finish(parsed, valid, columns, rejects, on_error, "order", ["msg_offset"], dedupe)
 
 
-def decode_rates(msgs: DataFrame, on_error: str = "quarantine") -> Decoded:
-    """Rate messages ``ts_ms,currency,rate``; fields 1 and 3 plain integers, 3 within INT."""
+def decode_rates(msgs: DataFrame, on_error: str = "quarantine", keep: Sequence[str] = ()) -> Decoded:
+    """Rate messages ``ts_ms,currency,rate``; fields 1 and 3 plain integers, 3 within INT.
+
+    ``keep`` names further columns of ``msgs`` to pass on.
+    """
     parts = F.split(F.col("value"), ",", -1)
     parsed = msgs.select(
         "msg_offset",
@@ -93,10 +99,11 @@ def decode_rates(msgs: DataFrame, on_error: str = "quarantine") -> Decoded:
         plain_int(field(parts, 0), "bigint").alias("ts_ms"),
         field(parts, 1).alias("currency"),
         plain_int(field(parts, 2), "int").alias("rate"),
+        *keep,
     )
     valid = F.col("value").isNotNull() & F.col("ts_ms").isNotNull() & F.col("rate").isNotNull()
     columns = ["msg_offset", "topic_partition", "ts_ms", F.timestamp_millis("ts_ms").alias("event_time"),
-               "currency", "rate"]
+               "currency", "rate", *keep]
     rejects = ["msg_offset", "topic_partition", "value",
                F.when(F.col("value").isNull(), "null value").otherwise("malformed rate").alias("reason")]
     return _finish(parsed, valid, columns, rejects, on_error, "rate", ["msg_offset"])
@@ -200,9 +207,6 @@ def encode_device_events(address_col: str = "address", type_col: str = "event_ty
     return F.unhex(F.concat(le, ordinal_le))
 
 
-POST_SCHEMA_FIELDS = ("id", "text", "lang", "user.lang")
-
-
 def _variant_field(v: Column, path: str, kind: str) -> Column:
     """A JSON field of the expected kind; null when missing, JSON null or of another type."""
     sub = F.variant_get(v, f"$.{path}", "variant")

@@ -2,8 +2,7 @@
 
 A table is cut into ``slices`` consecutive ranges of an ordering column
 (bounds from approximate quantiles, so no full sort).  ``replay_slices`` writes a
-slice in parallel and drains it before the next.  ``stage_slices`` writes one file a
-slice, which ``read_staged`` takes as one micro-batch.  This is a replay harness for finite tables: a production stream
+slice in parallel and drains it before the next.  This is a replay harness for finite tables: a production stream
 reads its topic or landing folder directly.
 """
 
@@ -11,19 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def stage_slices(df: DataFrame, folder: str, order_col: str, slices: int, first: int = 0,
-                 last: int | None = None) -> None:
-    """Append slices ``first..last-1`` of ``df`` (cut on ``order_col`` quantiles) to ``folder``."""
-    last = slices if last is None else last
-    for part in _cut(df, order_col, slices)[first:last]:
-        part.coalesce(1).write.mode("append").parquet(folder)
-
-
 def _cut(df: DataFrame, order_col: str, slices: int) -> list[DataFrame]:
     """Consecutive ranges of ``order_col`` that hold about equally many rows."""
     bounds = df.approxQuantile(order_col, [i / slices for i in range(1, slices)], 0.001) if slices > 1 else []
@@ -45,11 +36,6 @@ def replay_slices(df: DataFrame, folder: str, order_col: str, slices: int,
         run_available(job(df.sparkSession.readStream.schema(df.schema).parquet(folder)))
 
 
-def read_staged(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The staging folder as a stream, one file per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
-
-
 def run_available(query_builder) -> None:
     """Start a stream with ``trigger(availableNow=True)`` and wait until it has drained its input."""
     q = query_builder.trigger(availableNow=True).start()

@@ -1,126 +1,58 @@
-"""Incremental event-time window join of the order and rate streams.
+"""The windowed join of orders and rates as an exactly-once micro-batch job.
 
-Both feeds arrive as one stream of raw messages tagged with their feed.  Each
-micro-batch is decoded, and a message is dropped as late when an earlier
-message of its feed (smaller offset, in this or an earlier batch) already had
-an event time at or past its window end plus the feed's allowed delay.  Timely
-rows are joined with the new and the still-open rows of the other feed on
-(currency, window); rows stay open only while the other feed can still deliver
-a timely partner for their window, so the buffered state stays bounded by the
-disorder of the feeds.
-
-State (open orders, open rates, largest times seen) is written as a version
-per batch id and the pairs of a batch go to ``pairs/batch=<id>``; a replayed
-batch recomputes from the versions before it and overwrites its own output,
-so a restart neither loses nor repeats pairs.
+Each batch pairs its new orders with all rates of their open windows, and its new
+rates with the orders of earlier batches.  Rows stay in the state until the other feed
+has moved so far that any later partner would be late.  Messages that were taken
+before are left out by the ledger of offsets, and lateness is judged by the largest
+time of all batches, so neither redelivery nor the cut into batches changes a pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rivulet.operators.joins import flag_late
-from rivulet.session import work_dir
 from rivulet.sources.feeds import decode_orders, decode_rates
-from rivulet.sources.tables import SCHEMAS
-from rivulet.streaming.replay import read_staged, run_available, stage_slices
-from rivulet.streaming.upsert import version_before, write_version
-
-WINDOW_MS = 10_000
-ORDER_DELAY_MS = 0
-RATE_DELAY_MS = 999
-
-PAIR_COLS = ["order_offset", "rate_offset", "order_ts_ms", "category", "subcategory", "currency", "price",
-             "rate_ts_ms", "rate_currency", "rate", "window_start_ms", "amount"]
-ORDER_STATE = "order_offset long, order_ts_ms long, category string, subcategory int, currency string, price int, " \
-              "window_start long"
-RATE_STATE = "rate_offset long, rate_ts_ms long, rate_currency string, rate int, rate_window long"
-
-
-def _timely(rows: DataFrame, carried_max, delay: int) -> DataFrame:
-    flagged = flag_late(rows, "msg_offset", "ts_ms", WINDOW_MS, delay)
-    seen = F.greatest(F.col("max_seen"), F.lit(carried_max).cast("long")) if carried_max is not None \
-        else F.col("max_seen")
-    late = F.coalesce(seen >= F.col("window_start") + WINDOW_MS + delay, F.lit(False))
-    return flagged.where(~late)
-
-
-def _pairs(o: DataFrame, r: DataFrame) -> DataFrame:
-    j = o.join(r, (o.currency == r.rate_currency) & (o.window_start == r.rate_window), "inner")
-    return j.select("order_offset", "rate_offset", "order_ts_ms", "category", "subcategory", "currency", "price",
-                    "rate_ts_ms", "rate_currency", "rate", F.col("window_start").alias("window_start_ms"),
-                    (F.col("price").cast("bigint") * F.col("rate")).alias("amount"))
-
-
-def join_batch(spark: SparkSession, base: str, raw: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of tagged raw messages to the join state and write its pairs."""
-    prev_seen = version_before(spark, f"{base}/seen", batch_id)
-    seen = prev_seen.first() if prev_seen is not None else None
-    o_max, r_max = (seen["order_max"], seen["rate_max"]) if seen is not None else (None, None)
-
-    orders = decode_orders(raw.where(F.col("feed") == "order").drop("feed")).rows.persist()
-    rates = decode_rates(raw.where(F.col("feed") == "rate").drop("feed")).rows.persist()
-    o_new = _timely(orders, o_max, ORDER_DELAY_MS).select(
-        F.col("msg_offset").alias("order_offset"), F.col("ts_ms").alias("order_ts_ms"), "category", "subcategory",
-        "currency", "price", "window_start").persist()
-    r_new = _timely(rates, r_max, RATE_DELAY_MS).select(
-        F.col("msg_offset").alias("rate_offset"), F.col("ts_ms").alias("rate_ts_ms"),
-        F.col("currency").alias("rate_currency"), "rate", F.col("window_start").alias("rate_window")).persist()
-
-    o_open = version_before(spark, f"{base}/orders", batch_id)
-    r_open = version_before(spark, f"{base}/rates", batch_id)
-    o_open = o_open if o_open is not None else spark.createDataFrame([], ORDER_STATE)
-    r_open = r_open if r_open is not None else spark.createDataFrame([], RATE_STATE)
-
-    maxima = orders.select(F.lit("order").alias("f"), "ts_ms").unionByName(
-        rates.select(F.lit("rate").alias("f"), "ts_ms")).groupBy("f").agg(F.max("ts_ms").alias("m")).collect()
-    batch_max = {r["f"]: r["m"] for r in maxima}
-    new_o_max = max([v for v in (o_max, batch_max.get("order")) if v is not None], default=None)
-    new_r_max = max([v for v in (r_max, batch_max.get("rate")) if v is not None], default=None)
-
-    pairs = _pairs(o_new, r_open).unionByName(_pairs(o_new, r_new)).unionByName(_pairs(o_open, r_new))
-
-    all_o = o_open.unionByName(o_new)
-    all_r = r_open.unionByName(r_new)
-    if new_r_max is not None:
-        all_o = all_o.where(F.col("window_start") + WINDOW_MS + RATE_DELAY_MS > F.lit(new_r_max))
-    if new_o_max is not None:
-        all_r = all_r.where(F.col("rate_window") + WINDOW_MS + ORDER_DELAY_MS > F.lit(new_o_max))
-    write_version(all_o, f"{base}/orders", batch_id)
-    write_version(all_r, f"{base}/rates", batch_id)
-    seen_schema = T.StructType([T.StructField("order_max", T.LongType()), T.StructField("rate_max", T.LongType())])
-    write_version(spark.createDataFrame([(new_o_max, new_r_max)], seen_schema), f"{base}/seen", batch_id)
-    pairs.write.mode("overwrite").parquet(f"{base}/pairs/batch={batch_id:010d}")
-    for df in (o_new, r_new, orders, rates):
-        df.unpersist()
-
-
-def tagged_stream(spark: SparkSession, order_folder: str, rate_folder: str) -> DataFrame:
-    """The two raw feeds as one stream of messages tagged 'order' or 'rate'."""
-    o = read_staged(spark, order_folder, SCHEMAS["order_msgs"]).withColumn("feed", F.lit("order"))
-    r = read_staged(spark, rate_folder, SCHEMAS["rate_msgs"]).withColumn("feed", F.lit("rate"))
-    return o.unionByName(r)
-
-
-def run_window_join(spark: SparkSession, order_msgs: DataFrame, rate_msgs: DataFrame, batches: int = 4,
-                    stop_after: int | None = None) -> DataFrame:
-    """Replay both feeds as streams in ``batches`` micro-batches, stopping and resuming once;
-    return every pair written to the output folder."""
-    base = work_dir(spark, "window-join")
-    o_stage, r_stage, ckpt = f"{base}/in-orders", f"{base}/in-rates", f"{base}/checkpoint"
-    stop_after = batches // 2 if stop_after is None else stop_after
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        join_batch(spark, base, batch, batch_id)
-
-    for first, last in ((0, stop_after), (stop_after, batches)):
-        if last <= first:
-            continue
-        stage_slices(order_msgs, o_stage, "msg_offset", batches, first, last)
-        stage_slices(rate_msgs, r_stage, "msg_offset", batches, first, last)
-        run_available(tagged_stream(spark, o_stage, r_stage).writeStream.foreachBatch(sink)
-                      .option("checkpointLocation", ckpt))
-    schema = _pairs(spark.createDataFrame([], ORDER_STATE), spark.createDataFrame([], RATE_STATE)).schema
-    return spark.read.schema(schema).parquet(f"{base}/pairs").select(*PAIR_COLS)
+from rivulet.streaming import ledger
+from rivulet.streaming.incremental import Step, Tables
+
+PAIRS = ("order_offset bigint, rate_offset bigint, order_ts_ms bigint, category string, subcategory int, currency string, "
+         "price int, rate_ts_ms bigint, rate_currency string, rate int, window_start_ms bigint, amount bigint")
+
+
+def _pairs(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    o = orders.select(F.col("msg_offset").alias("order_offset"), F.col("ts_ms").alias("order_ts_ms"), "category", "subcategory", "currency",
+                      "price", F.col("window_start").alias("window_start_ms"))
+    r = rates.select(F.col("msg_offset").alias("rate_offset"), F.col("ts_ms").alias("rate_ts_ms"), F.col("currency").alias("rate_currency"),
+                     "rate", F.col("window_start").alias("_window"))
+    both = o.join(r, (F.col("currency") == F.col("rate_currency")) & (F.col("window_start_ms") == F.col("_window")))
+    return both.withColumn("amount", F.col("price").cast("bigint") * F.col("rate")).select(*[c.split()[0] for c in PAIRS.split(", ")])
+
+
+def window_join_step(window_ms: int, order_delay_ms: int, rate_delay_ms: int) -> Step:
+    """The job's step over the feeds ``orders`` and ``rates``; its rows have the columns of ``PAIRS``."""
+    feeds = {"orders": (decode_orders, order_delay_ms), "rates": (decode_rates, rate_delay_ms)}
+
+    def step(tables: Tables, batch: DataFrame) -> DataFrame:
+        taken = tables.before("taken")
+        fresh = ledger.untaken(batch, taken, ["feed"])
+        times = tables.before("times")
+        seen = {r["feed"]: r["seen"] for r in times.collect()} if times is not None else {}
+        new, old = {}, {}
+        for name, (decode, delay) in feeds.items():
+            rows = flag_late(decode(fresh.where(F.col("feed") == name)).rows, "msg_offset", "ts_ms", window_ms, delay, seen_before=seen.get(name))
+            new[name] = tables.save(f"new_{name}", rows.where(~F.col("late")).drop("late", "max_seen"))
+            old[name] = tables.before(name)
+            latest = new[name].agg(F.max("ts_ms")).first()[0]  # the latest row is never late
+            seen[name] = max((t for t in (latest, seen.get(name)) if t is not None), default=None)
+        tables.save("taken", ledger.extended(taken, batch, ["feed"]))
+        tables.save("times", batch.sparkSession.createDataFrame(list(seen.items()), "feed string, seen bigint"))
+        every = {name: rows if old[name] is None else rows.unionByName(old[name]) for name, rows in new.items()}
+        for name, other in (("orders", "rates"), ("rates", "orders")):
+            closed = F.col("window_start") + window_ms + feeds[other][1] <= F.lit(seen[other])
+            tables.save(name, every[name].where(~F.coalesce(closed, F.lit(False))))
+        pairs = _pairs(new["orders"], every["rates"])
+        return pairs if old["orders"] is None else pairs.unionByName(_pairs(old["orders"], new["rates"]))
+
+    return step

@@ -66,10 +66,3 @@ def test_top_speed_small_batches_and_disorder(spark):
         assert sorted(tuple(r) for r in got.collect()) == brute_force(rows)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_stream_top_speed_matches_simulation(spark, any_root):
-    root = any_root
-    rows = [r.asDict() for r in cars.readings(spark, root).collect()]
-    got = sorted(tuple(r) for r in cars.stream_top_speed_windows(spark, root, batches=3).collect())
-    assert got == brute_force(rows)

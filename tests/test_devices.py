@@ -9,6 +9,7 @@ CASES = [
     (devices.state_machine_alerts, devices.STATE_MACHINE_ALERTS_SQL),
     (devices.device_alert_summary, devices.DEVICE_ALERT_SUMMARY_SQL),
     (devices.device_state_upsert, devices.DEVICE_STATE_UPSERT_SQL),
+    (devices.device_runs, devices.DEVICE_RUNS_SQL),
     (devices.render_alert_lines, devices.RENDER_ALERT_LINES_SQL),
 ]
 

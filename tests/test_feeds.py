@@ -20,8 +20,9 @@ CASES = [
     (feeds.order_rate_window_join, feeds.ORDER_RATE_WINDOW_JOIN_SQL),
     (feeds.category_window_revenue, feeds.CATEGORY_WINDOW_REVENUE_SQL),
     (feeds.late_order_rows, feeds.LATE_ORDER_ROWS_SQL),
-    (feeds.stream_order_rate_window_join, feeds.ORDER_RATE_WINDOW_JOIN_SQL),
-    (feeds.stream_order_filter_union, feeds.ORDER_FILTER_UNION_SQL),
+    (feeds.price_orders_on_arrival, feeds.PRICE_ORDERS_ON_ARRIVAL_SQL),
+    (feeds.recent_order_value, feeds.RECENT_ORDER_VALUE_SQL),
+    (feeds.rate_validity_periods, feeds.RATE_VALIDITY_PERIODS_SQL),
 ]
 
 

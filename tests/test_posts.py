@@ -1,7 +1,7 @@
 import json
 
 from rivulet.plans import posts
-from tests.oracle import duck
+from tests.oracle import assert_same, duck
 
 
 def _python_posts(root):
@@ -72,8 +72,5 @@ def test_running_counts_and_totals(spark, any_root):
     assert got_totals == seen
 
 
-def test_stream_running_counts(spark, any_root):
-    root = any_root
-    got = sorted(tuple(r) for r in posts.stream_post_word_running_counts(spark, root).select(
-        "msg_offset", "token_pos", "word", "running_count").collect())
-    assert got == sorted(tuple(r) for r in posts.post_word_running_counts(spark, root).collect())
+def test_trending_words(spark, any_root):
+    assert_same(posts.trending_post_words(spark, any_root), duck(any_root, posts.TRENDING_POST_WORDS_SQL))

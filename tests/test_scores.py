@@ -9,6 +9,7 @@ CASES = [
     (scores.group_reduce_key_sums, scores.GROUP_REDUCE_KEY_SUMS_SQL),
     (scores.weighted_avg_by_account, scores.WEIGHTED_AVG_BY_ACCOUNT_SQL),
     (scores.weighted_avg_retract, scores.WEIGHTED_AVG_RETRACT_SQL),
+    (scores.current_score_entries, scores.CURRENT_SCORE_ENTRIES_SQL),
     (scores.top_two_per_group, scores.TOP_TWO_PER_GROUP_SQL),
 ]
 

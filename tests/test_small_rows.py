@@ -144,12 +144,6 @@ def test_split_table_function_in_sql(spark):
     assert sorted(tuple(r) for r in got) == [(1, 1, "a", 1), (1, 2, "", 0), (1, 3, "😀", 2), (3, 1, "", 0)]
 
 
-def test_count_window_totals_in_blocks(spark):
-    counts = spark.createDataFrame([("x", 23), ("y", 4), ("z", 5), ("", 11)], "word string, n long")
-    got = sorted(tuple(r) for r in W.count_window_totals(counts, 10, 5, block=2).collect())
-    assert got == [("", 1, 5), ("", 2, 10), ("x", 1, 5), ("x", 2, 10), ("x", 3, 10), ("x", 4, 10), ("z", 1, 5)]
-
-
 def test_registered_weighted_avg_in_a_grouped_query(spark):
     from rivulet.functions.registry import register_weighted_avg
     _, name = register_weighted_avg(spark)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from rivulet.operators import statemachine as SM
 from rivulet.plans import devices, feeds
 from rivulet.sources.tables import read_table
-from rivulet.streaming.aggregates import streaming_word_totals, word_totals
 from rivulet.streaming.upsert import upsert_stream_to_table
 from rivulet.session import work_dir
 from rivulet.streaming.replay import replay_slices
@@ -45,13 +44,6 @@ def test_latest_rates_over_many_batches(spark, root):
     assert _rows(got, cols) == _rows(expect, cols)
 
 
-def test_word_totals_over_many_batches(spark, root):
-    posts = read_table(spark, root, "posts")
-    got = streaming_word_totals(spark, posts, batches=4)
-    expect = word_totals(posts)
-    assert _rows(got, ["word", "total"]) == _rows(expect, ["word", "total"])
-
-
 def test_a_slice_of_many_partitions_is_one_batch_of_many_files(spark):
     stage, ckpt, seen = work_dir(spark, "many-in"), work_dir(spark, "many-ckpt"), []
 

@@ -3,7 +3,7 @@ import os
 from rivulet.plans import streams
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
-from rivulet.streaming.replay import read_staged, run_available, stage_slices
+from rivulet.streaming.replay import run_available
 from rivulet.streaming.sinks import batch_folder_sink
 from tests.oracle import assert_same, duck
 
@@ -15,9 +15,10 @@ def test_per_batch_sink(spark, root):
 def test_replayed_batch_is_written_once(spark, root):
     ticks = read_table(spark, root, "keyed_ticks")
     stage, out, ckpt = work_dir(spark, "t-in"), work_dir(spark, "t-out"), work_dir(spark, "t-ckpt")
-    stage_slices(ticks, stage, "tick_id", 3)
+    ticks.repartition(3).write.parquet(stage)
     sink = batch_folder_sink(spark, out)
-    run_available(read_staged(spark, stage, ticks.schema).writeStream.foreachBatch(sink)
+    stream = spark.readStream.schema(ticks.schema).option("maxFilesPerTrigger", 1).parquet(stage)
+    run_available(stream.writeStream.foreachBatch(sink)
                   .option("checkpointLocation", ckpt))
     # forget that the last batch committed, as after a crash between the write and the commit
     commits = os.path.join(ckpt.replace("file:", "", 1), "commits")
@@ -25,7 +26,7 @@ def test_replayed_batch_is_written_once(spark, root):
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    run_available(read_staged(spark, stage, ticks.schema).writeStream.foreachBatch(sink)
+    run_available(stream.writeStream.foreachBatch(sink)
                   .option("checkpointLocation", ckpt))
     got = spark.read.schema(ticks.schema).parquet(out)
     assert got.count() == ticks.count()

@@ -13,8 +13,6 @@ CASES = [
     (ticks.moving_four_row_sums, ticks.MOVING_FOUR_ROW_SUMS_SQL),
     (ticks.session_window_sums, ticks.SESSION_WINDOW_SUMS_SQL),
     (ticks.session_stats_by_key, ticks.SESSION_STATS_BY_KEY_SQL),
-    (ticks.stream_tumbling_event_time_sums, ticks.TUMBLING_EVENT_TIME_SUMS_SQL),
-    (ticks.stream_session_window_sums, ticks.SESSION_WINDOW_SUMS_SQL),
 ]
 
 

@@ -15,8 +15,6 @@ CASES = [
     (words.lateral_split_inner, words.LATERAL_SPLIT_INNER_SQL),
     (words.lateral_split_outer, words.LATERAL_SPLIT_OUTER_SQL),
     (words.text_sink_roundtrip, words.TEXT_SINK_ROUNDTRIP_SQL),
-    (words.stream_running_word_counts, words.STREAM_WORD_RUNNING_COUNTS_SQL),
-    (words.stream_word_count_windows, words.WORD_COUNT_WINDOWS_SQL),
 ]
 
 
