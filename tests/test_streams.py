@@ -15,7 +15,7 @@ def test_per_batch_sink(spark, root):
 def test_replayed_batch_is_written_once(spark, root):
     ticks = read_table(spark, root, "keyed_ticks")
     stage, out, ckpt = work_dir(spark, "t-in"), work_dir(spark, "t-out"), work_dir(spark, "t-ckpt")
-    ticks.repartition(3).write.parquet(stage)
+    ticks.repartition(3).write.mode("append").parquet(stage)
     sink = batch_folder_sink(spark, out)
     stream = spark.readStream.schema(ticks.schema).option("maxFilesPerTrigger", 1).parquet(stage)
     run_available(stream.writeStream.foreachBatch(sink)
