@@ -60,8 +60,7 @@ def alerts_step(tables: Tables, batch: DataFrame) -> DataFrame:
     tables.save("rejects", decoded.rejects)
     fresh = tables.save("events", decoded.rows.select("address", "msg_offset", "ordinal"))
     found, summary = SM.walk(fresh, "address", "msg_offset", "ordinal", stored=tables.before("states"), every=False)
-    summary.persist()  # serves both the new states and the alerts
-    tables.save("states", SM.key_totals(summary).select("key", "state"))
+    tables.save("states", SM.key_totals(tables.hold(summary)).select("key", "state"))
     return found
 
 

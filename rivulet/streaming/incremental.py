@@ -32,11 +32,21 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str, batch_id: int):
         self.spark, self.folder, self.batch_id = spark, folder, batch_id
+        self._held: list[DataFrame] = []
 
     def before(self, name: str) -> DataFrame | None:
         """The table as the last batch left it; None if no batch has saved it."""
         return version_before(self.spark, f"{self.folder}/{name}", self.batch_id)
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Keep rows that both a state table and the output need, until the batch is written."""
+        self._held.append(rows.persist())
+        return rows
+
+    def release(self) -> None:
+        while self._held:
+            self._held.pop().unpersist()
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the table's version for this batch and read it back."""
         path = f"{self.folder}/{name}"
@@ -58,8 +68,13 @@ class IncrementalJob:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Process one micro-batch unless it is done already; a ``foreachBatch`` function."""
         out = f"{self.folder}/out/batch={batch_id:010d}"
-        if not table_exists(self.spark, f"{out}/_SUCCESS"):
-            self.write(self.step(Tables(self.spark, self.folder, batch_id), batch), out)
+        if table_exists(self.spark, f"{out}/_SUCCESS"):
+            return
+        tables = Tables(self.spark, self.folder, batch_id)
+        try:
+            self.write(self.step(tables, batch), out)
+        finally:
+            tables.release()
 
     def feed(self, batches: Sequence[Mapping[str, DataFrame]], query: Callable[[DataFrame], DataFrame] = lambda stream: stream) -> None:
         """Stream ``batches``, each a table of new rows per feed, and stop after each.
