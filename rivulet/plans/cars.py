@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.delta import delta_windows
+from rivulet.operators.delta import DeltaTrigger
 from rivulet.plans._shared import materialized
 from rivulet.session import work_dir
 from rivulet.sources.feeds import decode_telemetry
 from rivulet.sources.files import write_text
 from rivulet.sources.tables import read_table
+from rivulet.streaming.incremental import IncrementalJob, Tables, feed_batches
+from rivulet.streaming.ledger import extended, untaken
 
 READING_COLS = ["car_id", "speed", "distance", "ts_ms"]
 
@@ -58,24 +60,30 @@ SELECT car_id, count(*) AS readings, max(speed) AS max_speed, max(distance) - mi
        min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms FROM readings GROUP BY car_id"""
 
 
-def top_speed(readings_df: DataFrame, threshold: float = 50.0, retention_ms: int = 10_000) -> DataFrame:
-    """Per car, fire when distance advances more than ``threshold`` past the last firing and
-    report the fastest reading of the last ``retention_ms``."""
-    return delta_windows(readings_df, "car_id", ["path", "line_no"], "distance", "ts_ms", "speed",
-                         threshold, retention_ms, READING_COLS)
+def top_speed_windows(spark: SparkSession, root: str, threshold: float = 50.0, retention_ms: int = 10_000, batches: int = 2) -> DataFrame:
+    """Per car, whenever distance advances more than ``threshold`` past the last firing, the fastest reading of the last ``retention_ms``.
 
+    The log lines are read as a stream and the reports written as text lines; each batch
+    starts from the anchors and recent readings that the batch before left.
+    """
+    trigger = DeltaTrigger("car_id", ("path", "line_no"), "distance", "ts_ms", "speed", threshold, retention_ms)
+
+    def step(tables: Tables, batch: DataFrame) -> DataFrame:
+        taken = tables.before("lines")
+        fresh = tables.hold(untaken(decode_telemetry(batch).rows.drop("event_time"), taken, ["path"], "line_no"))
+        tables.save("lines", extended(taken, fresh, ["path"], "line_no"))
+        moved = tables.hold(trigger.advance(fresh, tables.before("cars")))
+        tables.save("cars", moved.where("fire_ts_ms IS NULL"))
+        return moved.where("fire_ts_ms IS NOT NULL")
 
-def top_speed_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Delta-triggered top-speed reports, written as overwritten text lines and read back."""
-    fired = top_speed(readings(spark, root))
-    out = work_dir(spark, "top-speed")
     line = F.concat_ws(",", *[F.col(c).cast("string") for c in [*READING_COLS, "fire_ts_ms"]])
-    write_text(fired.select(line.alias("value")), out)
-    back = spark.read.text(out)
+    job = IncrementalJob(spark, "top-speed", step, lambda rows, path: write_text(rows.select(line.alias("value")), path))
+    job.feed(feed_batches({"lines": read_table(spark, root, "car_lines")}, ["path", "line_no"], batches))
     parts = F.split("value", ",", -1)
-    return back.select(F.get(parts, 0).cast("int").alias("car_id"), F.get(parts, 1).cast("int").alias("speed"),
-                       F.get(parts, 2).cast("double").alias("distance"), F.get(parts, 3).cast("bigint").alias("ts_ms"),
-                       F.get(parts, 4).cast("bigint").alias("fire_ts_ms"))
+    return job.lines().select(
+        F.get(parts, 0).cast("int").alias("car_id"), F.get(parts, 1).cast("int").alias("speed"),
+        F.get(parts, 2).cast("double").alias("distance"), F.get(parts, 3).cast("bigint").alias("ts_ms"),
+        F.get(parts, 4).cast("bigint").alias("fire_ts_ms"))
 
 
 def car_speed_tumbling(spark: SparkSession, root: str, size_ms: int = 10_000) -> DataFrame:

@@ -1,8 +1,10 @@
+import numpy as np
 import pandas as pd
 import pytest
 
-from rivulet.operators.delta import delta_windows
+from rivulet.operators.delta import DeltaTrigger, delta_windows
 from rivulet.plans import cars
+from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -66,3 +68,32 @@ def test_top_speed_small_batches_and_disorder(spark):
         assert sorted(tuple(r) for r in got.collect()) == brute_force(rows)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("step", [0.05, 3.7, 60.0])
+def test_one_car_with_most_readings_is_spread_over_chunks(spark, step):
+    # made-up readings: car 1 has nine of ten, and moves by about `step` a reading, at times backwards
+    rng = np.random.default_rng(5)
+    n = 3000
+    frame = pd.DataFrame({
+        "path": "log", "line_no": np.arange(n), "car_id": np.where(np.arange(n) % 10 == 0, 2 + np.arange(n) % 7, 1).astype("int32"),
+        "speed": rng.integers(0, 30, n).astype("int32"), "distance": np.round(np.cumsum(rng.normal(step, 2 * step, n)), 1),
+        "ts_ms": np.cumsum(rng.integers(-200, 600, n))})
+    want = brute_force(frame.to_dict("records"))
+    trigger = DeltaTrigger("car_id", ("path", "line_no"), "distance", "ts_ms", "speed", 50.0, 10_000)
+    columns = ["car_id", "speed", "distance", "ts_ms", "fire_ts_ms"]
+    for cuts in ([0, n], [0, 700, 705, n]):
+        carried, got = None, []
+        for a, b in zip(cuts, cuts[1:]):
+            rows = trigger.advance(spark.createDataFrame(frame.iloc[a:b]), carried).toPandas()
+            fired = rows["fire_ts_ms"].notna()
+            got += [tuple(r) for r in rows.loc[fired, columns].astype({"fire_ts_ms": "int64"}).itertuples(index=False)]
+            carried = spark.createDataFrame(rows.loc[~fired].drop(columns="fire_ts_ms"))
+        assert sorted(got) == want
+
+
+@pytest.mark.parametrize("batches", [1, 7])
+def test_top_speed_does_not_depend_on_the_batches(spark, batches):
+    root = data_root("sf0.001")
+    got = sorted(tuple(r) for r in cars.top_speed_windows(spark, root, batches=batches).collect())
+    assert got == brute_force([r.asDict() for r in cars.readings(spark, root).collect()])
