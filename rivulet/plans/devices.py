@@ -181,7 +181,7 @@ def device_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Each device's current state and counters, upserted per micro-batch of the event stream."""
     from rivulet.streaming.upsert import upsert_stream_to_table
     return upsert_stream_to_table(spark, _ordinal_events(spark, root), merge_device_state, "device-state",
-                                  batch_col="msg_offset", batches=2)
+                                  batch_col="msg_offset", keys=["address"], batches=2)
 
 
 DEVICE_STATE_UPSERT_SQL = "WITH RECURSIVE " + DEVICE_EVENTS_CTE + _WALK_SQL + """

@@ -228,7 +228,7 @@ def latest_rate_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The latest rate per currency, kept by upserting batches of the rate feed into a table."""
     from rivulet.streaming.upsert import upsert_stream_to_table
     return upsert_stream_to_table(spark, rates(spark, root), merge_latest, "latest-rates", batch_col="msg_offset",
-                                  batches=2)
+                                  keys=["currency"], batches=2)
 
 
 LATEST_RATE_UPSERT_SQL = "WITH " + RATES_CTE + """
