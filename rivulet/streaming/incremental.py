@@ -5,6 +5,7 @@ left, saves the new state and returns the batch's output.  State is saved in one
 version per batch, and the output is written last: only then does the batch count as
 done.  A batch that Spark repeats after a failure starts from the same state as the
 first time, and one that was done is left out, so its effects occur exactly once.
+The two newest versions of a table are kept; a job deletes older ones that it wrote itself.
 
 Unlike streaming state, these tables have no size limit per key, don't need
 watermarks to drop copies, and are joined and aggregated like any other table.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from rivulet.session import work_dir
 from rivulet.sources.tables import table_exists
 from rivulet.streaming.replay import run_available
-from rivulet.streaming.upsert import current_version, version_before, write_version
+from rivulet.streaming.upsert import current_version, delete_folder, version_before, version_path, write_version
 
 Step = Callable[["Tables", DataFrame], DataFrame]
 
@@ -32,6 +33,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str, batch_id: int):
         self.spark, self.folder, self.batch_id = spark, folder, batch_id
+        self.saved: set[str] = set()
         self._held: list[DataFrame] = []
 
     def before(self, name: str) -> DataFrame | None:
@@ -51,7 +53,8 @@ class Tables:
         """Write the table's version for this batch and read it back."""
         path = f"{self.folder}/{name}"
         write_version(rows, path, self.batch_id)
-        return self.spark.read.schema(rows.schema).parquet(f"{path}/v={self.batch_id:010d}")
+        self.saved.add(path)
+        return self.spark.read.schema(rows.schema).parquet(version_path(path, self.batch_id))
 
 
 def write_rows(rows: DataFrame, path: str) -> None:
@@ -64,6 +67,7 @@ class IncrementalJob:
     def __init__(self, spark: SparkSession, label: str, step: Step, write: Callable[[DataFrame, str], None] = write_rows):
         self.spark, self.step, self.write = spark, step, write
         self.folder = work_dir(spark, label)
+        self._versions: dict[str, list[int]] = {}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Process one micro-batch unless it is done already; a ``foreachBatch`` function."""
@@ -75,6 +79,11 @@ class IncrementalJob:
             self.write(self.step(tables, batch), out)
         finally:
             tables.release()
+        for table in tables.saved:
+            versions = self._versions.setdefault(table, [])
+            versions.append(batch_id)
+            while len(versions) > 2:
+                delete_folder(self.spark, version_path(table, versions.pop(0)))
 
     def feed(self, batches: Sequence[Mapping[str, DataFrame]], query: Callable[[DataFrame], DataFrame] = lambda stream: stream) -> None:
         """Stream ``batches``, each a table of new rows per feed, and stop after each.

@@ -34,10 +34,20 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def version_path(table: str, batch_id: int) -> str:
+    return f"{table}/v={batch_id:010d}"
+
+
 def current_version(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of a versioned table, or None when it has none."""
     vs = _versions(spark, table)
-    return spark.read.parquet(f"{table}/v={vs[-1]:010d}") if vs else None
+    return spark.read.parquet(version_path(table, vs[-1])) if vs else None
 
 
 class KeyedTable:
@@ -95,8 +105,7 @@ class KeyedTable:
 
     def _delete(self, unnamed: set[tuple[int, int]]) -> None:
         for at in unnamed:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._path(*at))
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            delete_folder(self.spark, self._path(*at))
         self._made -= unnamed
 
 
@@ -120,9 +129,9 @@ def upsert_stream_to_table(spark: SparkSession, source: DataFrame,
 def version_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
     """The newest complete version written by a batch before ``batch_id``, or None."""
     older = [v for v in _versions(spark, table) if v < batch_id]
-    return spark.read.parquet(f"{table}/v={older[-1]:010d}") if older else None
+    return spark.read.parquet(version_path(table, older[-1])) if older else None
 
 
 def write_version(df: DataFrame, table: str, batch_id: int) -> None:
     """Write (or rewrite, on a replayed batch) the version of ``table`` for ``batch_id``."""
-    df.write.mode("overwrite").parquet(f"{table}/v={batch_id:010d}")
+    df.write.mode("overwrite").parquet(version_path(table, batch_id))

@@ -83,3 +83,16 @@ def test_ledger_holds_ranges(spark):
     assert rows == [(1, 4), (7, 7), (9, 9), (65_535, 65_535), (65_536, 65_536)]
     left = ledger.untaken(offsets(3, 5, 7, 8, 65_537), held, ["feed"])
     assert sorted(r.msg_offset for r in left.collect()) == [5, 8, 65_537]
+
+
+def test_only_the_two_newest_versions_of_a_table_are_kept(spark):
+    def step(tables, batch):
+        old = tables.before("seen")
+        return tables.save("seen", batch if old is None else old.unionByName(batch))
+
+    job = IncrementalJob(spark, "versions", step)
+    for batch_id in range(4):
+        job.apply(spark.range(batch_id, batch_id + 1), batch_id)
+    kept = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{job.folder}/seen").select(F.regexp_extract("path", "v=0*([0-9]+)", 1)).distinct()
+    assert sorted(r[0] for r in kept.collect()) == ["2", "3"]
+    assert sorted(r[0] for r in job.table("seen").collect()) == [0, 1, 2, 3]
