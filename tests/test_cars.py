@@ -97,3 +97,15 @@ def test_top_speed_does_not_depend_on_the_batches(spark, batches):
     root = data_root("sf0.001")
     got = sorted(tuple(r) for r in cars.top_speed_windows(spark, root, batches=batches).collect())
     assert got == brute_force([r.asDict() for r in cars.readings(spark, root).collect()])
+
+
+def test_lines_delivered_again_add_no_report(spark, monkeypatch):
+    root, feed = data_root("sf0.001"), cars.feed_batches
+
+    def again(*args):
+        first, second = feed(*args)
+        return [first, {"lines": second["lines"].unionByName(first["lines"])}]
+
+    monkeypatch.setattr(cars, "feed_batches", again)
+    got = sorted(tuple(r) for r in cars.top_speed_windows(spark, root).collect())
+    assert got == brute_force([r.asDict() for r in cars.readings(spark, root).collect()])
