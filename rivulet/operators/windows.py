@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import keyed_prefix
+from rivulet.operators.scan import keyed_prefix, range_chunks
 
 
 def window_start(ts_ms: Column, size_ms: int) -> Column:
@@ -127,3 +127,39 @@ def merged_sessions(spans: DataFrame, keys: Sequence[str], gap_ms: int, chunk_co
     named = keyed_prefix(reach, keys, ["session_start_ms", "last_ts_ms"], [F.col(chunk_col)], {"_session": begins}, how="max")
     return named.groupBy(*keys, F.col("_session").alias("session_start_ms")).agg(
         F.max("last_ts_ms").alias("last_ts_ms"), F.sum("n_sum").alias("n_sum"), F.sum("ticks").alias("ticks"))
+
+
+def trailing_totals(df: DataFrame, keys: Sequence[str], time: str, span: int, totals: dict[str, Column]) -> DataFrame:
+    """Per key and distinct ``time``, sums over the key's rows of the ``span`` before it.
+
+    A row exactly ``span`` earlier counts, rows of the same time don't.  A sum over a
+    stretch of time is the running sum at its end less that at its beginning, so both
+    are marks in one chunked scan, and a key with very many rows is spread over tasks.
+    """
+    moments = df.groupBy(*keys, time).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
+    begins = F.coalesce(F.try_subtract(F.col(time), F.lit(span)), F.lit(-(1 << 63)))
+    mark = F.explode(F.array(F.struct(begins.alias("at"), F.lit(-1).alias("sign")), F.struct(F.col(time).alias("at"), F.lit(1).alias("sign"))))
+    marks = moments.withColumn("_mark", mark).select("*", "_mark.*").drop("_mark")
+    ranged = range_chunks(marks, keys, ["at", "sign"])
+    added = {f"_until_{name}": F.when(F.col("sign") == 1, F.col(name)) for name in totals}
+    running = keyed_prefix(ranged, keys, ["at", "sign"], [F.col("range_chunk")], added, inclusive=False)
+    return running.groupBy(*keys, time).agg(*[F.sum(F.col("sign") * F.col(f"_until_{name}")).alias(name) for name in totals])
+
+
+def falls(df: DataFrame, key: str, order: Sequence[str], time: str, value: str, gap: int) -> DataFrame:
+    """Longest runs of a key's consecutive rows in which ``value`` falls at every step.
+
+    Steps are at most ``gap`` of ``time`` apart, and ``order`` begins with ``time``.
+    Columns: key, ``first_time``, ``last_time``, ``first_value``, ``last_value``, ``rows``;
+    a row that belongs to no fall is a run of its own.  Runs may cross the
+    ranges into which a key with many rows is cut.
+    """
+    ranged = range_chunks(df.select(key, *order, value), [key], order)
+    chunk, row = [F.col("range_chunk")], F.struct(*order, value)
+    stepped = keyed_prefix(ranged, [key], order, chunk, {"_before": row}, how="max", inclusive=False)
+    goes_on = (F.col(value) < F.col(f"_before.{value}")) & (F.try_subtract(F.col(time), F.col(f"_before.{time}")) <= gap)
+    begins = F.when(~F.coalesce(goes_on, F.lit(False)), F.struct(*order))
+    named = keyed_prefix(stepped.withColumn("_begins", begins).drop("_before"), [key], order, chunk, {"_run": F.col("_begins")}, how="max")
+    return named.groupBy(key, "_run").agg(
+        F.min(time).alias("first_time"), F.max(time).alias("last_time"), F.max(value).alias("first_value"),
+        F.min(value).alias("last_value"), F.count(F.lit(1)).alias("rows")).drop("_run")

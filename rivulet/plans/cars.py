@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.delta import DeltaTrigger
+from rivulet.operators.windows import falls
 from rivulet.plans._shared import materialized
 from rivulet.session import work_dir
 from rivulet.sources.feeds import decode_telemetry
@@ -98,3 +99,20 @@ CAR_SPEED_TUMBLING_SQL = _READINGS_SQL + """
 SELECT car_id, ts_ms - ((ts_ms % 10000) + 10000) % 10000 AS window_start_ms, count(*) AS readings,
        sum(speed) / count(*) AS mean_speed, max(speed) AS top_speed
 FROM readings GROUP BY ALL"""
+
+
+def hard_braking_events(spark: SparkSession, root: str, least: int = 50, gap_ms: int = 1000) -> DataFrame:
+    """Falls of a car's speed, from reading to reading at most ``gap_ms`` apart, by ``least`` km/h or more in all."""
+    found = falls(readings(spark, root), "car_id", ["ts_ms", "path", "line_no"], "ts_ms", "speed", gap_ms)
+    braked = F.col("first_value").cast("bigint") - F.col("last_value") >= least
+    return found.where(braked).select(
+        "car_id", F.col("first_time").alias("start_ms"), F.col("last_time").alias("end_ms"),
+        F.col("first_value").alias("start_speed"), F.col("last_value").alias("end_speed"), F.col("rows").alias("readings"))
+
+
+HARD_BRAKING_EVENTS_SQL = _READINGS_SQL + """,
+steps AS (SELECT *, speed < lag(speed) OVER w AND ts_ms - lag(ts_ms) OVER w <= 1000 AS goes_on
+          FROM readings WINDOW w AS (PARTITION BY car_id ORDER BY ts_ms, path, line_no)),
+runs AS (SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (PARTITION BY car_id ORDER BY ts_ms, path, line_no) AS run FROM steps)
+SELECT car_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, max(speed) AS start_speed, min(speed) AS end_speed, count(*) AS readings
+FROM runs GROUP BY car_id, run HAVING max(speed)::BIGINT - min(speed) >= 50"""

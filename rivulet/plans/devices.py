@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import statemachine as SM
+from rivulet.operators.scan import keyed_prefix
 from rivulet.plans._shared import materialized
 from rivulet.plans._sql import DEVICE_EVENTS_CTE
 from rivulet.session import ship_package, work_dir
@@ -93,6 +94,48 @@ def device_runs(spark: SparkSession, root: str) -> DataFrame:
         F.col("first_order").alias("first_offset"), F.col("key").cast("int").alias("address"), "started_at", "ended_at", "path", "alerts")
 
 
+def silences_step(tables: Tables, batch: DataFrame, limit_s: int = 3600) -> DataFrame:
+    """One batch of the silence job: the silences within a run that ended in it.
+
+    Those that still last are in the state table ``silent``, which each batch replaces.
+    A device's last event and state are carried from batch to batch, so a silence may
+    begin and end in different ones.
+    """
+    taken, known, newest = (tables.before(name) for name in ("taken", "devices", "newest"))
+    tables.save("taken", ledger.extended(taken, batch))
+    now = batch.select("broker_ts") if newest is None else batch.select("broker_ts").union(newest)
+    now = tables.save("newest", now.agg(F.max("broker_ts").alias("broker_ts"))).first()[0]
+    fresh = tables.save("events", decode_device_events(ledger.untaken(batch, taken)).rows.select("address", "msg_offset", "ordinal", "broker_ts"))
+    steps, summary = SM.walk(fresh, "address", "msg_offset", "ordinal", stored=None if known is None else known.select("key", "state"))
+
+    event, silence = F.struct("msg_offset", "broker_ts"), F.expr(f"INTERVAL '{limit_s}' SECOND")
+    last = fresh.groupBy(F.col("address").cast("bigint").alias("key")).agg(F.max(event).alias("last"))
+    if known is not None:
+        last = last.union(known.select("key", "last")).groupBy("key").agg(F.max("last").alias("last"))
+    devices = tables.save("devices", SM.key_totals(summary).select("key", "state").join(last, "key"))
+    lasting = devices.where((F.col("state") != "Initial") & (F.lit(now) > F.col("last.broker_ts") + silence))
+    tables.save("silent", _silences(lasting, F.lit(None).cast("timestamp")))
+
+    carried = None if known is None else known.select(F.col("key").cast("int").alias("address"), "last")
+    after = keyed_prefix(fresh, ["address"], ["msg_offset"], [F.floor(F.col("msg_offset") / 65_536)], {"last": event}, how="max", inclusive=False, carried=carried)
+    ended = after.where(F.col("broker_ts") > F.col("last.broker_ts") + silence)
+    met = steps.where("state <> 'Initial'").select("key", "state", F.col("ord").alias("msg_offset"))
+    return _silences(ended.join(met, "msg_offset"), F.col("broker_ts"))
+
+
+def _silences(found: DataFrame, resumed_at: Column) -> DataFrame:
+    return found.select(F.col("last.msg_offset").alias("last_offset"), F.col("key").cast("int").alias("address"), "state",
+                        F.col("last.broker_ts").alias("silent_since"), resumed_at.alias("resumed_at"))
+
+
+def stalled_devices(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """Devices that sent nothing for over an hour in the middle of a run, with the end of the silence if it has ended."""
+    job = IncrementalJob(spark, "device-silences", silences_step)
+    job.feed(feed_batches({"events": read_table(spark, root, "device_events")}, ["msg_offset"], batches))
+    lasting = job.table("silent")
+    return job.output("last_offset bigint, address int, state string, silent_since timestamp, resumed_at timestamp").unionByName(lasting)
+
+
 _WALK_SQL = """,
 seq AS (SELECT address, msg_offset, event_type,
                row_number() OVER (PARTITION BY address ORDER BY msg_offset) AS i FROM dev_valid),
@@ -126,6 +169,14 @@ SELECT first_offset, address, min(broker_ts)::TIMESTAMPTZ AS started_at,
 FROM named WHERE before_state <> 'Initial' OR NOT alert GROUP BY first_offset, address"""
 
 
+STALLED_DEVICES_SQL = "WITH RECURSIVE " + DEVICE_EVENTS_CTE + _WALK_SQL + """,
+timed AS (SELECT w.*, e.broker_ts, lead(e.broker_ts) OVER (PARTITION BY w.address ORDER BY w.i) AS next_ts
+          FROM walk w JOIN (SELECT DISTINCT msg_offset, broker_ts FROM device_events) e USING (msg_offset))
+SELECT msg_offset AS last_offset, address, after_state AS state, broker_ts AS silent_since, next_ts AS resumed_at
+FROM timed WHERE after_state <> 'Initial'
+  AND coalesce(next_ts, (SELECT max(broker_ts) FROM device_events)) > broker_ts + INTERVAL 3600 SECONDS"""
+
+
 def _summary(spark: SparkSession, root: str) -> DataFrame:
     return SM.key_totals(SM.run_summary(_ordinal_events(spark, root), "address", "msg_offset", "ordinal"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import joins as J
 from rivulet.operators.relational import between_symmetric
+from rivulet.operators.windows import trailing_totals
 from rivulet.plans._shared import materialized
 from rivulet.plans._sql import ORDERS_CTE, RATES_CTE
 from rivulet.session import work_dir
@@ -415,3 +416,28 @@ named AS (SELECT *, max(CASE WHEN fresh THEN ts_ms END) OVER (PARTITION BY curre
 periods AS (SELECT currency, valid_from_ms, any_value(rate) AS rate, count(*) AS versions FROM named GROUP BY currency, valid_from_ms)
 SELECT currency, valid_from_ms, lead(valid_from_ms) OVER (PARTITION BY currency ORDER BY valid_from_ms) AS valid_to_ms, rate, versions
 FROM periods"""
+
+
+def order_price_spikes(spark: SparkSession, root: str, span_ms: int = 86_400_000, least: int = 30, deviations: int = 3) -> DataFrame:
+    """Orders priced over the mean of their category's orders in the ``span_ms`` before by more than so many standard deviations.
+
+    There must be ``least`` such orders.  The comparison is made in whole numbers, which
+    hold the squares of up to a billion recent orders whatever their prices.
+    """
+    placed = orders(spark, root)
+    price = F.col("price").cast("decimal(10,0)")
+    recent = trailing_totals(placed, ["category"], "ts_ms", span_ms, {"n": F.lit(1).cast("decimal(10,0)"), "total": price, "squares": price * price})
+    above = F.col("n") * price - F.col("total")
+    spread = F.col("n") * F.col("squares") - F.col("total") * F.col("total")
+    found = placed.join(recent.where(F.col("n") >= least), ["category", "ts_ms"]).where((above > 0) & (above * above > deviations**2 * spread))
+    n = F.col("n").cast("double")
+    return found.select(
+        F.col("msg_offset").alias("order_offset"), F.col("ts_ms").alias("order_ts_ms"), "category", "price", F.col("n").cast("bigint").alias("recent_orders"),
+        (F.col("total").cast("double") / n).alias("recent_mean"), (F.sqrt(spread.cast("double")) / n).alias("recent_stddev"))
+
+
+ORDER_PRICE_SPIKES_SQL = "WITH " + ORDERS_CTE + """,
+recent AS (SELECT *, count(*) OVER w AS n, (sum(price) OVER w)::HUGEINT AS s, (sum(price::HUGEINT * price) OVER w)::HUGEINT AS q
+           FROM orders_valid WINDOW w AS (PARTITION BY category ORDER BY ts_ms RANGE BETWEEN 86400000 PRECEDING AND 1 PRECEDING))
+SELECT msg_offset AS order_offset, ts_ms AS order_ts_ms, category, price, n AS recent_orders, s / n AS recent_mean, sqrt(n * q - s * s) / n AS recent_stddev
+FROM recent WHERE n >= 30 AND n * price > s AND (n * price - s) * (n * price - s) > 9 * (n * q - s * s)"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.registry import register_weighted_avg
 from rivulet.operators import relational as R
+from rivulet.operators.standings import standings
 from rivulet.sources.tables import read_table
 
 ROW_COLS = ["acc", "change_id", "points", "level", "op", "changed_at"]
@@ -121,3 +122,24 @@ def current_score_entries(spark: SparkSession, root: str) -> DataFrame:
 CURRENT_SCORE_ENTRIES_SQL = """
 SELECT acc, points, level, count(*) FILTER (WHERE op = '+') - count(*) FILTER (WHERE op = '-') AS copies
 FROM score_changes GROUP BY acc, points, level HAVING copies > 0"""
+
+
+def score_leaderboard_hourly(spark: SparkSession, root: str, places: int = 10) -> DataFrame:
+    """The leading accounts at the end of each hour with changes, and their rank when the hour began."""
+    hour = F.expr("(unix_seconds(changed_at) - pmod(unix_seconds(changed_at), 3600)) div 3600")
+    signed = F.when(F.col("op") == "+", F.col("points")).when(F.col("op") == "-", -F.col("points"))
+    changes = _changes(spark, root).select("acc", hour.alias("hour"), signed.alias("points")).where("points IS NOT NULL")
+    return standings(changes, "acc", "hour", "points", places).select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "rank", "acc", "total", "rank_before")
+
+
+SCORE_LEADERBOARD_HOURLY_SQL = """
+WITH c AS (SELECT acc, date_trunc('hour', changed_at) AS h, CASE op WHEN '+' THEN points ELSE -points END AS p
+           FROM score_changes WHERE points IS NOT NULL AND op IN ('+', '-')),
+hours AS (SELECT DISTINCT h AS hour_start FROM c),
+at_end AS (SELECT hour_start, acc, sum(p) AS total, row_number() OVER (PARTITION BY hour_start ORDER BY sum(p) DESC, acc) AS r
+           FROM hours JOIN c ON h <= hour_start GROUP BY hour_start, acc),
+at_start AS (SELECT hour_start, acc, row_number() OVER (PARTITION BY hour_start ORDER BY sum(p) DESC, acc) AS r
+             FROM hours JOIN c ON h < hour_start GROUP BY hour_start, acc)
+SELECT hour_start, a.r::INTEGER AS rank, acc, total::BIGINT AS total, b.r::INTEGER AS rank_before
+FROM at_end a LEFT JOIN at_start b USING (hour_start, acc) WHERE a.r <= 10"""

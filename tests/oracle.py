@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["order_msgs", "rate_msgs", "device_events", "posts", "text_lines", "car_lines", "geo_points",
-          "seed_centroids", "page_links", "score_changes", "keyed_ticks"]
+          "seed_centroids", "page_links", "link_pages", "score_changes", "keyed_ticks"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:
