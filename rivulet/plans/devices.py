@@ -104,7 +104,7 @@ def silences_step(tables: Tables, batch: DataFrame, limit_s: int = 3600) -> Data
     taken, known, newest = (tables.before(name) for name in ("taken", "devices", "newest"))
     tables.save("taken", ledger.extended(taken, batch))
     now = batch.select("broker_ts") if newest is None else batch.select("broker_ts").union(newest)
-    now = tables.save("newest", now.agg(F.max("broker_ts").alias("broker_ts"))).first()[0]
+    now = tables.save("newest", now.agg(F.max("broker_ts").alias("broker_ts"))).select(F.unix_micros("broker_ts")).first()[0]
     fresh = tables.save("events", decode_device_events(ledger.untaken(batch, taken)).rows.select("address", "msg_offset", "ordinal", "broker_ts"))
     steps, summary = SM.walk(fresh, "address", "msg_offset", "ordinal", stored=None if known is None else known.select("key", "state"))
 
@@ -113,7 +113,7 @@ def silences_step(tables: Tables, batch: DataFrame, limit_s: int = 3600) -> Data
     if known is not None:
         last = last.union(known.select("key", "last")).groupBy("key").agg(F.max("last").alias("last"))
     devices = tables.save("devices", SM.key_totals(summary).select("key", "state").join(last, "key"))
-    lasting = devices.where((F.col("state") != "Initial") & (F.lit(now) > F.col("last.broker_ts") + silence))
+    lasting = devices.where((F.col("state") != "Initial") & (F.timestamp_micros(F.lit(now).cast("bigint")) > F.col("last.broker_ts") + silence))
     tables.save("silent", _silences(lasting, F.lit(None).cast("timestamp")))
 
     carried = None if known is None else known.select(F.col("key").cast("int").alias("address"), "last")

@@ -19,6 +19,7 @@ JOBS = [
     (feeds.recent_order_value, feeds.RECENT_ORDER_VALUE_SQL),
     (feeds.order_filter_union, feeds.ORDER_FILTER_UNION_SQL),
     (devices.state_machine_alerts, devices.STATE_MACHINE_ALERTS_SQL),
+    (devices.stalled_devices, devices.STALLED_DEVICES_SQL),
     (posts.running_word_totals, posts.RUNNING_WORD_TOTALS_SQL),
     (ticks.session_window_sums, ticks.SESSION_WINDOW_SUMS_SQL),
     (ticks.tumbling_event_time_sums, ticks.TUMBLING_EVENT_TIME_SUMS_SQL),
