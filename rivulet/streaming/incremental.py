@@ -120,12 +120,19 @@ class IncrementalJob:
 
 
 def in_batches(rows: DataFrame, order: Sequence[str], count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` consecutive parts of like size along ``order``."""
+    """Cut a table into ``count`` consecutive parts of like size along ``order``.
+
+    The ends are found over many short ranges, one or more per shuffle partition, so
+    that no task has to hold a whole part.
+    """
     if count <= 1:
         return [rows]
     place = F.struct(*order)
-    ends = rows.select(*order).repartitionByRange(count, *order).groupBy(F.spark_partition_id()).agg(F.max(place).alias("end")).select("end.*")
-    bounds = [F.struct(*[F.lit(x).alias(name) for x, name in zip(end, order)]) for end in sorted(map(tuple, ends.collect()))[:-1]]
+    each = -(-int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // count)  # ranges in a part
+    ranges = rows.select(*order).repartitionByRange(count * each, *order)
+    found = sorted(ranges.groupBy(F.spark_partition_id().alias("range")).agg(F.max(place).alias("end")).collect(), key=lambda r: r["range"])
+    ends = [found[k * len(found) // count - 1]["end"] for k in range(1, count) if k * len(found) >= count]
+    bounds = [F.struct(*[F.lit(x).alias(name) for x, name in zip(end, order)]) for end in dict.fromkeys(ends)]
     parts = [rows if not bounds else rows.where(place <= bounds[0])]
     parts += [rows.where((place > a) & (place <= b)) for a, b in zip(bounds, bounds[1:])]
     if bounds:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.plans import devices, feeds, posts, ticks, words
 from rivulet.streaming import ledger
-from rivulet.streaming.incremental import IncrementalJob
+from rivulet.streaming.incremental import IncrementalJob, in_batches
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -74,6 +74,18 @@ def test_batches_and_redelivery_change_nothing(spark, hot_root, monkeypatch, job
     assert_same(job(spark, hot_root, batches=batches), duck(hot_root, sql))
 
 
+def test_no_task_holds_a_whole_batch_while_a_table_is_cut(spark, monkeypatch):
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    frame, ranges = type(spark.range(0)), []
+    deal = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda self, *by: ranges.append(deal(self, *by)) or ranges[-1])
+    parts = [[r.n for r in part.collect()] for part in in_batches(spark.range(3000).toDF("n"), ["n"], 3)]
+    assert sorted(sum(parts, [])) == list(range(3000)) and all(700 < len(part) < 1300 for part in parts)
+    assert all(max(a) < min(b) for a, b in zip(parts, parts[1:]))
+    (cut,) = ranges
+    assert max(r["count"] for r in cut.groupBy(F.spark_partition_id()).count().collect()) < 500
+
+
 def test_ledger_holds_ranges(spark):
     def offsets(*numbers: int) -> DataFrame:
         return spark.createDataFrame([("a", n) for n in numbers], "feed string, msg_offset long")
