@@ -39,6 +39,25 @@ def test_blank_lines_are_encoded_as_in_the_whole_text(spark, file):
     assert encoder.batch(texts) == [encoder.whole(text) for text in texts]
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_batch_asks_the_library_only_for_new_words(spark, monkeypatch, file):
+    encoder, rng = Encoder(ship_tokenizer(spark, os.path.join(FOLDER, file))), random.Random(3)
+    parts = [*"abß é1²9.,-={}~!?'_\n\0\u00ad×", "the", "Straße", "l'été", "x=1", "\n\n", "日本", "<|endoftext|>"]  # made-up words
+    words = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 6))) for _ in range(3000)]
+    texts = ["", " ", *(" ".join(rng.choices(words, k=rng.randint(1, 9))) for _ in range(2000))]
+    want = [encoder.whole(text) for text in texts]
+    assert encoder.batch(texts) == want and encoder.batch([]) == []
+    asked = []
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: asked.extend(pieces))
+    assert encoder.batch(texts) == want and not asked
+
+
+def test_plain_words_take_less_of_the_library(spark):
+    encoder = Encoder(ship_tokenizer(spark, os.path.join(FOLDER, "byte_bpe_50k.json")))
+    words = ["Étreonque,", "la.\nEuxre", "x=1;", "2027-01-10", "a", "{b}~", "über12.Straße"]  # made-up words
+    assert encoder.plain.ids(" " + " ".join(words)).tobytes() == encoder.whole(" " + " ".join(words))
+
+
 def test_records_round_trip(spark, docs, tmp_path):
     file, folder = os.path.join(FOLDER, "byte_bpe_50k.json"), f"file://{tmp_path}/records"
     token_records.write_token_records(docs, folder, file, end_id=2)
